@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import clean, reports
+from fundmart.plans import analyses, clean, reports
 from fundmart.sources.tables import RawTables
 
 
@@ -133,3 +133,98 @@ def high_alpha_low_beta(spark: SparkSession, data_dir: str, alpha: float = 1.0,
     """Schemes with high alpha and low beta."""
     raw = _raw(spark, data_dir)
     return reports.high_alpha_low_beta(clean.clean_performance(raw.scheme_performance), raw.fund_master, alpha, beta)
+
+
+# ---- exploratory analyses -------------------------------------------------------------------------------------
+
+
+def _clean_tx(raw: RawTables) -> DataFrame:
+    return clean.clean_transactions(raw.investor_transactions)
+
+
+def year_end_aum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund house's AUM at its latest snapshot of every year."""
+    return analyses.year_end_aum(clean.clean_aum(_raw(spark, data_dir).aum_by_fund_house))
+
+
+def sip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly SIP inflows with the all-time high flagged."""
+    return analyses.sip_trend(clean.clean_sip_inflows(_raw(spark, data_dir).monthly_sip_inflows))
+
+
+def nav_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled daily prices with scheme names and market-period labels."""
+    raw = _raw(spark, data_dir)
+    return analyses.nav_trend(clean.clean_nav_history(raw.nav_history), raw.fund_master)
+
+
+def category_inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net inflow on the full category-by-month grid."""
+    return analyses.category_inflow_matrix(clean.clean_category_inflows(_raw(spark, data_dir).category_inflows))
+
+
+def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and their share per age group."""
+    return analyses.age_distribution(_clean_tx(_raw(spark, data_dir)))
+
+
+def sip_amount_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of SIP amounts per age group."""
+    return analyses.sip_amount_by_age(_clean_tx(_raw(spark, data_dir)))
+
+
+def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and their share per gender."""
+    return analyses.gender_distribution(_clean_tx(_raw(spark, data_dir)))
+
+
+def age_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per age group and gender."""
+    return analyses.age_gender_counts(_clean_tx(_raw(spark, data_dir)))
+
+
+def payment_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and their share per payment mode."""
+    return analyses.payment_mode_counts(_clean_tx(_raw(spark, data_dir)))
+
+
+def sip_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total SIP amount per state."""
+    return analyses.sip_by_state(_clean_tx(_raw(spark, data_dir)))
+
+
+def city_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and their share per city tier."""
+    return analyses.city_tier_distribution(_clean_tx(_raw(spark, data_dir)))
+
+
+def folio_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry folio totals with milestone months flagged."""
+    return analyses.folio_growth(clean.clean_folio_counts(_raw(spark, data_dir).industry_folio_count))
+
+
+def nav_return_correlation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Pairwise correlation of daily returns for the n lowest scheme codes."""
+    raw = _raw(spark, data_dir)
+    return analyses.nav_return_correlation(clean.clean_nav_history(raw.nav_history), raw.fund_master, n)
+
+
+def equity_sector_allocation(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """Sector shares of summed holding weight across Equity schemes."""
+    raw = _raw(spark, data_dir)
+    return analyses.equity_sector_allocation(clean.clean_holdings(raw.portfolio_holdings), raw.fund_master, n)
+
+
+def expense_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense ratio beside three-year return per scheme."""
+    return analyses.expense_vs_return(clean.clean_performance(_raw(spark, data_dir).scheme_performance))
+
+
+def sharpe_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of the Sharpe ratio per risk grade."""
+    return analyses.sharpe_by_risk(clean.clean_performance(_raw(spark, data_dir).scheme_performance))
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return of every scheme over its gap-filled series."""
+    return analyses.daily_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
