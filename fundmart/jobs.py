@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import analyses, clean, reports
+from fundmart.plans import analyses, clean, nav, reports
 from fundmart.sources.tables import RawTables
 
 
@@ -228,3 +228,44 @@ def sharpe_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily return of every scheme over its gap-filled series."""
     return analyses.daily_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
+
+
+# ---- price-history analytics ----------------------------------------------------------------------------------
+
+
+def _valid_prices(raw: RawTables) -> DataFrame:
+    return clean.valid_prices(raw.nav_history)
+
+
+def nav_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of each scheme's price history."""
+    return nav.nav_gap_report(_valid_prices(_raw(spark, data_dir)))
+
+
+def stale_schemes(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
+    """Schemes whose prices stopped early or never started."""
+    raw = _raw(spark, data_dir)
+    return nav.stale_schemes(_valid_prices(raw), raw.fund_master, grace_days)
+
+
+def nav_jump_alerts(spark: SparkSession, data_dir: str, limit_pct: float = 10.0) -> DataFrame:
+    """Suspicious jumps between consecutive valid prices."""
+    return nav.nav_jump_alerts(_valid_prices(_raw(spark, data_dir)), limit_pct)
+
+
+def scheme_trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 1-, 3- and 5-year returns per scheme."""
+    return nav.scheme_trailing_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
+
+
+def scheme_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised volatility and maximum drawdown per scheme."""
+    return nav.scheme_risk_metrics(_valid_prices(_raw(spark, data_dir)))
+
+
+def scheme_benchmark_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, correlation and tracking error against each scheme's benchmark index."""
+    raw = _raw(spark, data_dir)
+    return nav.scheme_benchmark_fit(
+        _valid_prices(raw), raw.fund_master, clean.clean_benchmarks(raw.benchmark_indices)
+    )
