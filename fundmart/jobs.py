@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import analyses, clean, nav, reports
+from fundmart.plans import analyses, clean, investors, nav, reports
 from fundmart.sources.tables import RawTables
 
 
@@ -269,3 +269,74 @@ def scheme_benchmark_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.scheme_benchmark_fit(
         _valid_prices(raw), raw.fund_master, clean.clean_benchmarks(raw.benchmark_indices)
     )
+
+
+# ---- investor analytics ---------------------------------------------------------------------------------------
+
+
+def investor_units_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units bought or redeemed by each valid transaction."""
+    raw = _raw(spark, data_dir)
+    return investors.investor_units_ledger(_valid_tx(raw), clean.clean_nav_history(raw.nav_history))
+
+
+def _portfolio(raw: RawTables) -> DataFrame:
+    nav_daily = clean.clean_nav_history(raw.nav_history)
+    ledger = investors.investor_units_ledger(_valid_tx(raw), nav_daily)
+    return investors.investor_portfolio_value(ledger, nav_daily)
+
+
+def investor_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net units, money in and out, and current value per investor and scheme."""
+    return _portfolio(_raw(spark, data_dir))
+
+
+def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised money-weighted return per investor."""
+    raw = _raw(spark, data_dir)
+    return investors.investor_xirr(_valid_tx(raw), _portfolio(raw), clean.clean_nav_history(raw.nav_history))
+
+
+def scheme_monthly_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, redemptions and net flow per scheme and month."""
+    return investors.scheme_monthly_net_flows(_valid_tx(_raw(spark, data_dir)))
+
+
+def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive SIP months per investor and scheme."""
+    return investors.sip_streaks(_clean_tx(_raw(spark, data_dir)))
+
+
+def sip_dropouts(spark: SparkSession, data_dir: str, quiet_months: int = 3) -> DataFrame:
+    """SIPs with no instalment in the latest months."""
+    return investors.sip_dropouts(_clean_tx(_raw(spark, data_dir)), quiet_months)
+
+
+def investor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of investors and their later activity."""
+    return investors.investor_cohort_retention(_valid_tx(_raw(spark, data_dir)))
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction rows submitted more than once."""
+    return investors.duplicate_transactions(_raw(spark, data_dir).investor_transactions)
+
+
+def kyc_pending_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money moved by investors with pending KYC per state."""
+    return investors.kyc_pending_exposure(_valid_tx(_raw(spark, data_dir)))
+
+
+def approx_distinct_investors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct investors per state and month."""
+    return investors.approx_distinct_investors(_valid_tx(_raw(spark, data_dir)))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount percentiles per transaction type."""
+    return investors.approx_amount_quantiles(_valid_tx(_raw(spark, data_dir)))
+
+
+def approx_top_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schemes with at least one percent of all transactions."""
+    return investors.approx_top_schemes(_valid_tx(_raw(spark, data_dir)))

@@ -13,6 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmart.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Variances below this fraction of the raw second moment are rounding noise of a constant series.
 _CONSTANT_TOLERANCE = 1e-12
 
