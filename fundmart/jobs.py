@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import analyses, clean, investors, nav, reports
+from fundmart.plans import analyses, clean, holdings, investors, nav, reports
 from fundmart.sources.tables import RawTables
 
 
@@ -340,3 +340,49 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemes with at least one percent of all transactions."""
     return investors.approx_top_schemes(_valid_tx(_raw(spark, data_dir)))
+
+
+# ---- portfolio holdings ---------------------------------------------------------------------------------------
+
+
+def _holdings(raw: RawTables) -> DataFrame:
+    return clean.clean_holdings(raw.portfolio_holdings)
+
+
+def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio overlap of scheme pairs sharing stocks on a disclosure date."""
+    return holdings.holdings_overlap(_holdings(_raw(spark, data_dir)))
+
+
+def fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks held, top-ten weight and concentration index per scheme and date."""
+    return holdings.fund_concentration(_holdings(_raw(spark, data_dir)))
+
+
+def most_held_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schemes holding each stock and their combined market value per date."""
+    return holdings.most_held_stocks(_holdings(_raw(spark, data_dir)))
+
+
+def holdings_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total disclosed weight and missing weights per scheme and date."""
+    return holdings.holdings_weight_check(_holdings(_raw(spark, data_dir)))
+
+
+def house_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market value per fund house, sector and disclosure date."""
+    raw = _raw(spark, data_dir)
+    return holdings.house_sector_exposure(_holdings(raw), raw.fund_master)
+
+
+# ---- industry series ------------------------------------------------------------------------------------------
+
+
+def fund_house_aum_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund house's share of industry AUM and rank at every snapshot."""
+    return analyses.fund_house_aum_share(clean.clean_aum(_raw(spark, data_dir).aum_by_fund_house))
+
+
+def category_inflow_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every category by net inflow within each month."""
+    return analyses.category_inflow_ranks(clean.clean_category_inflows(_raw(spark, data_dir).category_inflows))

@@ -171,3 +171,31 @@ def expense_vs_return(performance: DataFrame) -> DataFrame:
 def sharpe_by_risk(performance: DataFrame, grades: Sequence[str] = DEFAULT_RISK_GRADES) -> DataFrame:
     """Box statistics of the Sharpe ratio for the listed risk grades."""
     return box_stats(performance, "risk_grade", "sharpe_ratio", groups=list(grades))
+
+
+def fund_house_aum_share(aum: DataFrame) -> DataFrame:
+    """Each fund house's share of the summed AUM at every snapshot date, with its rank (1 = largest; ties share a
+    rank and the next rank skips). Snapshots without an AUM figure are left out."""
+    known = aum.where(F.col("aum_crore").isNotNull())
+    per_date = Window.partitionBy("date")
+    return known.select(
+        "date",
+        "fund_house",
+        "aum_crore",
+        F.try_divide(F.col("aum_crore") * 100.0, F.sum("aum_crore").over(per_date)).alias("share_pct"),
+        F.rank().over(per_date.orderBy(F.col("aum_crore").desc())).alias("rank"),
+    )
+
+
+def category_inflow_ranks(inflows: DataFrame) -> DataFrame:
+    """Rank of every category by net inflow within each month (1 = largest; ties share a rank and the next
+    rank skips), with net outflows flagged. Cells without a figure are left out."""
+    known = inflows.where(F.col("net_inflow_crore").isNotNull())
+    w = Window.partitionBy("month").orderBy(F.col("net_inflow_crore").desc())
+    return known.select(
+        "month",
+        "category",
+        "net_inflow_crore",
+        F.rank().over(w).alias("rank"),
+        (F.col("net_inflow_crore") < 0).alias("is_outflow"),
+    )
