@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.plans import analyses, clean, holdings, investors, nav, reports
-from fundmart.sources.tables import RawTables
+from fundmart.operators import profiling
+from fundmart.plans import analyses, clean, holdings, investors, nav, quality, reports
+from fundmart.schemas import RAW_DATASETS
+from fundmart.sources import fetch
+from fundmart.sources.tables import RawTables, load_datasets
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -386,3 +389,66 @@ def fund_house_aum_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_inflow_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every category by net inflow within each month."""
     return analyses.category_inflow_ranks(clean.clean_category_inflows(_raw(spark, data_dir).category_inflows))
+
+
+# ---- data quality ---------------------------------------------------------------------------------------------
+
+
+def _datasets(spark: SparkSession, data_dir: str):
+    return load_datasets(spark, data_dir, RAW_DATASETS)
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and column names of every raw dataset."""
+    return profiling.profile_shape(spark, _datasets(spark, data_dir)[0])
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of every raw dataset (affected columns only)."""
+    return profiling.profile_nulls(spark, _datasets(spark, data_dir)[0])
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in every column, per raw dataset."""
+    return profiling.profile_duplicates(spark, _datasets(spark, data_dir)[0])
+
+
+def profile_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied return figures that are missing or not numbers, per column."""
+    return quality.performance_non_numeric(_raw(spark, data_dir).scheme_performance)
+
+
+def explore_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values, code lengths and code range of the fund master."""
+    return quality.explore_master(_raw(spark, data_dir).fund_master)
+
+
+def validate_amfi_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund-master codes against price-history codes."""
+    raw = _raw(spark, data_dir)
+    return quality.validate_amfi_codes(raw.fund_master, raw.nav_history)
+
+
+def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched scheme names checked against the fund master."""
+    raw = _raw(spark, data_dir)
+    return quality.name_mismatches(raw.nav_fetches, raw.fund_master)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined quality report over all raw datasets."""
+    frames, status = _datasets(spark, data_dir)
+    return quality.data_quality_report(spark, frames, status)
+
+
+# ---- fetched price histories ----------------------------------------------------------------------------------
+
+
+def parse_nav_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored price-history answers flattened to one row per scheme and reported day."""
+    return fetch.parse_nav_payloads(_raw(spark, data_dir).nav_fetches)
+
+
+def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts of the price-history requests."""
+    return fetch.fetch_run_summary(_raw(spark, data_dir).nav_fetches)
