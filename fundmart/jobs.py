@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart.operators import profiling
-from fundmart.plans import analyses, clean, holdings, investors, nav, quality, reports
+from fundmart.plans import analyses, clean, holdings, investors, nav, quality, reports, warehouse
 from fundmart.schemas import RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
+from fundmart.storage import job_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -452,3 +453,36 @@ def parse_nav_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts of the price-history requests."""
     return fetch.fetch_run_summary(_raw(spark, data_dir).nav_fetches)
+
+
+# ---- warehouse ------------------------------------------------------------------------------------------------
+
+
+def check_constraints(spark: SparkSession, data_dir: str, review_dir: str | None = None) -> DataFrame:
+    """Rule violations of the cleaned tables; the offending rows are written to ``review_dir`` for review."""
+    tables = warehouse.cleaned_tables(spark, _raw(spark, data_dir))
+    review = review_dir or f"{job_folder(spark, 'check_constraints')}/violations"
+    return warehouse.check_constraints(spark, tables, review)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, check and load the eleven warehouse tables; rows loaded per table."""
+    return warehouse.build_warehouse(spark, _raw(spark, data_dir), out_dir)
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned row counts against the rows a warehouse load wrote (loading first into ``out_dir``)."""
+    raw = _raw(spark, data_dir)
+    out_dir = out_dir or job_folder(spark, "warehouse")
+    warehouse.build_warehouse(spark, raw, out_dir)
+    return warehouse.reconcile_counts(spark, raw, out_dir)
+
+
+def assign_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions with consecutive ids in the warehouse's declared order."""
+    return warehouse.transaction_ids(_clean_tx(_raw(spark, data_dir)))
+
+
+def delete_fund_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove the default set of schemes with all their rows; removed and remaining rows per table."""
+    return warehouse.delete_fund_cascade(spark, _raw(spark, data_dir), out_dir=out_dir)
