@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart.operators import profiling
-from fundmart.plans import analyses, clean, holdings, investors, nav, quality, reports, warehouse
+from fundmart.plans import analyses, clean, fetches, holdings, investors, nav, quality, reports, warehouse
 from fundmart.schemas import RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
@@ -486,3 +486,15 @@ def assign_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_fund_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the default set of schemes with all their rows; removed and remaining rows per table."""
     return warehouse.delete_fund_cascade(spark, _raw(spark, data_dir), out_dir=out_dir)
+
+
+def refresh_nav_from_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetched prices merged into the price history and the daily series rebuilt and written."""
+    raw = _raw(spark, data_dir)
+    refreshed = fetches.refresh_nav_from_fetches(raw.nav_history, raw.nav_fetches)
+    return fetches.upsert_fact_nav(spark, refreshed, out_dir)
+
+
+def write_nav_per_scheme(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each scheme's latest fetched history written to its own folder, plus a combined output."""
+    return fetches.write_nav_per_scheme(spark, _raw(spark, data_dir).nav_fetches, out_dir)
