@@ -15,6 +15,7 @@ from fundmart.schemas import RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
 from fundmart.storage import job_folder
+from fundmart.streaming import ingest
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -498,3 +499,21 @@ def refresh_nav_from_fetches(spark: SparkSession, data_dir: str, out_dir: str |
 def write_nav_per_scheme(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each scheme's latest fetched history written to its own folder, plus a combined output."""
     return fetches.write_nav_per_scheme(spark, _raw(spark, data_dir).nav_fetches, out_dir)
+
+
+# ---- streaming ------------------------------------------------------------------------------------------------
+
+
+def stream_clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transactions cleaned as their files land, appended to the warehouse table."""
+    return ingest.stream_clean_transactions(spark, data_dir, out_dir)
+
+
+def stream_state_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running transaction totals per state over streamed transactions."""
+    return ingest.stream_state_totals(spark, data_dir, out_dir)
+
+
+def stream_nav_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Newest fetched price per scheme and day, upserted as fetch results land."""
+    return ingest.stream_nav_fetches(spark, data_dir, out_dir)
