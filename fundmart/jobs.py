@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart.operators import profiling
-from fundmart.plans import analyses, clean, fetches, holdings, investors, nav, quality, reports, warehouse
+from fundmart.plans import analyses, clean, clusters, fetches, holdings, investors, nav, quality, reports, warehouse
 from fundmart.schemas import RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
@@ -517,3 +517,12 @@ def stream_state_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_nav_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Newest fetched price per scheme and day, upserted as fetch results land."""
     return ingest.stream_nav_fetches(spark, data_dir, out_dir)
+
+
+# ---- return clusters ------------------------------------------------------------------------------------------
+
+
+def fund_return_clusters(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Schemes grouped by similar weekly return behaviour."""
+    raw = _raw(spark, data_dir)
+    return clusters.fund_return_clusters(clean.clean_nav_history(raw.nav_history), raw.fund_master, k)
