@@ -24,9 +24,9 @@ def parse_date(c: Column | str, formats: Sequence[str] = (ISO_DAY,), strict: boo
     parsed = F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
     if not strict:
         return parsed
-    return F.when(c.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date")
-    )
+    # The failure branch is only reached when no format fits, so each format is tried once per row.
+    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date"))
+    return F.coalesce(parsed, failure)
 
 
 def parse_month(c: Column | str, strict: bool = True) -> Column:

@@ -7,8 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end; Spark's trim() only removes the space character.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space and ideographic space. Spark's one-argument
+# trim() only removes the space character.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _as_col(c: Column | str) -> Column:
@@ -17,7 +24,7 @@ def _as_col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove all white space (spaces, tabs, newlines, Unicode spaces) at both ends."""
-    return F.regexp_replace(_as_col(c), _EDGE_WS, "")
+    return F.btrim(_as_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_label(c: Column | str) -> Column:

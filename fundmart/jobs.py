@@ -285,21 +285,20 @@ def investor_units_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.investor_units_ledger(_valid_tx(raw), clean.clean_nav_history(raw.nav_history))
 
 
-def _portfolio(raw: RawTables) -> DataFrame:
+def investor_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net units, money in and out, and current value per investor and scheme."""
+    raw = _raw(spark, data_dir)
     nav_daily = clean.clean_nav_history(raw.nav_history)
     ledger = investors.investor_units_ledger(_valid_tx(raw), nav_daily)
     return investors.investor_portfolio_value(ledger, nav_daily)
 
 
-def investor_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net units, money in and out, and current value per investor and scheme."""
-    return _portfolio(_raw(spark, data_dir))
-
-
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised money-weighted return per investor."""
     raw = _raw(spark, data_dir)
-    return investors.investor_xirr(_valid_tx(raw), _portfolio(raw), clean.clean_nav_history(raw.nav_history))
+    nav_daily = clean.clean_nav_history(raw.nav_history)
+    ledger = investors.investor_units_ledger(_valid_tx(raw), nav_daily)
+    return investors.investor_xirr(ledger, nav_daily)
 
 
 def scheme_monthly_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,24 +78,25 @@ def investor_portfolio_value(ledger: DataFrame, nav_daily: DataFrame) -> DataFra
     )
 
 
-def investor_xirr(valid_tx: DataFrame, portfolio: DataFrame, nav_daily: DataFrame) -> DataFrame:
+def investor_xirr(ledger: DataFrame, nav_daily: DataFrame) -> DataFrame:
     """Annualised money-weighted return of each investor across schemes.
 
-    Flows: money paid in is negative, redemptions positive, and a final flow on the latest price day equal to
-    the investor's current holdings value.
+    Flows: money paid in is negative, redemptions positive, plus one final flow on the latest price day equal
+    to the investor's current holdings value. That value is the sum over the investor's ledger rows of units ×
+    the scheme's last price, so every ledger row yields its dated flow and its share of the final flow, and the
+    ledger is read once.
     """
     as_of = nav_daily.agg(F.max("date")).scalar()
-    paid = valid_tx.select(
-        "investor_id",
-        F.col("transaction_date").alias("day"),
-        signed_flow(F.col("transaction_type"), F.col("amount_inr"), [REDEMPTION]).alias("flow"),
-    )
-    counts = valid_tx.groupBy("investor_id").agg((F.count(F.lit(1)) + 1).alias("n_flows"))
-    final = portfolio.groupBy("investor_id").agg(F.coalesce(F.sum("value_inr"), F.lit(0.0)).alias("flow")).select(
-        "investor_id", as_of.alias("day"), "flow"
-    )
-    rates = xirr(paid.unionByName(final), "investor_id", "day", "flow")
-    return counts.join(rates, "investor_id", "left").select("investor_id", "n_flows", "xirr")
+    valued = ledger.join(last_prices(nav_daily), "amfi_code", "left")
+    flow = signed_flow(F.col("transaction_type"), F.col("amount_inr"), [REDEMPTION])
+    held = F.coalesce(F.col("units") * F.col("last_nav"), F.lit(0.0))
+    parts = F.array(
+        F.struct(F.col("transaction_date").alias("day"), flow.alias("flow"), F.lit(1).alias("n")),
+        F.struct(as_of.alias("day"), held.alias("flow"), F.lit(0).alias("n")),
+    )
+    rows = valued.select("investor_id", F.explode(parts).alias("_p")).select("investor_id", "_p.*")
+    rates = xirr(rows, "investor_id", "day", "flow", weight="n")
+    return rates.select("investor_id", (F.col("n_flows") + 1).alias("n_flows"), "xirr")
 
 
 def scheme_monthly_net_flows(valid_tx: DataFrame) -> DataFrame:
