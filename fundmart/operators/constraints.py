@@ -64,7 +64,9 @@ def offending_rows(
     parts = []
     if checks:
         tags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-        tagged = df.select(F.explode(tags).alias("rule"), _as_json(df).alias("row"))
+        # Only rows that break a rule are turned into JSON.
+        broken = df.select("*", tags.alias("_rules")).where(F.size("_rules") > 0)
+        tagged = broken.select(F.explode("_rules").alias("rule"), _as_json(df).alias("row"))
         parts.append(tagged.select(F.lit(table).alias("table_name"), "rule", "row", F.lit(1).cast("long").alias("n")))
     if rules.key:
         copies = df.groupBy(*rules.key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

@@ -2,9 +2,9 @@
 
 A global ``row_number()`` moves every row into one partition. Instead the rows are range-partitioned and sorted
 on the full order (sampled range bounds split even a heavily repeated leading column, since the bounds cover all
-columns), the sorted result is checkpointed to the shared folder so that both passes below see the very same
-partitions, each partition's row count is taken, and a row's id is the number of rows in earlier partitions plus
-its position in its own. The offsets table has one row per partition, a proven bound for its broadcast.
+columns), each row's partition and position within it are stored with it in the shared folder so that both
+passes below see the very same positions, each partition's row count is taken, and a row's id is the number of
+rows in earlier partitions plus its position in its own. The offsets table has one row per partition, a proven bound for its broadcast.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str, parti
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = df.repartitionByRange(int(n), *cols).sortWithinPartitions(*cols)
-    stable = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()))
+    # The position holds the sort partition in its upper bits; it is stored, so the numbering below does not
+    # depend on how the stored rows are split when read back.
+    stable = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()), "ids")
     pid = F.shiftright(F.col("_pos"), 33)
     sizes = stable.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total of earlier partitions is the partition's first id minus one.

@@ -62,7 +62,7 @@ def cleaned_tables(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
     return {
         "dim_fund": clean.clean_fund_master(raw.fund_master),
         "dim_date": calendar_dim(spark, CALENDAR_START, CALENDAR_END),
-        "fact_nav": materialize(clean.clean_nav_history(raw.nav_history)),
+        "fact_nav": materialize(clean.clean_nav_history(raw.nav_history), "fact_nav"),
         "fact_transactions": clean.clean_transactions(raw.investor_transactions),
         "fact_performance": clean.clean_performance(raw.scheme_performance),
         "fact_aum": clean.clean_aum(raw.aum_by_fund_house),

@@ -1,7 +1,7 @@
 """Shared working storage for jobs that must write intermediate or final tables.
 
 Jobs that cut lineage or write outputs use the folder the cluster names in ``spark.checkpoint.dir``, so that the
-files survive the loss of any executor. Only a local-mode session without that setting gets a fresh private
+files survive the loss of any executor. Each run writes into a new uniquely named folder. Only a local-mode session without that setting gets a fresh private
 folder, created here and registered as the session's checkpoint folder.
 """
 
@@ -40,7 +40,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df, eager: bool = True):
-    """Cut lineage with a reliable checkpoint in the shared folder (never a local checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def materialize(df, job: str = "materialized"):
+    """Cut lineage by writing ``df`` as Parquet to a new folder below the shared checkpoint folder and reading
+    it back (never a local checkpoint).
+
+    Unlike ``DataFrame.checkpoint``, which computes the plan once for the action and again to write the
+    checkpoint unless it is cached, and stores Java-serialised rows, this computes the plan once and stores
+    compressed columns. The written files survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

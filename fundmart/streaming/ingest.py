@@ -129,7 +129,7 @@ def upsert_prices(spark: SparkSession, updates: DataFrame, table: str, buckets:
     except AnalysisException:
         merged = tagged
     # Cut the lineage to the table before overwriting its buckets.
-    stable = materialize(merged.select("amfi_code", "date", "nav", "fetched_at", "fetch_id", "bucket"))
+    stable = materialize(merged.select("amfi_code", "date", "nav", "fetched_at", "fetch_id", "bucket"), "price_merge")
     stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
