@@ -93,50 +93,89 @@ def full_grid(
     return grid.join(cells.drop("_n"), [row, col], "left")
 
 
+# Quantiles reported by box statistics.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def exact_quantiles(
+    counts: DataFrame, group: str, value: str, probs: dict[str, float], buckets: int = 64
+) -> DataFrame:
+    """Exact quantiles with linear interpolation at position p·(n−1) (0-based) per group.
+
+    ``counts`` holds ``(group, value, _c)``: each distinct value with its number of occurrences. No group is
+    ordered as a whole: an approximate sketch of each group splits its values into about ``buckets`` ranges of
+    similar size, the bucket totals give every bucket's first rank, and only the few buckets that hold a target
+    rank are ordered, partitioned by (group, bucket). Returns ``(group, n, <name> ...)``.
+    """
+    splits = [i / buckets for i in range(1, buckets)]
+    if splits:
+        sketch = counts.groupBy(group).agg(
+            F.percentile_approx(value, splits, 10_000).alias("_bounds"), F.sum("_c").alias("n")
+        )
+        bucket = F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+    else:
+        sketch = counts.groupBy(group).agg(F.sum("_c").alias("n"))
+        bucket = F.lit(0)
+    bucketed = counts.join(sketch, group).select(group, value, "_c", "n", bucket.alias("_bk"))
+    totals = bucketed.groupBy(group, "n", "_bk").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+    # Ranks bracketing every quantile position, and the bucket holding each rank.
+    rank_cols = []
+    for name, p in probs.items():
+        pos = F.lit(p) * (F.col("n") - 1)
+        rank_cols += [
+            F.struct(F.lit(name).alias("q"), F.lit("a").alias("end"), F.floor(pos).alias("r"), (pos - F.floor(pos)).alias("f")),
+            F.struct(F.lit(name).alias("q"), F.lit("b").alias("end"), F.ceil(pos).alias("r"), (pos - F.floor(pos)).alias("f")),
+        ]
+    targets = starts.select(group, "_bk", "_start", "_bc", F.explode(F.array(*rank_cols)).alias("_t")).where(
+        (F.col("_t.r") >= F.col("_start")) & (F.col("_t.r") < F.col("_start") + F.col("_bc"))
+    ).select(group, "_bk", "_start", "_t.*")
+    wanted = targets.select(group, "_bk").distinct()
+    local = Window.partitionBy(group, "_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = bucketed.join(wanted, [group, "_bk"], "left_semi").withColumn("_hi", F.sum("_c").over(local))
+    ordered = ordered.withColumn("_lo", F.col("_hi") - F.col("_c"))
+    picked = ordered.join(targets, [group, "_bk"]).where(
+        (F.col("_lo") <= F.col("r") - F.col("_start")) & (F.col("r") - F.col("_start") < F.col("_hi"))
+    )
+    per_group = picked.groupBy(group, "n").agg(
+        *[
+            F.max(F.when((F.col("q") == name) & (F.col("end") == end), F.col(value))).alias(f"_{name}_{end}")
+            for name in probs
+            for end in ("a", "b")
+        ],
+        *[F.max(F.when(F.col("q") == name, F.col("f"))).alias(f"_{name}_f") for name in probs],
+    )
+    return per_group.select(
+        group,
+        "n",
+        *[
+            (F.col(f"_{k}_a") + (F.col(f"_{k}_b") - F.col(f"_{k}_a")) * F.col(f"_{k}_f")).alias(k)
+            for k in probs
+        ],
+    )
+
+
 def box_stats(
     df: DataFrame,
     group: str,
     value: str,
     groups: Sequence[str] | None = None,
     whisker: float = 1.5,
+    buckets: int = 64,
 ) -> DataFrame:
     """Box-plot statistics per group: n, quartiles (linear interpolation at p·(n−1)), whiskers at the furthest
     values within ``whisker`` × IQR of the box, and the number of values outside the whiskers.
 
-    Values are first counted per (group, value), which collapses repeats map-side; order statistics are then
-    read off the cumulative counts of the distinct values, and the whiskers and outliers come from one
-    conditional aggregate over the same counts.
+    Values are first counted per (group, value), which collapses repeats map-side; the quartiles come from
+    ``exact_quantiles`` and the whiskers and outliers from one conditional aggregate over the same counts, so
+    no task has to hold a whole group.
     """
     data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
     if groups is not None:
         data = data.where(F.col(group).isin(list(groups)))
     counts = data.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumns({"_hi": F.sum("_c").over(w)}).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    totals = counts.groupBy(group).agg(F.sum("_c").alias("n"))
-    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    # 0-based order statistics bracketing each quantile position p·(n−1).
-    positions = totals.select(
-        group,
-        "n",
-        *[(F.lit(p) * (F.col("n") - 1)).alias(f"_{name}_pos") for name, p in probs.items()],
-    )
-    joined = cum.join(positions, group)
-    picks = []
-    for name in probs:
-        pos = F.col(f"_{name}_pos")
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        picks.append(F.max(F.when((F.col("_lo") <= lo_rank) & (lo_rank < F.col("_hi")), F.col(value))).alias(f"_{name}_a"))
-        picks.append(F.max(F.when((F.col("_lo") <= hi_rank) & (hi_rank < F.col("_hi")), F.col(value))).alias(f"_{name}_b"))
-        picks.append(F.first(pos - F.floor(pos)).alias(f"_{name}_f"))
-    quart = joined.groupBy(group, "n").agg(*picks).select(
-        group,
-        "n",
-        *[
-            (F.col(f"_{k}_a") + (F.col(f"_{k}_b") - F.col(f"_{k}_a")) * F.col(f"_{k}_f")).alias(k)
-            for k in probs
-        ],
-    )
+    quart = exact_quantiles(counts, group, value, QUARTILES, buckets)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"_lf": F.col("q1") - whisker * iqr, "_hf": F.col("q3") + whisker * iqr})
     v = F.col(value)

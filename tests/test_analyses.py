@@ -54,3 +54,25 @@ def test_correlation_is_symmetric_with_unit_diagonal(spark, sf001):
         assert rows[(b, a)] == pytest.approx(c) if c is not None else rows[(b, a)] is None
         if a == b and c is not None:
             assert c == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_box_stats_match_numpy_on_a_hot_group(spark, buckets):
+    import numpy as np
+
+    from fundmart.operators.aggregates import box_stats
+
+    rng = np.random.default_rng(5)
+    # Made-up values: group "hot" holds most rows, with repeats, ties and outliers; "one" has a single value.
+    hot = np.concatenate([rng.integers(0, 400, 3000).astype(float), [5000.0, -800.0, 250.0, 250.0]])
+    rows = [("hot", float(x)) for x in hot] + [("small", float(x)) for x in [1.0, 2.0, 2.0, 9.0]] + [("one", 7.0)]
+    df = spark.createDataFrame(rows + [("hot", None), (None, 3.0)], "g string, x double")
+    got = {r.g: r for r in box_stats(df, "g", "x", buckets=buckets).collect()}
+    for name, vals in [("hot", hot), ("small", np.array([1.0, 2.0, 2.0, 9.0])), ("one", np.array([7.0]))]:
+        q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+        lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        r = got[name]
+        assert r.n == len(vals)
+        assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
+        assert r.whisker_low == vals[vals >= lo_f].min() and r.whisker_high == vals[vals <= hi_f].max()
+        assert r.outliers == int(((vals < lo_f) | (vals > hi_f)).sum())
