@@ -47,6 +47,17 @@ def fill_daily(
     return out.select(*cols)
 
 
+def densify_daily(df: DataFrame, key: str, date: str) -> DataFrame:
+    """One row per calendar day between each key's own first and last date; days without a row hold nulls.
+
+    The span of each key comes from one aggregate; the generated days meet the rows in an equi-join on
+    (key, day), so a long series spreads over its days. ``df`` holds at most one row per key and date.
+    """
+    spans = df.groupBy(key).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
+    days = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(date))
+    return days.join(df, [key, date], "left")
+
+
 def forward_fill(df: DataFrame, key: str | Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Carry the last non-null value of each column forward within a key, without limit."""
     keys = [key] if isinstance(key, str) else list(key)
