@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmart.operators import profiling
-from fundmart.plans import analyses, clean, clusters, fetches, holdings, investors, nav, quality, reports, warehouse
+from fundmart.plans import analyses, attributes, clean, clusters, fetches, holdings, investors, nav, quality, reports, warehouse
 from fundmart.schemas import RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
@@ -525,3 +525,26 @@ def fund_return_clusters(spark: SparkSession, data_dir: str, k: int | None = Non
     """Schemes grouped by similar weekly return behaviour."""
     raw = _raw(spark, data_dir)
     return clusters.fund_return_clusters(clean.clean_nav_history(raw.nav_history), raw.fund_master, k)
+
+
+# ---- column functions -----------------------------------------------------------------------------------------
+
+
+def date_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dates and calendar attributes of every distinct transaction-date text."""
+    return attributes.date_functions(_raw(spark, data_dir).investor_transactions)
+
+
+def string_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed, lower-cased, measured and shortened scheme names."""
+    return attributes.string_functions(_raw(spark, data_dir).fund_master)
+
+
+def numeric_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient parsing, exact rounding, safe division and null defaults over scheme performance."""
+    return attributes.numeric_functions(_raw(spark, data_dir).scheme_performance)
+
+
+def json_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored service answers written as JSON text and read back field by field."""
+    return attributes.json_functions(_raw(spark, data_dir).nav_fetches)
