@@ -263,6 +263,11 @@ def scheme_trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.scheme_trailing_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
 
 
+def nav_rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling one-year return per scheme and day over the gap-filled series."""
+    return nav.nav_rolling_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
+
+
 def scheme_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility and maximum drawdown per scheme."""
     return nav.scheme_risk_metrics(_valid_prices(_raw(spark, data_dir)))

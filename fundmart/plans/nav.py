@@ -150,3 +150,18 @@ def scheme_benchmark_fit(valid: DataFrame, funds: DataFrame, benchmarks: DataFra
 
 def is_valid_nav(df: DataFrame) -> DataFrame:
     return df.where(is_valid_price("nav"))
+
+
+def nav_rolling_returns(nav_daily: DataFrame, months: int = 12) -> DataFrame:
+    """Rolling return over ``months`` calendar months for every scheme and day of the gap-filled series whose
+    start day (same day ``months`` earlier; a missing day of month becomes the month's last) lies in the series:
+    ``(amfi_code, date, start_date, return_pct)``, unannualised.
+
+    An equi-join of the series with itself on (scheme, start day), so a long series spreads over its days.
+    """
+    ends = nav_daily.select("amfi_code", "date", "nav", F.add_months("date", -months).alias("start_date"))
+    starts = nav_daily.select("amfi_code", F.col("date").alias("start_date"), F.col("nav").alias("_start_nav"))
+    joined = ends.join(starts, ["amfi_code", "start_date"])
+    return joined.select(
+        "amfi_code", "date", "start_date", ((F.col("nav") / F.col("_start_nav") - 1.0) * 100.0).alias("return_pct")
+    )

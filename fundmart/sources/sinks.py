@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV export (ISO dates, no index column)."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Overwrite a headed CSV export (ISO dates, no index column). Values keep their edge white space: Spark's
+    CSV writer would otherwise trim it, changing names that end in spaces."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_per_key(df: DataFrame, key: str, path: str, fmt: str = "parquet") -> None:

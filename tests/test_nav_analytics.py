@@ -15,6 +15,7 @@ CHECKED = [
     "scheme_trailing_returns",
     "scheme_risk_metrics",
     "scheme_benchmark_fit",
+    "nav_rolling_returns",
 ]
 
 
