@@ -1,22 +1,40 @@
 """Entry points: one function per job, each taking ``(spark, data_dir)`` plus optional parameters.
 
-``data_dir`` is the folder holding the raw datasets as ``<name>.parquet``. Each function returns a lazy
-DataFrame; jobs that write tables write them below the session's shared checkpoint folder (or a folder passed
-as ``out_dir``) and return a summary of what they wrote.
+``data_dir`` is the folder holding the raw datasets as ``<name>.parquet``. Most functions return a lazy
+DataFrame. Jobs that write (the price, transaction and performance cleaners, which also count and log the rows
+they reject or default; the warehouse load; streams; exports) write below the session's shared checkpoint
+folder, or a folder passed as ``out_dir``, and return what they wrote or a summary of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundmart.operators import profiling
-from fundmart.plans import analyses, attributes, clean, clusters, fetches, holdings, investors, nav, quality, reports, warehouse
-from fundmart.schemas import RAW_DATASETS
+from fundmart.plans import (
+    analyses,
+    attributes,
+    clean,
+    clusters,
+    fetches,
+    holdings,
+    investors,
+    nav,
+    quality,
+    reports,
+    warehouse,
+)
+from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets
 from fundmart.storage import job_folder
 from fundmart.streaming import ingest
 
+log = logging.getLogger("fundmart")
+
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
@@ -25,19 +43,43 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
 # ---- cleaning -------------------------------------------------------------------------------------------------
 
 
-def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free calendar-day price series per scheme."""
-    return clean.clean_nav_history(_raw(spark, data_dir).nav_history)
-
-
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised investor transactions."""
-    return clean.clean_transactions(_raw(spark, data_dir).investor_transactions)
-
-
-def clean_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheme performance with numeric return figures."""
-    return clean.clean_performance(_raw(spark, data_dir).scheme_performance)
+def _write_processed(
+    spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, observation: Observation
+) -> DataFrame:
+    """Write a cleaned dataset to ``<out>/<name>``, log the counts observed while writing, return the written
+    table. The counts ride along with the write, so the data is read once."""
+    path = f"{(out_dir or job_folder(spark, 'processed')).rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    counts = ", ".join(f"{k}={v}" for k, v in sorted(observation.get.items()))
+    log.info("cleaned %s written to %s; %s", name, path, counts)
+    return spark.read.parquet(path)
+
+
+def clean_nav_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gap-free calendar-day price series per scheme, written as the fact_nav table; rows dropped for a missing
+    or non-positive price are counted and logged."""
+    metrics = Observation("clean_nav_history")
+    filled = clean.clean_nav_history(_raw(spark, data_dir).nav_history, metrics)
+    return _write_processed(spark, filled, "fact_nav", out_dir, metrics)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standardised investor transactions, written as a processed dataset; unmapped types, dropped amounts and
+    KYC values defaulted to Pending are counted and logged."""
+    metrics = Observation("clean_transactions")
+    cleaned = clean.clean_transactions(_raw(spark, data_dir).investor_transactions, metrics)
+    return _write_processed(spark, cleaned, "investor_transactions", out_dir, metrics)
+
+
+def clean_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scheme performance with numeric return figures, written as a processed dataset; schemes with an expense
+    ratio outside the plausible range are counted and logged (and listed by ``expense_ratio_outliers``)."""
+    metrics = Observation("clean_performance")
+    lo, hi = EXPENSE_RATIO_RANGE
+    e = F.col("expense_ratio_pct")
+    cleaned = clean.clean_performance(_raw(spark, data_dir).scheme_performance)
+    observed = cleaned.observe(metrics, F.count_if((e < lo) | (e > hi)).alias("expense_ratio_outliers"))
+    return _write_processed(spark, observed, "scheme_performance", out_dir, metrics)
 
 
 def clean_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,26 @@ def test_matches_reference_sql(spark, sf001, name, ordered_by):
 def test_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, oracle_sql(name), odd_dir)
+
+
+def test_cleaning_counts_rejected_and_defaulted_rows(spark, odd_dir):
+    from pyspark.sql import Observation
+
+    from fundmart.plans import clean
+    from fundmart.sources.tables import read_raw
+    from tests.compare import duckdb_rows
+
+    raw = read_raw(spark, odd_dir, "investor_transactions")
+    metrics = Observation("tx")
+    clean.clean_transactions(raw, metrics).count()
+    _, rows = duckdb_rows(
+        """SELECT
+            count(*) FILTER (WHERE lower(regexp_replace(transaction_type, '^\\s+|\\s+$', '', 'g'))
+                NOT IN ('sip', 'lumpsum', 'redemption') OR transaction_type IS NULL),
+            count(*) FILTER (WHERE amount_inr IS NULL OR isnan(amount_inr) OR amount_inr <= 0),
+            count(*) FILTER (WHERE lower(regexp_replace(kyc_status, '^\\s+|\\s+$', '', 'g'))
+                NOT IN ('verified', 'pending') OR kyc_status IS NULL)
+        FROM investor_transactions""",
+        odd_dir,
+    )
+    assert (metrics.get["unmapped_type"], metrics.get["dropped_amount"], metrics.get["kyc_defaulted"]) == rows[0]
