@@ -220,3 +220,11 @@ def delete_fund_cascade(
         got = obs.get
         rows.append((name, int(got["rows_removed"]), int(got["rows_remaining"])))
     return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_remaining bigint")
+
+
+def register_views(spark: SparkSession, out_dir: str, tables=TABLES) -> list[str]:
+    """Register the warehouse tables in ``out_dir`` as temporary views under their table names, so reports can
+    be written in SQL (``spark.sql("SELECT ... FROM fact_nav JOIN dim_fund ...")``). Returns the view names."""
+    for table in tables:
+        spark.read.parquet(table_path(out_dir, table)).createOrReplaceTempView(table)
+    return list(tables)

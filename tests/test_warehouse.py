@@ -95,3 +95,24 @@ def test_cascade_removes_every_row_of_the_removed_schemes(spark, odd_dir, tmp_pa
         assert kept.count() == report[name].rows_remaining
         assert df.count() == report[name].rows_removed + report[name].rows_remaining
         assert report[name].rows_removed == df.where(F.col("amfi_code").isin(list(codes))).count()
+
+
+def test_reports_in_sql_over_the_loaded_views(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "wh_views")
+    warehouse.build_warehouse(spark, RawTables(spark, odd_dir), out)
+    warehouse.register_views(spark, out)
+    by_type = spark.sql(
+        """SELECT transaction_type, count(*) AS total_transactions,
+                  CAST(round(sum(CAST(amount_inr AS DECIMAL(38, 6))), 2) AS DOUBLE) AS total_amount_inr
+           FROM fact_transactions GROUP BY transaction_type"""
+    )
+    expected = {
+        r.transaction_type: (r.total_transactions, r.total_amount_inr)
+        for r in jobs.transactions_by_type(spark, odd_dir).collect()
+    }
+    assert {r.transaction_type: (r.total_transactions, r.total_amount_inr) for r in by_type.collect()} == expected
+    top = spark.sql(
+        """SELECT p.amfi_code FROM fact_performance p JOIN dim_fund f ON p.amfi_code = f.amfi_code
+           ORDER BY p.aum_crore DESC NULLS LAST, p.amfi_code LIMIT 5"""
+    )
+    assert [r.amfi_code for r in top.collect()] == [r.amfi_code for r in jobs.top_funds_by_aum(spark, odd_dir).collect()]
