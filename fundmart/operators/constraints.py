@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmart.operators.relational import drop_by_keys, union_all
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -79,16 +81,13 @@ def offending_rows(
             )
         )
     if rules.fund_ref and funds is not None:
-        orphans = df.join(funds.select("amfi_code").distinct(), "amfi_code", "left_anti").select(*df.columns)
+        orphans = drop_by_keys(df, funds.select("amfi_code").distinct(), "amfi_code").select(*df.columns)
         parts.append(
             orphans.select(
                 F.lit(table).alias("table_name"), F.lit("fund_ref").alias("rule"), _as_json(df).alias("row"), F.lit(1).cast("long").alias("n")
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def rule_list(spark: SparkSession, rules: Mapping[str, Rules], order: Sequence[str] | None = None) -> DataFrame:

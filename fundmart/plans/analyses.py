@@ -21,6 +21,7 @@ from fundmart.operators.aggregates import (
     value_shares,
 )
 from fundmart.operators.correlation import pairwise_correlation
+from fundmart.operators.relational import join_fund, select_by_keys, top_k
 
 # Market periods highlighted on price charts: (label, first day, last day).
 DEFAULT_PERIODS = (
@@ -58,7 +59,7 @@ def nav_trend(nav_daily: DataFrame, funds: DataFrame, periods: Sequence[tuple[st
     label = F.lit(None).cast("string")
     for name, start, end in reversed(list(periods)):
         label = F.when(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))), F.lit(name)).otherwise(label)
-    named = nav_daily.join(funds.select("amfi_code", "scheme_name"), "amfi_code")
+    named = join_fund(nav_daily, funds, ["scheme_name"])
     return named.select("amfi_code", "scheme_name", "date", "nav", label.alias("period"))
 
 
@@ -136,8 +137,8 @@ def nav_return_correlation(nav_daily: DataFrame, funds: DataFrame, n: int = 10,
     The n codes are a bounded top-n, so the restriction is a broadcast semi-join; the correlation itself is
     computed from per-chunk partial sums (``pairwise_correlation``).
     """
-    codes = nav_daily.select("amfi_code").distinct().orderBy("amfi_code").limit(n)
-    picked = nav_daily.join(F.broadcast(codes), "amfi_code", "left_semi")
+    codes = top_k(nav_daily.select("amfi_code").distinct(), [F.col("amfi_code")], n)
+    picked = select_by_keys(nav_daily, F.broadcast(codes), "amfi_code")
     returns = daily_returns(picked)
     corr = pairwise_correlation(returns, "amfi_code", "date", "daily_return")
     names = funds.select("amfi_code", first_chars("scheme_name", name_chars).alias("_name"))
@@ -156,7 +157,7 @@ def equity_sector_allocation(holdings: DataFrame, funds: DataFrame, n: int = 8)
     """Share of summed holding weight per sector across Equity schemes: the ``n`` largest and the rest as
     Others. Weights, not market values, drive the shares."""
     equity = funds.where(F.col("category") == "Equity").select("amfi_code")
-    rows = holdings.join(equity, "amfi_code", "left_semi").where(F.col("sector").isNotNull())
+    rows = select_by_keys(holdings, equity, "amfi_code").where(F.col("sector").isNotNull())
     sums = rows.groupBy("sector").agg(F.coalesce(F.sum("weight_pct"), F.lit(0.0)).alias("_w"))
     total = F.sum("_w").over(Window.partitionBy())
     shares = sums.select("sector", F.try_divide(F.col("_w") * 100.0, total).alias("share_pct"))

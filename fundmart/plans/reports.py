@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 from fundmart.functions.dates import year_month_text
 from fundmart.functions.numeric import exact_decimal, round_mean, round_ratio, round_sum
 from fundmart.operators.aggregates import group_summary
+from fundmart.operators.relational import join_fund, top_k
 
 
 def top_funds_by_aum(performance: DataFrame, funds: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` schemes with the largest AUM (ties by code, unknown AUM last) with name and fund house."""
-    joined = performance.select("amfi_code", "aum_crore").join(
-        funds.select("amfi_code", "scheme_name", "fund_house"), "amfi_code"
-    )
-    return (
-        joined.orderBy(F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc())
-        .limit(k)
-        .select("amfi_code", "scheme_name", "fund_house", "aum_crore")
-    )
+    joined = join_fund(performance.select("amfi_code", "aum_crore"), funds, ["scheme_name", "fund_house"])
+    ranked = top_k(joined, [F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc()], k)
+    return ranked.select("amfi_code", "scheme_name", "fund_house", "aum_crore")
 
 
 def monthly_avg_nav(nav_daily: DataFrame, funds: DataFrame, digits: int = 4) -> DataFrame:
@@ -32,7 +28,7 @@ def monthly_avg_nav(nav_daily: DataFrame, funds: DataFrame, digits: int = 4) ->
     monthly = nav_daily.groupBy("amfi_code", year_month_text("date").alias("nav_month")).agg(
         F.sum(exact_decimal("nav")).alias("_sum"), F.count("nav").alias("_n")
     )
-    named = monthly.join(funds.select("amfi_code", "scheme_name"), "amfi_code")
+    named = join_fund(monthly, funds, ["scheme_name"])
     return named.select(
         "amfi_code", "scheme_name", "nav_month", round_mean(F.col("_sum"), F.col("_n"), digits).alias("avg_nav")
     ).orderBy("scheme_name", "nav_month", "amfi_code")
@@ -88,7 +84,7 @@ def top_investors(valid_tx: DataFrame, k: int = 5) -> DataFrame:
         F.sum(exact_decimal("amount_inr")).alias("_sum"),
         F.min(F.struct(*ordering)).alias("_p"),
     )
-    top = per_investor.orderBy(F.col("_sum").desc_nulls_last(), F.col("investor_id").asc()).limit(k)
+    top = top_k(per_investor, [F.col("_sum").desc_nulls_last(), F.col("investor_id").asc()], k)
     return top.select(
         "investor_id",
         "transaction_count",
@@ -139,9 +135,9 @@ def transactions_by_demographic(valid_tx: DataFrame) -> DataFrame:
 def high_alpha_low_beta(performance: DataFrame, funds: DataFrame, alpha: float = 1.0, beta: float = 1.0) -> DataFrame:
     """Schemes with alpha strictly above ``alpha`` and beta strictly below ``beta`` (nulls fail), highest alpha
     first, ties by code."""
-    picked = performance.where((F.col("alpha") > alpha) & (F.col("beta") < beta)).drop("scheme_name")
+    picked = performance.where((F.col("alpha") > alpha) & (F.col("beta") < beta))
     return (
-        picked.join(funds.select("amfi_code", "scheme_name"), "amfi_code")
+        join_fund(picked, funds, ["scheme_name"])
         .select("amfi_code", "scheme_name", "alpha", "beta", "sharpe_ratio", "return_3yr_pct", "return_5yr_pct")
         .orderBy(F.col("alpha").desc(), "amfi_code")
     )

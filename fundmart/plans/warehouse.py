@@ -10,11 +10,13 @@ written next to the tables for review. A rerun overwrites each table, so it leav
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.constraints import Rules, count_violations, offending_rows, rule_list
 from fundmart.operators.ids import assign_ids
+from fundmart.operators.relational import select_by_keys, union_all
 from fundmart.operators.timeseries import calendar_dim
 from fundmart.plans import clean
 from fundmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE, TableSpec
@@ -77,13 +79,9 @@ def cleaned_tables(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
 def constraint_violations(tables: dict[str, DataFrame], names=CHECKED_TABLES) -> DataFrame:
     """Offending rows of every rule of the named tables, in long form ``(table_name, rule, row, n)``."""
     funds = tables["dim_fund"]
-    parts = [
-        offending_rows(t, tables[t], rules_of(WAREHOUSE[t]), funds, (CALENDAR_START, CALENDAR_END)) for t in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(
+        [offending_rows(t, tables[t], rules_of(WAREHOUSE[t]), funds, (CALENDAR_START, CALENDAR_END)) for t in names]
+    )
 
 
 def check_constraints(spark: SparkSession, tables: dict[str, DataFrame], review_dir: str | None = None) -> DataFrame:
@@ -196,7 +194,7 @@ def delete_fund_cascade(
     funds = clean.clean_fund_master(raw.fund_master)
     if removed is None:
         removed = funds.where(F.col("sub_category") == DEFAULT_REMOVED_SUB_CATEGORY).select("amfi_code")
-    doomed = removed.select("amfi_code").join(funds.select("amfi_code"), "amfi_code", "left_semi").distinct()
+    doomed = select_by_keys(removed.select("amfi_code"), funds.select("amfi_code"), "amfi_code").distinct()
     doomed = doomed.withColumn("_removed", F.lit(True))
     tables = {
         "dim_fund": funds,
@@ -228,3 +226,33 @@ def register_views(spark: SparkSession, out_dir: str, tables=TABLES) -> list[str
     for table in tables:
         spark.read.parquet(table_path(out_dir, table)).createOrReplaceTempView(table)
     return list(tables)
+
+
+def load_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Load one cleaned dataset into its warehouse table and register the table as a view.
+
+    The frame is conformed to the table (columns the table does not keep are dropped, the surrogate key is
+    numbered in the table's declared order), its blocking rules (key, required and allowed values) are checked
+    before anything is written, and it is written with ``mode`` ``overwrite`` (a rerun replaces the contents)
+    or ``append`` (new surrogate ids continue after the largest one already loaded).
+    """
+    spec = WAREHOUSE[table]
+    blocking = Rules(key=spec.key, required=spec.required, allowed=spec.allowed)
+    if blocking.names():
+        counts = count_violations(offending_rows(table, df, blocking), rule_list(spark, {table: blocking}))
+        broken = counts.where(F.col("violations") > 0).collect()
+        if broken:
+            listed = ", ".join(f"{r.rule}: {r.violations}" for r in broken)
+            raise ValueError(f"{table} not loaded; rule violations: {listed}")
+    path = table_path(out_dir, table)
+    rows = _with_ids(table, df)
+    if mode == "append" and spec.surrogate:
+        try:
+            start = spark.read.parquet(path).agg(F.coalesce(F.max(spec.surrogate), F.lit(0))).first()[0]
+        except AnalysisException:
+            start = 0
+        rows = rows.withColumn(spec.surrogate, F.col(spec.surrogate) + F.lit(int(start)))
+    rows.write.mode(mode).parquet(path)
+    loaded = spark.read.parquet(path)
+    loaded.createOrReplaceTempView(table)
+    return loaded

@@ -116,3 +116,17 @@ def test_reports_in_sql_over_the_loaded_views(spark, odd_dir, tmp_path):
            ORDER BY p.aum_crore DESC NULLS LAST, p.amfi_code LIMIT 5"""
     )
     assert [r.amfi_code for r in top.collect()] == [r.amfi_code for r in jobs.top_funds_by_aum(spark, odd_dir).collect()]
+
+
+def test_load_table_numbers_appends_and_blocks(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "tables")
+    aum = jobs.clean_aum(spark, odd_dir)
+    n = aum.count()
+    first = warehouse.load_table(spark, aum, "fact_aum", out)
+    assert sorted(r.aum_id for r in first.select("aum_id").collect()) == list(range(1, n + 1))
+    both = warehouse.load_table(spark, aum, "fact_aum", out, mode="append")
+    assert sorted(r.aum_id for r in both.select("aum_id").collect()) == list(range(1, 2 * n + 1))
+    assert spark.sql("SELECT count(*) AS c FROM fact_aum").first().c == 2 * n
+    funds = jobs.clean_fund_master(spark, odd_dir)
+    with pytest.raises(ValueError, match="key"):
+        warehouse.load_table(spark, funds.unionByName(funds.limit(1)), "dim_fund", out)
