@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from fundmart.functions.text import words
 from fundmart.operators.aggregates import distinct_values
-from fundmart.operators.profiling import (
-    key_comparison,
-    profile_duplicates,
-    profile_non_numeric,
-    profile_nulls,
-    profile_shape,
-)
+from fundmart.operators.profiling import key_comparison, missing, profile_duplicates, profile_non_numeric
 from fundmart.schemas import PERFORMANCE_TEXT_RETURNS
 from fundmart.sources.fetch import requested_code
 
@@ -90,16 +84,48 @@ def _rows(df: DataFrame, section: str, dataset, metric, value) -> DataFrame:
     )
 
 
+def _fan_out(df: DataFrame, section: str, dataset, metrics: dict) -> DataFrame:
+    """Several metrics of each row of ``df`` as report rows, from a single pass over ``df``."""
+    cells = F.array(
+        *[F.struct(F.lit(name).alias("metric"), value.cast("string").alias("value")) for name, value in metrics.items()]
+    )
+    ds = F.lit(dataset) if isinstance(dataset, str) else dataset
+    return df.select(F.lit(section).alias("section"), ds.alias("dataset"), F.explode(cells).alias("_m")).select(
+        "section", "dataset", "_m.metric", "_m.value"
+    )
+
+
+def _table_profile(name: str, df: DataFrame) -> DataFrame:
+    """Shape and missing values of one table as report rows, from one aggregate over the table."""
+    stats = df.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(missing(df, c)).alias(f"_null_{i}") for i, c in enumerate(df.columns)]
+    )
+    cells = [
+        F.struct(F.lit("shape").alias("section"), F.lit("row_count").alias("metric"), F.col("_rows").cast("string").alias("value")),
+        F.struct(F.lit("shape").alias("section"), F.lit("column_count").alias("metric"), F.lit(str(len(df.columns))).alias("value")),
+        F.struct(F.lit("shape").alias("section"), F.lit("columns").alias("metric"), F.lit(", ".join(df.columns)).alias("value")),
+    ]
+    cells += [
+        F.struct(
+            F.lit("nulls").alias("section"),
+            F.lit(c).alias("metric"),
+            F.when(F.col(f"_null_{i}") > 0, F.col(f"_null_{i}").cast("string")).alias("value"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    rows = stats.select(F.explode(F.array(*cells)).alias("_m")).select("_m.*").where(F.col("value").isNotNull())
+    return rows.select("section", F.lit(name).alias("dataset"), "metric", "value")
+
+
 def data_quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], status: DataFrame) -> DataFrame:
     """The combined report: load status, shapes, missing values, repeated rows, the master summary, the code
-    check against the price history, and fetched-name mismatches."""
+    check against the price history, and fetched-name mismatches.
+
+    Each profile is computed once and fanned out into report rows, so every table is scanned once for its shape
+    and missing values and once (shuffled) for repeated rows.
+    """
     parts = [_rows(status, "load", F.col("dataset"), F.col("status"), F.coalesce(F.col("error"), F.lit("")))]
-    shapes = profile_shape(spark, tables)
-    parts.append(_rows(shapes, "shape", F.col("dataset"), "row_count", F.col("row_count")))
-    parts.append(_rows(shapes, "shape", F.col("dataset"), "column_count", F.col("column_count")))
-    parts.append(_rows(shapes, "shape", F.col("dataset"), "columns", F.array_join("columns", ", ")))
-    nulls = profile_nulls(spark, tables)
-    parts.append(_rows(nulls, "nulls", F.col("dataset"), F.col("column_name"), F.col("null_count")))
+    parts += [_table_profile(name, df) for name, df in tables.items()]
     dups = profile_duplicates(spark, tables)
     parts.append(_rows(dups, "duplicates", F.col("dataset"), "duplicate_rows", F.col("duplicate_rows")))
     if "scheme_performance" in tables:
@@ -110,17 +136,13 @@ def data_quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], st
         parts.append(_rows(master, "master", "fund_master", F.col("facet"), F.col("value")))
     if "fund_master" in tables and "nav_history" in tables:
         codes = validate_amfi_codes(tables["fund_master"], tables["nav_history"])
-        for metric in ["master_codes", "history_codes", "missing_in_history", "extra_in_history"]:
-            parts.append(_rows(codes, "codes", "nav_history", metric, F.col(metric)))
-        for metric in ["missing_sample", "extra_sample"]:
-            parts.append(_rows(codes, "codes", "nav_history", metric, F.array_join(F.col(metric).cast("array<string>"), ", ")))
+        metrics = {m: F.col(m) for m in ["master_codes", "history_codes", "missing_in_history", "extra_in_history"]}
+        metrics.update({m: F.array_join(F.col(m).cast("array<string>"), ", ") for m in ["missing_sample", "extra_sample"]})
+        parts.append(_fan_out(codes, "codes", "nav_history", metrics))
     if "fund_master" in tables and "nav_fetches" in tables:
         names = name_mismatches(tables["nav_fetches"], tables["fund_master"])
-        counts = names.agg(
-            F.count(F.lit(1)).alias("checked"), F.count_if(~F.col("is_match")).alias("mismatched")
-        )
-        parts.append(_rows(counts, "names", "nav_fetches", "checked", F.col("checked")))
-        parts.append(_rows(counts, "names", "nav_fetches", "mismatched", F.col("mismatched")))
+        counts = names.agg(F.count(F.lit(1)).alias("checked"), F.count_if(~F.col("is_match")).alias("mismatched"))
+        parts.append(_fan_out(counts, "names", "nav_fetches", {"checked": F.col("checked"), "mismatched": F.col("mismatched")}))
         wrong = names.where(~F.col("is_match"))
         parts.append(
             _rows(
