@@ -70,29 +70,34 @@ def clean_transactions(raw: DataFrame, metrics: Observation | None = None) -> Da
     """Standardised transactions: canonical type (SIP, Lumpsum, Redemption or null) and KYC label (Verified or
     Pending), ISO dates, positive amounts only. Repeated rows stay; there is no transaction id to tell them
     apart. ``metrics`` counts unmapped types, dropped amounts and KYC values defaulted to Pending.
+
+    The mapped labels and the amount test are computed once per row as columns; the counts read those columns.
     """
-    ttype = lookup(TRANSACTION_TYPES, normalize_label("transaction_type"))
-    kyc_known = lookup(KYC_STATES, normalize_label("kyc_status"))
     amount = F.col("amount_inr")
-    amount_ok = amount.isNotNull() & ~F.isnan(amount) & (amount > 0)
+    staged = raw.select(
+        *RAW_COLUMNS["investor_transactions"],
+        lookup(TRANSACTION_TYPES, normalize_label("transaction_type")).alias("_type"),
+        lookup(KYC_STATES, normalize_label("kyc_status")).alias("_kyc"),
+        (amount.isNotNull() & ~F.isnan(amount) & (amount > 0)).alias("_ok"),
+    )
     observed = observe_counts(
-        raw,
+        staged,
         metrics,
-        unmapped_type=ttype.isNull(),
-        dropped_amount=~amount_ok,
-        kyc_defaulted=kyc_known.isNull(),
+        unmapped_type=F.col("_type").isNull(),
+        dropped_amount=~F.col("_ok"),
+        kyc_defaulted=F.col("_kyc").isNull(),
     )
     cols = []
     for c in RAW_COLUMNS["investor_transactions"]:
         if c == "transaction_date":
             cols.append(parse_date(c, TRANSACTION_DATE_FORMATS).alias(c))
         elif c == "transaction_type":
-            cols.append(ttype.alias(c))
+            cols.append(F.col("_type").alias(c))
         elif c == "kyc_status":
-            cols.append(F.coalesce(kyc_known, F.lit(KYC_DEFAULT)).alias(c))
+            cols.append(F.coalesce(F.col("_kyc"), F.lit(KYC_DEFAULT)).alias(c))
         else:
             cols.append(F.col(c))
-    return observed.where(amount_ok).select(*cols)
+    return observed.where(F.col("_ok")).select(*cols)
 
 
 def valid_transactions(clean: DataFrame) -> DataFrame:
