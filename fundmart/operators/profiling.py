@@ -89,9 +89,11 @@ def key_comparison(left: DataFrame, right: DataFrame, key: str, sample: int = 10
     """Compare the distinct non-null ``key`` values of two tables in one row: counts of each side, of keys only
     on the left (``missing``) and only on the right (``extra``), and the ``sample`` smallest of each.
 
-    The distinct keys of both sides meet in one full outer join; the samples are distributed top-k selections,
-    so nothing larger than ``sample`` keys reaches a single task.
+    The distinct keys of both sides meet in one full outer join. The counts (one row) and the two samples
+    (distributed top-k selections of at most ``sample`` rows each) are stacked and folded by one aggregate, so
+    nothing larger than ``sample`` keys reaches a single task and no join on a constant is needed.
     """
+    key_type = left.schema[key].dataType
     lk = left.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn("_l", F.lit(True))
     rk = right.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn("_r", F.lit(True))
     both = lk.join(rk, "_k", "full_outer")
@@ -102,20 +104,20 @@ def key_comparison(left: DataFrame, right: DataFrame, key: str, sample: int = 10
         F.count_if(F.col("_r").isNotNull()).alias("right_keys"),
         F.count_if(only_left).alias("missing"),
         F.count_if(only_right).alias("extra"),
-    ).withColumn("_one", F.lit(1))
+    ).select("*", F.lit(None).cast(key_type).alias("_k"), F.lit(None).cast("string").alias("_side"))
+    no_count = F.lit(None).cast("long")
 
-    def smallest(cond, name):
+    def smallest(cond, side):
         top = both.where(cond).select("_k").orderBy("_k").limit(sample)
-        return top.agg(F.array_sort(F.collect_list("_k")).alias(name)).withColumn("_one", F.lit(1))
+        return top.select(
+            *[no_count.alias(c) for c in ["left_keys", "right_keys", "missing", "extra"]],
+            "_k",
+            F.lit(side).alias("_side"),
+        )
 
-    key_type = left.schema[key].dataType
-    empty = F.array().cast(f"array<{key_type.simpleString()}>")
-    out = counts.join(smallest(only_left, "missing_sample"), "_one").join(smallest(only_right, "extra_sample"), "_one")
-    return out.select(
-        "left_keys",
-        "right_keys",
-        "missing",
-        "extra",
-        F.coalesce("missing_sample", empty).alias("missing_sample"),
-        F.coalesce("extra_sample", empty).alias("extra_sample"),
+    stacked = counts.unionByName(smallest(only_left, "missing")).unionByName(smallest(only_right, "extra"))
+    return stacked.agg(
+        *[F.max(c).alias(c) for c in ["left_keys", "right_keys", "missing", "extra"]],
+        F.array_sort(F.collect_list(F.when(F.col("_side") == "missing", F.col("_k")))).alias("missing_sample"),
+        F.array_sort(F.collect_list(F.when(F.col("_side") == "extra", F.col("_k")))).alias("extra_sample"),
     )
