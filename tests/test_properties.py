@@ -72,3 +72,31 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         return sorted(rows, key=lambda r: (r.state is None, r.state or ""))
 
     assert by_state(tx) == by_state(tx.repartition(11))
+
+
+def test_conflicting_prices_raise_unless_a_rule_is_chosen(spark):
+    import pytest
+
+    # Made-up history: scheme 1 has two different prices on one day, plus a bad price inside its span.
+    raw = spark.createDataFrame(
+        [(1, "2024-01-01", 10.0), (1, "2024-01-01", 12.0), (1, "2024-01-02", -1.0), (1, "2024-01-04", 11.0)],
+        "amfi_code long, nav_date string, nav double",
+    )
+    with pytest.raises(Exception, match="two prices"):
+        clean.clean_nav_history(raw).collect()
+    high = {r.date.day: r.nav for r in clean.clean_nav_history(raw, on_conflict="max").collect()}
+    low = {r.date.day: r.nav for r in clean.clean_nav_history(raw, on_conflict="min").collect()}
+    assert high == {1: 12.0, 2: 12.0, 3: 12.0, 4: 11.0}
+    assert low == {1: 10.0, 2: 10.0, 3: 10.0, 4: 11.0}
+
+
+def test_gap_guard_stops_a_mistyped_year(spark):
+    import pytest
+
+    # Made-up series whose second price carries a year typed wrong (2042 for 2024).
+    raw = spark.createDataFrame(
+        [(1, "2024-01-01", 10.0), (1, "2042-01-02", 10.5)], "amfi_code long, nav_date string, nav double"
+    )
+    with pytest.raises(Exception, match="gap longer than"):
+        clean.clean_nav_history(raw, max_span_days=366).collect()
+    assert clean.clean_nav_history(raw).count() == (dt.date(2042, 1, 2) - dt.date(2024, 1, 1)).days + 1
