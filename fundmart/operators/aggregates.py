@@ -44,8 +44,9 @@ def value_shares(df: DataFrame, column: str, count_name: str = "txn_count", shar
 
 
 def share_of_total(df: DataFrame, value: str, share_name: str = "share_pct") -> DataFrame:
-    """Scale ``value`` so that it sums to 100 over all rows of a grouped (small) result."""
-    total = F.sum(value).over(Window.partitionBy())
+    """Scale ``value`` so that it sums to 100 over all rows. The total is a scalar subquery (one aggregate,
+    partially computed in every task), so no window gathers the rows into one partition."""
+    total = df.agg(F.sum(value)).scalar()
     return df.withColumn(share_name, F.try_divide(F.col(value).cast("double") * 100.0, total.cast("double")))
 
 
@@ -197,15 +198,17 @@ def box_stats(
 
 
 def top_n_with_others(df: DataFrame, label: str, value: str, n: int, others: str = "Others") -> DataFrame:
-    """Keep the ``n`` largest rows of a small grouped result (ties by label) and sum the rest as ``others``.
+    """Keep the ``n`` largest rows (ties by label) and sum the rest as ``others``; no ``others`` row when there
+    are ``n`` rows or fewer.
 
-    No ``others`` row when there are ``n`` rows or fewer.
+    The top rows are a distributed top-k; the rest are found by an anti-join against those ``n`` labels (a
+    broadcast of at most ``n`` rows), so no window orders all rows in one partition.
     """
-    ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(F.col(value).desc(), F.col(label).asc())))
-    top = ranked.where(F.col("_r") <= n).select(label, value)
-    rest = ranked.where(F.col("_r") > n).agg(F.sum(value).alias(value), F.count(F.lit(1)).alias("_k"))
-    rest = rest.where(F.col("_k") > 0).select(F.lit(others).alias(label), value)
-    return top.unionByName(rest)
+    top = df.orderBy(F.col(value).desc(), F.col(label).asc()).limit(n).select(label, value)
+    rest = df.join(F.broadcast(top.select(label)), label, "left_anti")
+    tail = rest.agg(F.sum(value).alias(value), F.count(F.lit(1)).alias("_k"))
+    tail = tail.where(F.col("_k") > 0).select(F.lit(others).alias(label), value)
+    return top.unionByName(tail)
 
 
 def rank_within(df: DataFrame, partition: Sequence[str], value: str, name: str = "rank") -> DataFrame:

@@ -17,6 +17,7 @@ from fundmart.operators.aggregates import (
     cross_counts,
     full_grid,
     latest_non_null,
+    share_of_total,
     top_n_with_others,
     value_shares,
 )
@@ -44,9 +45,8 @@ def year_end_aum(aum: DataFrame) -> DataFrame:
 
 
 def sip_trend(sip: DataFrame) -> DataFrame:
-    """Monthly SIP inflows with every month equal to the all-time high flagged (one row per month, so the
-    whole-table window is small)."""
-    peak = F.max("sip_inflow_crore").over(Window.partitionBy())
+    """Monthly SIP inflows with every month equal to the all-time high flagged."""
+    peak = sip.agg(F.max("sip_inflow_crore")).scalar()
     return sip.select(
         "month",
         "sip_inflow_crore",
@@ -159,8 +159,7 @@ def equity_sector_allocation(holdings: DataFrame, funds: DataFrame, n: int = 8)
     equity = funds.where(F.col("category") == "Equity").select("amfi_code")
     rows = select_by_keys(holdings, equity, "amfi_code").where(F.col("sector").isNotNull())
     sums = rows.groupBy("sector").agg(F.coalesce(F.sum("weight_pct"), F.lit(0.0)).alias("_w"))
-    total = F.sum("_w").over(Window.partitionBy())
-    shares = sums.select("sector", F.try_divide(F.col("_w") * 100.0, total).alias("share_pct"))
+    shares = share_of_total(sums, "_w").select("sector", "share_pct")
     return top_n_with_others(shares, "sector", "share_pct", n)
 
 
