@@ -123,3 +123,27 @@ def test_solve_xirr_on_hand_made_flows():
     assert solve_xirr(np.array([0.0, 30.0]), np.array([-10.0, -20.0])) is None
     # Total loss is outside the accepted range.
     assert solve_xirr(np.array([0.0, 365.0]), np.array([-100.0, 0.0])) is None
+
+
+def test_chunked_solver_matches_one_by_one():
+    import pandas as pd
+
+    from fundmart.operators.xirr import _solve_series
+
+    rng = np.random.default_rng(3)
+    days, amounts = [], []
+    for n in [2, 5, 40, 3, 700, 1, 0, 12]:
+        d = np.sort(rng.choice(np.arange(2000), size=n, replace=False)).astype(float) if n else np.array([])
+        a = -rng.uniform(100, 1000, size=n)
+        if n > 1:
+            a[-1] = -a[:-1].sum() * rng.uniform(0.8, 1.6)
+        days.append(d - (d[0] if n else 0))
+        amounts.append(a)
+    # A tiny budget forces many chunks; every key must get the same answer as when solved alone.
+    got = _solve_series(pd.Series(days), pd.Series(amounts), cell_budget=50)
+    for d, a, r in zip(days, amounts, got):
+        alone = solve_xirr(d, a) if len(a) else None
+        if alone is None:
+            assert np.isnan(r) or abs(_npv(r, d, a)) <= 1e-6 * -a[a < 0].sum()
+        else:
+            assert abs(_npv(r, d, a)) <= 1e-6 * -a[a < 0].sum()
