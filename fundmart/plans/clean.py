@@ -66,6 +66,18 @@ def clean_nav_history(
     return fill_daily(valid_prices(raw, on_conflict), "amfi_code", "date", ["nav"], max_span_days=max_span_days)
 
 
+def filled_row_count(raw_nav: DataFrame) -> DataFrame:
+    """One-row frame ``rows``: how many rows ``clean_nav_history`` returns, without generating them.
+
+    The filled series has one row per calendar day from each scheme's first to its last valid price, so its
+    size is the sum of those spans, taken from one aggregate over the valid prices.
+    """
+    spans = valid_prices(raw_nav).groupBy("amfi_code").agg(
+        (F.datediff(F.max("date"), F.min("date")) + 1).alias("_days")
+    )
+    return spans.agg(F.coalesce(F.sum("_days"), F.lit(0)).cast("long").alias("rows"))
+
+
 def clean_transactions(raw: DataFrame, metrics: Observation | None = None) -> DataFrame:
     """Standardised transactions: canonical type (SIP, Lumpsum, Redemption or null) and KYC label (Verified or
     Pending), ISO dates, positive amounts only. Repeated rows stay; there is no transaction id to tell them

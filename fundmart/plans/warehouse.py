@@ -58,13 +58,15 @@ def table_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
 
-def cleaned_tables(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
-    """Each warehouse table's cleaned rows before loading (transactions with null types included); the
-    expensive gap-filled price series is checkpointed once, since both the checks and the load read it."""
+def cleaned_tables(spark: SparkSession, raw: RawTables, materialize_prices: bool = True) -> dict[str, DataFrame]:
+    """Each warehouse table's cleaned rows before loading (transactions with null types included). The
+    expensive gap-filled price series is written once (``materialize_prices``), since both the checks and the
+    load read it."""
+    prices = clean.clean_nav_history(raw.nav_history)
     return {
         "dim_fund": clean.clean_fund_master(raw.fund_master),
         "dim_date": calendar_dim(spark, CALENDAR_START, CALENDAR_END),
-        "fact_nav": materialize(clean.clean_nav_history(raw.nav_history), "fact_nav"),
+        "fact_nav": materialize(prices, "fact_nav") if materialize_prices else prices,
         "fact_transactions": clean.clean_transactions(raw.investor_transactions),
         "fact_performance": clean.clean_performance(raw.scheme_performance),
         "fact_aum": clean.clean_aum(raw.aum_by_fund_house),
@@ -150,14 +152,19 @@ SOURCES = {t: spec.source for t, spec in WAREHOUSE.items() if spec.source}
 
 
 def reconcile_counts(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
-    """Row count of each cleaned dataset against the rows loaded into its table in ``out_dir``."""
-    tables = cleaned_tables(spark, raw)
-    processed = [
-        tables[t].agg(F.count(F.lit(1)).alias("processed_rows")).select(
-            F.lit(src).alias("dataset"), F.lit(t).alias("table_name"), "processed_rows"
-        )
-        for t, src in SOURCES.items()
-    ]
+    """Row count of each cleaned dataset against the rows loaded into its table in ``out_dir``.
+
+    The cleaned counts are recomputed from the raw data, independently of the load. The gap-filled price
+    series is counted from its definition (the sum of every scheme's span of days) rather than regenerated.
+    """
+    tables = cleaned_tables(spark, raw, materialize_prices=False)
+    processed = []
+    for t, src in SOURCES.items():
+        if t == "fact_nav":
+            count = clean.filled_row_count(raw.nav_history).select(F.col("rows").alias("processed_rows"))
+        else:
+            count = tables[t].agg(F.count(F.lit(1)).alias("processed_rows"))
+        processed.append(count.select(F.lit(src).alias("dataset"), F.lit(t).alias("table_name"), "processed_rows"))
     out = processed[0]
     for p in processed[1:]:
         out = out.unionByName(p)

@@ -100,3 +100,12 @@ def test_gap_guard_stops_a_mistyped_year(spark):
     with pytest.raises(Exception, match="gap longer than"):
         clean.clean_nav_history(raw, max_span_days=366).collect()
     assert clean.clean_nav_history(raw).count() == (dt.date(2042, 1, 2) - dt.date(2024, 1, 1)).days + 1
+
+
+@SETTINGS
+@given(series)
+def test_filled_row_count_equals_the_filled_rows(spark, data):
+    raw = spark.createDataFrame(
+        [(k, d.isoformat(), p) for k, d, p in _rows(data)], "amfi_code long, nav_date string, nav double"
+    )
+    assert clean.filled_row_count(raw).first().rows == clean.clean_nav_history(raw).count()
