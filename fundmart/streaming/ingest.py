@@ -3,7 +3,8 @@
 Each job reads a landing location as a file stream, applies the same row rules as its batch counterpart and
 keeps its progress in a checkpoint folder, so a stopped job resumes where it left off. By default a run
 processes every file that has landed and stops (``availableNow``); pass ``available_now=False`` to keep it
-running with a processing-time trigger.
+running with a processing-time trigger (the call returns once the files already landed are processed; the query
+goes on, and ``spark.streams.active`` lists it).
 
 * ``stream_clean_transactions`` appends cleaned rows through the file sink, whose commit log makes each
   micro-batch visible exactly once, even when a batch is retried after a failure.
@@ -49,10 +50,14 @@ def landing_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _run(writer, available_now: bool, interval: str = "1 minute"):
+    """Start the query. With ``available_now`` it processes what has landed and stops; otherwise it keeps
+    running on a processing-time trigger, and this returns once the files already landed are processed."""
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query
 
 

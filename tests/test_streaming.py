@@ -44,3 +44,13 @@ def test_stream_over_a_single_landed_file(spark, odd_dir, tmp_path):
     assert_same_rows(out, oracle_sql("stream_clean_transactions"), odd_dir)
     again = ingest.stream_clean_transactions(spark, odd_dir, str(tmp_path / "one"))
     assert again.count() == out.count()
+
+
+def test_continuous_mode_returns_after_landed_files_and_keeps_running(spark, odd_dir, tmp_path):
+    out = ingest.stream_clean_transactions(spark, odd_dir, str(tmp_path / "cont"), available_now=False)
+    try:
+        assert_same_rows(out, oracle_sql("stream_clean_transactions"), odd_dir)
+        assert any(q.isActive for q in spark.streams.active)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
