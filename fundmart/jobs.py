@@ -310,6 +310,13 @@ def nav_rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.nav_rolling_returns(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
 
 
+def scheme_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing returns and expense ratio of each scheme ranked within its sub-category."""
+    raw = _raw(spark, data_dir)
+    trailing = nav.scheme_trailing_returns(clean.clean_nav_history(raw.nav_history))
+    return nav.scheme_peer_ranks(trailing, raw.fund_master)
+
+
 def scheme_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility and maximum drawdown per scheme."""
     return nav.scheme_risk_metrics(_valid_prices(_raw(spark, data_dir)))

@@ -165,3 +165,33 @@ def nav_rolling_returns(nav_daily: DataFrame, months: int = 12) -> DataFrame:
     return joined.select(
         "amfi_code", "date", "start_date", ((F.col("nav") / F.col("_start_nav") - 1.0) * 100.0).alias("return_pct")
     )
+
+
+def scheme_peer_ranks(trailing: DataFrame, funds: DataFrame) -> DataFrame:
+    """Each fund-master scheme against the peers of its sub-category: its trailing one- and three-year returns,
+    the number of peers, its rank by one-year return (1 = best; ties share a rank; schemes without a figure
+    rank last), the quartile of that rank (1 = top quarter, null without a figure), and its rank by expense
+    ratio (1 = cheapest, missing ratios last). Schemes without a sub-category are left out.
+
+    Windows are partitioned by sub-category, a group bounded by the number of schemes, not by data volume.
+    """
+    peers = funds.where(F.col("sub_category").isNotNull()).select(
+        "amfi_code", "scheme_name", "sub_category", "expense_ratio_pct"
+    ).join(trailing.select("amfi_code", "return_1yr_pct", "return_3yr_pct"), "amfi_code", "left")
+    group = Window.partitionBy("sub_category")
+    by_return = group.orderBy(F.col("return_1yr_pct").desc_nulls_last())
+    by_cost = group.orderBy(F.col("expense_ratio_pct").asc_nulls_last())
+    rank_1yr = F.rank().over(by_return)
+    ranked_count = F.count("return_1yr_pct").over(group)
+    return peers.select(
+        "amfi_code",
+        "scheme_name",
+        "sub_category",
+        "return_1yr_pct",
+        "return_3yr_pct",
+        F.count(F.lit(1)).over(group).alias("peers"),
+        rank_1yr.cast("int").alias("rank_1yr"),
+        F.when(F.col("return_1yr_pct").isNotNull(), F.ceil(rank_1yr * 4.0 / ranked_count)).cast("int").alias("quartile_1yr"),
+        "expense_ratio_pct",
+        F.rank().over(by_cost).cast("int").alias("expense_rank"),
+    )

@@ -16,6 +16,7 @@ CHECKED = [
     "scheme_risk_metrics",
     "scheme_benchmark_fit",
     "nav_rolling_returns",
+    "scheme_peer_ranks",
 ]
 
 
