@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their intermediate tables there")
     root = tempfile.mkdtemp(prefix="fundmart-ckpt-")
+    # Registered on the context, so later calls (and Spark's own checkpoints) find the same folder.
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
