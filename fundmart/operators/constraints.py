@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,12 @@ def offending_rows(
         checks.append(("date_ref", (d < F.to_date(F.lit(date_range[0]))) | (d > F.to_date(F.lit(date_range[1])))))
     parts = []
     if checks:
-        tags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-        # Only rows that break a rule are turned into JSON.
-        broken = df.select("*", tags.alias("_rules")).where(F.size("_rules") > 0)
-        tagged = broken.select(F.explode("_rules").alias("rule"), _as_json(df).alias("row"))
+        # A plain OR of the rules (compiled with the rest of the stage) keeps only rows that break one; only
+        # those are tagged with each rule they break and turned into JSON.
+        any_broken = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, cond in checks])
+        tags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+        broken = df.where(any_broken)
+        tagged = broken.select(F.explode(tags).alias("rule"), _as_json(df).alias("row")).where(F.col("rule").isNotNull())
         parts.append(tagged.select(F.lit(table).alias("table_name"), "rule", "row", F.lit(1).cast("long").alias("n")))
     if rules.key:
         copies = df.groupBy(*rules.key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

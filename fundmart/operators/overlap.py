@@ -84,14 +84,17 @@ def pairwise_overlap(
         n_keys = df.select(key).distinct().count()
         blocks = max(1, math.ceil(n_keys / keys_per_block))
     blk = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
     rows = df.select(*group, key, item, weight, blk.alias("_blk"))
-    spread = rows.select(
-        "*",
-        F.explode(
-            F.transform(others, lambda j: F.struct(F.least(F.col("_blk"), j).alias("bi"), F.greatest(F.col("_blk"), j).alias("bj")))
-        ).alias("_p"),
-    ).select(*group, key, item, weight, "_blk", F.col("_p.bi").alias("_bi"), F.col("_p.bj").alias("_bj"))
+    paired = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_j"))
+    spread = paired.select(
+        *group,
+        key,
+        item,
+        weight,
+        "_blk",
+        F.least("_blk", "_j").alias("_bi"),
+        F.greatest("_blk", "_j").alias("_bj"),
+    )
     key_type = df.schema[key].dataType.simpleString()
     group_ddl = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in group)
     schema = f"{group_ddl}, code_a {key_type}, code_b {key_type}, common long, overlap double"

@@ -59,15 +59,22 @@ def table_path(out_dir: str, table: str) -> str:
 
 
 def cleaned_tables(spark: SparkSession, raw: RawTables, materialize_prices: bool = True) -> dict[str, DataFrame]:
-    """Each warehouse table's cleaned rows before loading (transactions with null types included). The
-    expensive gap-filled price series is written once (``materialize_prices``), since both the checks and the
-    load read it."""
+    """Each warehouse table's cleaned rows before loading (transactions with null types included).
+
+    With ``materialize_prices`` the two large cleaned tables, the gap-filled price series and the transactions,
+    are written once to the shared folder: the rule checks, the quarantine and the numbered load all read them,
+    and a check over a lazy cleaner would re-evaluate the cleaning expressions inside every rule's condition.
+    """
     prices = clean.clean_nav_history(raw.nav_history)
+    transactions = clean.clean_transactions(raw.investor_transactions)
+    if materialize_prices:
+        prices = materialize(prices, "fact_nav")
+        transactions = materialize(transactions, "fact_transactions")
     return {
         "dim_fund": clean.clean_fund_master(raw.fund_master),
         "dim_date": calendar_dim(spark, CALENDAR_START, CALENDAR_END),
-        "fact_nav": materialize(prices, "fact_nav") if materialize_prices else prices,
-        "fact_transactions": clean.clean_transactions(raw.investor_transactions),
+        "fact_nav": prices,
+        "fact_transactions": transactions,
         "fact_performance": clean.clean_performance(raw.scheme_performance),
         "fact_aum": clean.clean_aum(raw.aum_by_fund_house),
         "monthly_sip_inflows": clean.clean_sip_inflows(raw.monthly_sip_inflows),
