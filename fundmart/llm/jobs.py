@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.llm import decontamination, licenses, mixing, quality, secrets, simhash, urls
+from fundmart.llm import decontamination, licenses, main_text, mixing, passages, quality, secrets, simhash, suffixes, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,18 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in each document."""
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that also occur elsewhere."""
+    return suffixes.substring_report(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return passages.passage_report(_table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.page_texts(_table(spark, data_dir, "pages"))
