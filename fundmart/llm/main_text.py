@@ -14,6 +14,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fundmart.llm.text import free_name
 from fundmart.shipping import ship_with_tasks
@@ -124,7 +125,7 @@ def main_text(html: str | None) -> str:
     return "\n\n".join(kept)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def extract_main_text(pages: pd.Series) -> pd.Series:
     return pages.map(main_text)
 

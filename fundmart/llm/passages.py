@@ -13,10 +13,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from fundmart.llm import anchors
 from fundmart.llm.anchors import BASES, RollingHash, covered, own_places, pack, word_hashes
-from fundmart.llm.text import words
+from fundmart.llm.text import fields, words
 from fundmart.shipping import ship_with_tasks
 from fundmart.storage import materialize
 
@@ -24,7 +25,6 @@ ship_with_tasks(__name__)
 
 WINDOW = 20
 ANCHOR_WORDS = 5
-KEPT = "n_words: bigint, n_removed: bigint, kept: string"
 
 
 def _units(text: str) -> np.ndarray:
@@ -45,7 +45,7 @@ def _extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.concat(found)
 
 
-@F.pandas_udf(KEPT)
+@F.pandas_udf(fields(n_words=LongType(), n_removed=LongType(), kept=StringType()))
 def _cut(texts: pd.Series, tags: pd.Series, gone: pd.Series, stays: pd.Series) -> pd.DataFrame:
     rows = []
     for text, tag, repeats, firsts in zip(texts, tags, gone, stays, strict=True):

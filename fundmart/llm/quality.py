@@ -12,8 +12,9 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from fundmart.llm.text import free_name, to_bytes
+from fundmart.llm.text import fields, free_name, to_bytes
 from fundmart.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,7 +66,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{name}: bigint" for name in MEASURES))
+@F.pandas_udf(fields(**dict.fromkeys(MEASURES, LongType())))
 def measure(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measure_text(text) for text in texts], columns=MEASURES)
 

@@ -17,6 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from fundmart.llm.components import connected_components
 from fundmart.llm.text import folded_words, free_name
@@ -49,7 +50,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def simhash(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(text) for text in texts], dtype="int64")
 

@@ -15,10 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
 
 from fundmart.llm import anchors
 from fundmart.llm.anchors import byte_hashes, covered, own_places, pack, unpack
-from fundmart.llm.text import to_bytes
+from fundmart.llm.text import fields, to_bytes
 from fundmart.shipping import ship_with_tasks
 from fundmart.storage import materialize
 
@@ -191,7 +192,7 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[own], "place": places})
 
 
-@F.pandas_udf("n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary")
+@F.pandas_udf(fields(n_bytes=LongType(), n_removed=LongType(), n_spans=LongType(), kept=BinaryType()))
 def _cut(texts: pd.Series, tags: pd.Series, gone: pd.Series, found: pd.Series) -> pd.DataFrame:
     rows = []
     for text, tag, *places in zip(texts, tags, gone, found, strict=True):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from fundmart.shipping import ship_with_tasks
 
@@ -44,6 +45,14 @@ def fold(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
+def fields(**types: DataType) -> StructType:
+    """A struct type; unlike a type given as text it needs no running session, so modules can be imported without."""
+    row = StructType()
+    for name, kind in types.items():
+        row = row.add(name, kind)
+    return row
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not use yet (Spark compares names without case)."""
     taken = {c.lower() for c in df.columns}
