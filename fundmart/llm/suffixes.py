@@ -2,7 +2,7 @@
 
 A string of ``WINDOW`` bytes repeats if its suffix shares that many bytes with a neighbour in sorted order. Winnowed
 anchors (see ``anchors``) first settle stretches that repeat as a whole and drop those that share nothing. The suffixes
-left over are sorted where their text is. Each sorted run travels with the length of the prefix that neighbours share,
+left over are sorted where their text is, those of one anchor next to each other. Each sorted run travels with the length of the prefix that neighbours share,
 its text front-coded. Runs that can hold equal suffixes meet in one task, where a loser tree merges them: it compares
 shared-prefix lengths first and reads bytes only behind the prefix that is known to be equal.
 """
@@ -10,6 +10,7 @@ shared-prefix lengths first and reads bytes only behind the prefix that is known
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,10 @@ ANCHOR_BYTES = 32
 #: Segments whose suffixes one run holds at most, and suffixes that about one merge task gets.
 RUN_SEGMENTS = 500
 SUFFIXES_PER_MERGE = 500_000
+#: A sorted entry is its anchor's hash in eight bytes, then the window.
+ENTRY = 8 + WINDOW
 RUN = (
-    "bucket bigint, docs array<bigint>, places array<bigint>, shared array<int>, rests array<binary>, "
+    "bucket bigint, docs array<bigint>, places array<bigint>, keys array<bigint>, shared array<int>, rests array<binary>, "
     "suffixes array<int>, prefixes array<int>, twins array<int>"
 )
 
@@ -41,18 +44,21 @@ def _units(text: str) -> np.ndarray:
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
-    """Length of the common prefix of two strings that agree in their first ``known`` bytes."""
+    """Length of the common prefix of two equally long strings that agree in their first ``known`` bytes."""
     if a == b:
         return len(a)
-    for step in (64, 8, 1):
-        while a[known : known + step] == b[known : known + step]:
-            known += step
-    return known
+    while (x := a[known : known + 64]) == (y := b[known : known + 64]):
+        known += 64
+    differing = int.from_bytes(x) ^ int.from_bytes(y)
+    return known + len(x) - (differing.bit_length() + 7) // 8
 
 
 def front_code(texts: list[bytes]) -> tuple[list[int], list[bytes]]:
     """Each text as the length of the prefix it shares with the one before, and the rest."""
-    shared = [shared_prefix(a, b) if not (a.startswith(b) or b.startswith(a)) else min(len(a), len(b)) for a, b in zip([b"", *texts], texts, strict=False)]
+    shared = []
+    for before, text in zip([b"", *texts], texts, strict=False):
+        both = min(len(before), len(text))
+        shared.append(shared_prefix(before[:both], text[:both]))
     return shared, [text[n:] for n, text in zip(shared, texts, strict=True)]
 
 
@@ -71,9 +77,15 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
 
 
-def sorted_run(texts: list[bytes]) -> tuple[list[int], list[int], list[int]]:
-    """The texts' different windows in sorted order, the prefix each shares with the one before, and the repeated ones."""
-    suffix = [texts[t][at : at + WINDOW] for t, at in zip(*(x.tolist() for x in windows_of(texts)), strict=True)]
+def entries_of(texts: list[bytes], keys: list[int]) -> list[bytes]:
+    """The windows of the texts, each behind its text's key."""
+    heads = [int(key).to_bytes(8, signed=True) for key in keys]
+    return [heads[t] + texts[t][at : at + WINDOW] for t, at in zip(*(x.tolist() for x in windows_of(texts)), strict=True)]
+
+
+def sorted_run(texts: list[bytes], keys: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """The texts' different entries in sorted order, the prefix each shares with the one before, and the repeated ones."""
+    suffix = entries_of(texts, keys)
     order, prefixes, twins = [], [], set()
     last = b""
     for n in sorted(range(len(suffix)), key=suffix.__getitem__):
@@ -87,52 +99,52 @@ def sorted_run(texts: list[bytes]) -> tuple[list[int], list[int], list[int]]:
     return order, prefixes, sorted(twins)
 
 
-def merge_runs(runs: list[Iterator[tuple[int, bytes, int]]]) -> Iterator[tuple[int, int]]:
-    """Merge sorted runs of (shared prefix, suffix, number) with a loser tree: yields (shared prefix, number).
+def merge_runs(runs: list[Iterator[list]]) -> Iterator[tuple[int, int]]:
+    """Merge sorted runs of [shared prefix, suffix, number, run] with a loser tree: yields (shared prefix, number).
 
     A contender's prefix length is what it shares with the last winner. The longer one is the smaller suffix, so bytes
     are compared only between equals, and only behind that length.
     """
     leaves = 1 << max(0, len(runs) - 1).bit_length()
-    runs = runs + [iter(())] * (leaves - len(runs))
-
-    def play(a: list | None, b: list | None) -> tuple[list | None, list | None]:
-        if a is None or b is None:
-            return (a, b) if b is None else (b, a)
-        if a[0] != b[0]:
-            return (a, b) if a[0] > b[0] else (b, a)
-        known = shared_prefix(a[1], b[1], a[0])
-        if known < WINDOW and a[1][known] > b[1][known]:
-            a, b = b, a
-        b[0] = known
-        return a, b
-
-    def next_of(run: int) -> list | None:
-        entry = next(runs[run], None)
-        return None if entry is None else [*entry, run]
-
     losers: list[list | None] = [None] * leaves
-    level = [next_of(run) for run in range(leaves)]
-    for entry in level:
-        if entry is not None:
-            entry[0] = 0
-    while len(level) > 1:
-        half = len(level) // 2
-        played = [play(level[2 * n], level[2 * n + 1]) for n in range(half)]
-        losers[half : 2 * half] = [loser for _, loser in played]
-        level = [winner for winner, _ in played]
-    winner = level[0]
+    # The tree is filled from its leaves up: an entry waits where no rival has come by yet.
+    waiting = [False] * leaves
+    winner = None
+    for run in range(leaves):
+        winner = next(runs[run], None) if run < len(runs) else None
+        node = (run + leaves) // 2
+        while node and waiting[node]:
+            winner, losers[node] = _play(winner, losers[node])
+            node //= 2
+        if node:
+            losers[node], waiting[node] = winner, True
     while winner is not None:
         yield winner[0], winner[2]
-        node, winner = (winner[3] + leaves) // 2, next_of(winner[3])
+        run = winner[3]
+        node, winner = (run + leaves) // 2, next(runs[run], None)
         while node:
-            winner, losers[node] = play(winner, losers[node])
+            rival = losers[node]
+            if rival is not None and (winner is None or rival[0] >= winner[0]):
+                winner, losers[node] = _play(winner, rival)
             node //= 2
 
 
+def _play(a: list | None, b: list | None) -> tuple[list | None, list | None]:
+    """Winner and loser; the loser remembers the prefix that it shares with the winner."""
+    if a is None or b is None:
+        return (a, b) if b is None else (b, a)
+    if a[0] != b[0]:
+        return (a, b) if a[0] > b[0] else (b, a)
+    known = shared_prefix(a[1], b[1], a[0])
+    if known < ENTRY and a[1][known] > b[1][known]:
+        a, b = b, a
+    b[0] = known
+    return a, b
+
+
 def _build_runs(buckets: int):
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: dict[int, list[tuple[bytes, int, int]]] = {}
+        waiting: dict[int, list[tuple[bytes, int, int, int]]] = {}
         for rows in batches:
             for doc, tag, text, mixed, keys in rows.itertuples(index=False):
                 raw = to_bytes(text)
@@ -141,7 +153,7 @@ def _build_runs(buckets: int):
                     if own != tag:
                         continue
                     run = waiting.setdefault(int(key) % buckets, [])
-                    run.append((raw[first : first + n - 1 + WINDOW], doc, place))
+                    run.append((raw[first : first + n - 1 + WINDOW], doc, place, key))
                     if len(run) >= RUN_SEGMENTS:
                         yield _run(int(key) % buckets, waiting.pop(int(key) % buckets))
         for bucket, run in waiting.items():
@@ -150,12 +162,12 @@ def _build_runs(buckets: int):
     return build
 
 
-def _run(bucket: int, segments: list[tuple[bytes, int, int]]) -> pd.DataFrame:
-    texts, docs, places = map(list, zip(*sorted(segments), strict=True))
+def _run(bucket: int, segments: list[tuple[bytes, int, int, int]]) -> pd.DataFrame:
+    texts, docs, places, keys = map(list, zip(*sorted(segments), strict=True))
     shared, rests = front_code(texts)
-    order, prefixes, twins = sorted_run(texts)
-    columns = ["bucket", "docs", "places", "shared", "rests", "suffixes", "prefixes", "twins"]
-    return pd.DataFrame([(bucket, docs, places, shared, rests, order, prefixes, twins)], columns=columns)
+    order, prefixes, twins = sorted_run(texts, keys)
+    columns = ["bucket", "docs", "places", "keys", "shared", "rests", "suffixes", "prefixes", "twins"]
+    return pd.DataFrame([(bucket, docs, places, keys, shared, rests, order, prefixes, twins)], columns=columns)
 
 
 def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
@@ -163,14 +175,17 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     runs, docs, tags, starts, sizes = [], [], [], [], []
     offset, repeated = 0, []
 
-    def entries(texts: list[bytes], suffixes: np.ndarray, prefixes: np.ndarray, first: int) -> Iterator[tuple[int, bytes, int]]:
+    def entries(row: NamedTuple, first: int, run: int) -> Iterator[list]:
+        texts = front_decode(row.shared, row.rests)
+        heads = [int(key).to_bytes(8, signed=True) for key in row.keys]
         text, at = windows_of(texts)
-        for prefix, n, t, a in zip(prefixes.tolist(), suffixes.tolist(), text[suffixes].tolist(), at[suffixes].tolist(), strict=True):
-            yield prefix, texts[t][a : a + WINDOW], first + n
+        order = np.asarray(row.suffixes)
+        for prefix, n, t, a in zip(row.prefixes.tolist(), order.tolist(), text[order].tolist(), at[order].tolist(), strict=True):
+            yield [prefix, heads[t] + texts[t][a : a + WINDOW], first + n, run]
 
     for row in rows.itertuples(index=False):
         tag, start, count = unpack(np.asarray(row.places))
-        runs.append(entries(front_decode(row.shared, row.rests), np.asarray(row.suffixes), np.asarray(row.prefixes), offset))
+        runs.append(entries(row, offset, len(runs)))
         repeated.append(np.asarray(row.twins, dtype=np.int64) + offset)
         for known, values in ((docs, row.docs), (tags, tag), (starts, start), (sizes, count)):
             known.append(np.asarray(values))
@@ -179,7 +194,7 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     found[np.concatenate(repeated)] = True
     last = 0
     for prefix, n in merge_runs(runs):
-        if prefix >= WINDOW:
+        if prefix >= ENTRY:
             found[n] = found[last] = True
         last = n
     doc, tag, start, size = map(np.concatenate, (docs, tags, starts, sizes))
