@@ -29,7 +29,7 @@ from fundmart.plans import (
 )
 from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
-from fundmart.sources.tables import RawTables, load_datasets
+from fundmart.sources.tables import RawTables, load_datasets, read_raw
 from fundmart.storage import job_folder
 from fundmart.streaming import ingest
 
@@ -449,23 +449,24 @@ def category_inflow_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- data quality ---------------------------------------------------------------------------------------------
 
 
-def _datasets(spark: SparkSession, data_dir: str):
-    return load_datasets(spark, data_dir, RAW_DATASETS)
+def _datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every raw dataset; one that cannot be opened fails the job, so no profile leaves it out silently."""
+    return {name: read_raw(spark, data_dir, name) for name in RAW_DATASETS}
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of every raw dataset."""
-    return profiling.profile_shape(spark, _datasets(spark, data_dir)[0])
+    return profiling.profile_shape(spark, _datasets(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of every raw dataset (affected columns only)."""
-    return profiling.profile_nulls(spark, _datasets(spark, data_dir)[0])
+    return profiling.profile_nulls(spark, _datasets(spark, data_dir))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows repeating an earlier row in every column, per raw dataset."""
-    return profiling.profile_duplicates(spark, _datasets(spark, data_dir)[0])
+    return profiling.profile_duplicates(spark, _datasets(spark, data_dir))
 
 
 def profile_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,7 +493,7 @@ def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined quality report over all raw datasets."""
-    frames, status = _datasets(spark, data_dir)
+    frames, status = load_datasets(spark, data_dir, RAW_DATASETS)
     return quality.data_quality_report(spark, frames, status)
 
 

@@ -66,13 +66,12 @@ def latest_non_null(df: DataFrame, keys: Sequence[str | Column], order: str, col
 
 
 def full_grid(
-    df: DataFrame, row: str, col: str, value: str, strict: bool = True, max_columns: int = 10_000
+    df: DataFrame, row: str, col: str, value: str, strict: bool = True
 ) -> DataFrame:
     """Long-form pivot: one row for every (row value, column value) pair, value null where the pair is absent.
 
-    As with ``pivot``, the distinct column labels are gathered first; their number is checked against
-    ``max_columns`` before they are gathered, and each row label is then expanded over them, so the wide matrix
-    is never built. With ``strict`` a pair that occurs twice fails the job.
+    Each row label is expanded over the list of distinct column labels, which a scalar subquery supplies, so neither
+    the driver nor a wide matrix ever holds the grid. With ``strict`` a pair that occurs twice fails the job.
     """
     cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias(value))
     if strict:
@@ -82,15 +81,9 @@ def full_grid(
                 F.raise_error(F.lit(f"repeated ({row}, {col}) cell")).cast(df.schema[value].dataType)
             ),
         )
-    cols = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n_cols = cols.count()
-    if n_cols > max_columns:
-        raise ValueError(f"{n_cols} distinct {col} values; a grid is limited to {max_columns} columns")
-    labels = [r[0] for r in cols.orderBy(col).collect()]
-    if not labels:
-        return cells.drop("_n").limit(0)
+    labels = df.agg(F.collect_set(col)).scalar()
     rows = df.select(row).where(F.col(row).isNotNull()).distinct()
-    grid = rows.select(row, F.explode(F.array(*[F.lit(v) for v in labels])).alias(col))
+    grid = rows.select(row, F.explode(labels).alias(col))
     return grid.join(cells.drop("_n"), [row, col], "left")
 
 

@@ -1,30 +1,10 @@
-"""Row-level cleaning operators: projection, filters, label normalisation, lenient parsing, outlier flags.
-
-All are narrow transformations (no shuffle) except ``dedup_rows``.
-"""
+"""Counting rows that a cleaning step rejects or defaults, while the data passes by."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fundmart.functions.dates import parse_date
-from fundmart.functions.numeric import lenient_double
-from fundmart.functions.text import lookup, normalize_label
-
-
-def conform(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Select, order, rename and cast columns in one projection."""
-    return df.select(*columns)
-
-
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove rows identical in every column (null equals null). Partial aggregation runs before the shuffle,
-    so copies collapse map-side."""
-    return df.dropDuplicates()
-
 
 def observe_counts(df: DataFrame, observation: Observation | None, **conditions: Column) -> DataFrame:
     """Count rows meeting each condition while the data passes by, without an extra scan.
@@ -34,34 +14,3 @@ def observe_counts(df: DataFrame, observation: Observation | None, **conditions:
     if observation is None:
         return df
     return df.observe(observation, *[F.count_if(cond).alias(name) for name, cond in conditions.items()])
-
-
-def keep_positive(df: DataFrame, column: str, observation: Observation | None = None) -> DataFrame:
-    """Keep rows whose ``column`` is a number greater than 0; null, NaN, zero and negatives are dropped and
-    counted as ``dropped_<column>``."""
-    c = F.col(column)
-    valid = c.isNotNull() & ~F.isnan(c) & (c > 0)
-    return observe_counts(df, observation, **{f"dropped_{column}": ~valid}).where(valid)
-
-
-def normalize_enum(column: str, mapping: Mapping[str, str], default: str | None = None) -> Column:
-    """Map a label to its canonical form by its trimmed, lower-cased text; unknown values get ``default``."""
-    mapped = lookup(mapping, normalize_label(column))
-    return mapped if default is None else F.coalesce(mapped, F.lit(default))
-
-
-def coerce_numeric(column: str, fill: float | None = None) -> Column:
-    """Text that reads as a decimal number becomes a double; anything else null, or ``fill`` when given."""
-    return lenient_double(column, fill)
-
-
-def flag_out_of_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
-    """Rows whose ``column`` lies strictly outside [lo, hi]; bounds and nulls pass. Rows are reported, not
-    removed from the source."""
-    c = F.col(column)
-    return df.where((c < lo) | (c > hi))
-
-
-def normalize_dates(df: DataFrame, columns: Sequence[str], formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
-    """Parse text date columns in place; text fitting none of ``formats`` fails the job."""
-    return df.withColumns({c: parse_date(c, formats) for c in columns})

@@ -140,15 +140,13 @@ def nav_return_correlation(nav_daily: DataFrame, funds: DataFrame, n: int = 10,
     codes = top_k(nav_daily.select("amfi_code").distinct(), [F.col("amfi_code")], n)
     picked = select_by_keys(nav_daily, F.broadcast(codes), "amfi_code")
     returns = daily_returns(picked)
-    corr = pairwise_correlation(returns, "amfi_code", "date", "daily_return")
-    names = funds.select("amfi_code", first_chars("scheme_name", name_chars).alias("_name"))
-    out = (
-        corr.join(F.broadcast(names.withColumnRenamed("amfi_code", "a")), "a", "left")
-        .withColumnRenamed("_name", "name_a")
-        .join(F.broadcast(names.withColumnRenamed("amfi_code", "b")), "b", "left")
-        .withColumnRenamed("_name", "name_b")
-    )
-    return out.select(
+    corr = pairwise_correlation(returns, "amfi_code", "date", "daily_return").select("a", "b", "correlation")
+    # All n x n pairs come from the list of the n chosen codes, so pairs without a shared day keep their row.
+    names = codes.join(funds, "amfi_code", "left").select("amfi_code", first_chars("scheme_name", name_chars).alias("name"))
+    chosen = names.agg(F.collect_list(F.struct("amfi_code", "name")).alias("x")).withColumn("y", F.col("x"))
+    firsts = chosen.select("y", F.inline("x").alias("a", "name_a"))
+    pairs = firsts.select("a", "name_a", F.inline("y").alias("b", "name_b"))
+    return pairs.join(corr, ["a", "b"], "left").select(
         F.col("a").alias("code_a"), F.col("b").alias("code_b"), "correlation", "name_a", "name_b"
     )
 

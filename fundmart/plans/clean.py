@@ -32,14 +32,13 @@ def valid_prices(raw_nav: DataFrame, on_conflict: str = "raise") -> DataFrame:
 
     Drops null, NaN, zero and negative prices and collapses repeated rows. Two different prices for one scheme
     and day fail the job (``on_conflict='raise'``) or resolve to the larger or smaller (``'max'``, ``'min'``).
-    The rows are clustered by scheme once; that clustering serves both this grouping and the per-scheme windows
-    that follow (gap filling, returns), so the price history is shuffled a single time. A scheme holds at most
-    one price per day, so a cluster is bounded by the days its series spans.
+    Copies collapse before the shuffle, so the per-scheme windows that follow (gap filling, returns) receive at most
+    one row per scheme and day, however often a price was delivered.
     """
     priced = raw_nav.where(is_valid_price("nav")).select(
         "amfi_code", parse_date("nav_date").alias("date"), "nav"
     )
-    grouped = priced.repartition("amfi_code").groupBy("amfi_code", "date").agg(F.min("nav").alias("_lo"), F.max("nav").alias("_hi"))
+    grouped = priced.groupBy("amfi_code", "date").agg(F.min("nav").alias("_lo"), F.max("nav").alias("_hi"))
     if on_conflict == "max":
         nav = F.col("_hi")
     elif on_conflict == "min":

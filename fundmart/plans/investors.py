@@ -115,12 +115,12 @@ def scheme_monthly_net_flows(valid_tx: DataFrame) -> DataFrame:
 def _sip_months(clean_tx: DataFrame) -> DataFrame:
     """Distinct (investor, scheme, month index) with at least one SIP instalment.
 
-    Clustered by (investor, scheme) once, so the distinct, the per-plan window and the per-plan aggregates that
-    follow need no further shuffle; a plan holds at most one row per month.
+    Repeated instalments of a month collapse before the shuffle, so the per-plan windows and aggregates that follow
+    receive at most one row per month.
     """
     sips = clean_tx.where(F.col("transaction_type") == "SIP")
     months = sips.select("investor_id", "amfi_code", _month_index("transaction_date").alias("_m"))
-    return months.repartition("investor_id", "amfi_code").distinct()
+    return months.distinct()
 
 
 def sip_streaks(clean_tx: DataFrame) -> DataFrame:
@@ -162,8 +162,8 @@ def sip_dropouts(clean_tx: DataFrame, quiet_months: int = 3) -> DataFrame:
 
 def investor_cohort_retention(valid_tx: DataFrame) -> DataFrame:
     """Investors grouped by month of first transaction and how many transact again in each later month."""
-    # Clustered by investor once: the distinct months and the first-month window then need no other shuffle.
-    active = valid_tx.select("investor_id", _month_index("transaction_date").alias("_m")).repartition("investor_id").distinct()
+    # A month's rows collapse before any shuffle, so the first-month window gets one row per investor and month.
+    active = valid_tx.select("investor_id", _month_index("transaction_date").alias("_m")).distinct()
     with_cohort = active.withColumn("_c", F.min("_m").over(Window.partitionBy("investor_id")))
     counts = with_cohort.groupBy("_c", (F.col("_m") - F.col("_c")).alias("month_offset")).agg(
         F.count(F.lit(1)).alias("active_investors")

@@ -20,6 +20,7 @@ WITH valid AS (
     WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT code_a, code_b, CASE WHEN n < 2 OR isnan(c) THEN NULL ELSE c END AS correlation,
+SELECT a.amfi_code AS code_a, b.amfi_code AS code_b, CASE WHEN n < 2 OR isnan(c) THEN NULL ELSE c END AS correlation,
     left(fa.scheme_name, 30) AS name_a, left(fb.scheme_name, 30) AS name_b
-FROM pairs LEFT JOIN fund_master fa ON fa.amfi_code = code_a LEFT JOIN fund_master fb ON fb.amfi_code = code_b
+FROM picked a CROSS JOIN picked b LEFT JOIN pairs ON code_a = a.amfi_code AND code_b = b.amfi_code
+LEFT JOIN fund_master fa ON fa.amfi_code = a.amfi_code LEFT JOIN fund_master fb ON fb.amfi_code = b.amfi_code

@@ -8,6 +8,7 @@ again. Parsing is all built-in Spark: ``explode`` of the answer's price list and
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -91,7 +92,7 @@ def fetch_one(
             if status == 200:
                 payload = _payload(body)
                 return ("ok" if payload["data"] else "empty"), attempt, payload
-        except (OSError, ValueError, TypeError, AttributeError):
+        except (OSError, http.client.HTTPException, ValueError, TypeError, AttributeError):
             pass
         if attempt < retries:
             sleep(delay)

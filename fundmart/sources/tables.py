@@ -90,9 +90,9 @@ def load_datasets(
             frames[name] = read_raw(spark, data_dir, name)
             status.append((name, "loaded", None))
         except Exception as exc:  # the report lists the reason and the load goes on
-            text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            text = str(exc) or type(exc).__name__
             kind = "missing" if "PATH_NOT_FOUND" in text or "does not exist" in text else "unreadable"
-            status.append((name, kind, text[:500]))
+            status.append((name, kind, text))
     schema = StructType(
         [StructField("dataset", StringType()), StructField("status", StringType()), StructField("error", StringType())]
     )

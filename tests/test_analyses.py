@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from fundmart import jobs
+from fundmart.operators.aggregates import full_grid
+from fundmart.plans import analyses
 from fundmart.plans.oracles import oracle_sql
 from tests.compare import assert_same_rows
 
@@ -76,3 +78,20 @@ def test_box_stats_match_numpy_on_a_hot_group(spark, buckets):
         assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
         assert r.whisker_low == vals[vals >= lo_f].min() and r.whisker_high == vals[vals <= hi_f].max()
         assert r.outliers == int(((vals < lo_f) | (vals > hi_f)).sum())
+
+
+def test_every_pair_of_chosen_schemes_has_a_row(spark):
+    # Made-up series: 1 and 2 share no day, 3 has a single price.
+    days = [(1, "2024-01-01", 1.0), (1, "2024-01-02", 2.0), (1, "2024-01-03", 3.0), (2, "2024-03-01", 1.0), (2, "2024-03-02", 3.0), (3, "2024-01-02", 5.0)]
+    nav = spark.createDataFrame(days, "amfi_code long, date string, nav double").selectExpr("amfi_code", "to_date(date) date", "nav")
+    funds = spark.createDataFrame([(1, "one"), (2, "two")], "amfi_code long, scheme_name string")
+    rows = analyses.nav_return_correlation(nav, funds).collect()
+    assert sorted((r.code_a, r.code_b) for r in rows) == [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
+    assert {(r.code_a, r.name_a) for r in rows} == {(1, "one"), (2, "two"), (3, None)}
+    assert {r.correlation for r in rows if r.code_a != r.code_b} == {None}
+
+
+def test_grid_takes_any_number_of_columns(spark):
+    cells = spark.range(10_050).selectExpr("'a' AS r", "id AS c", "id AS v").union(spark.sql("SELECT 'b', 0L, 7L"))
+    grid = full_grid(cells, "r", "c", "v")
+    assert grid.count() == 2 * 10_050 and grid.where("v IS NOT NULL").count() == 10_051

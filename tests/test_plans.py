@@ -45,7 +45,9 @@ def test_transaction_scans_are_pruned_and_filtered(spark, sf0001):
     assert "ReadSchema: struct<transaction_type:string,amount_inr:double,state:string>" in plan
 
 
-def test_price_history_is_shuffled_once_before_the_fill(spark, sf0001):
-    plan = _plan(jobs.monthly_avg_nav(spark, sf0001))
-    # One shuffle by scheme, one small broadcast of names and the final ordering; no shuffle by (scheme, day).
-    assert plan.count("hashpartitioning(amfi_code") == 1
+@pytest.mark.parametrize("name", ["monthly_avg_nav", "sip_streaks", "sip_dropouts", "investor_cohort_retention"])
+def test_repeats_collapse_before_the_first_shuffle(spark, sf0001, name):
+    lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    # Plans are printed from the result down to the scans, so the first shuffle is the last one printed.
+    last = max(n for n, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert "HashAggregate" in lines[last + 1]

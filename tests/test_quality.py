@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from fundmart import jobs
 from fundmart.plans.oracles import oracle_sql
+from fundmart.schemas import RAW_DATASETS
 from tests.compare import assert_same_rows
 
 CHECKED = [
@@ -64,15 +67,20 @@ def test_quality_report_agrees_with_the_profiles(spark, odd_dir):
 
 
 def test_missing_dataset_is_reported_and_skipped(spark, tmp_path, odd_dir):
-    import shutil
-
     # A copy of the odd-rows folder without its fund master.
     folder = tmp_path / "partial"
-    shutil.copytree(odd_dir, folder)
-    shutil.rmtree(folder / "fund_master.parquet", ignore_errors=True)
-    (folder / "fund_master.parquet").unlink(missing_ok=True)
+    folder.mkdir()
+    for name in set(RAW_DATASETS) - {"fund_master"}:
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", folder / f"{name}.parquet")
     report = jobs.data_quality_report(spark, str(folder)).collect()
     status = {r.dataset: r.metric for r in report if r.section == "load"}
     assert status["fund_master"] == "missing"
     assert status["nav_history"] == "loaded"
     assert not any(r.section == "master" for r in report)
+
+
+def test_profiles_fail_on_an_unreadable_dataset(spark, tmp_path):
+    (tmp_path / "fund_master.parquet").write_text("not a Parquet file")
+    for profile in (jobs.profile_shape, jobs.profile_nulls, jobs.profile_duplicates):
+        with pytest.raises(Exception, match="parquet"):
+            profile(spark, str(tmp_path)).collect()

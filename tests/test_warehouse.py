@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundmart import jobs
 from fundmart.plans import warehouse
 from fundmart.plans.oracles import oracle_sql
+from fundmart.schemas import RAW_DATASETS
 from fundmart.sources.tables import RawTables
 from tests.compare import assert_same_rows
 
@@ -60,16 +61,12 @@ def test_build_rerun_and_reconcile(spark, odd_dir, tmp_path):
 def test_key_violation_stops_the_load_before_any_write(spark, odd_dir, tmp_path):
     # A copy of the odd-rows tables whose fund master repeats one scheme code with another name.
     raw = str(tmp_path / "raw")
-    shutil.copytree(odd_dir, raw)
+    os.makedirs(raw)
+    for name in set(RAW_DATASETS) - {"fund_master"}:
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{raw}/{name}.parquet")
     master = spark.read.parquet(os.path.join(odd_dir, "fund_master.parquet"))
     clash = master.limit(1).withColumn("scheme_name", F.lit("Another name"))
-    target = os.path.join(raw, "fund_master.parquet")
-    (master.unionByName(clash)).write.mode("overwrite").parquet(str(tmp_path / "fm"))
-    if os.path.isdir(target):
-        shutil.rmtree(target)
-    else:
-        os.remove(target)
-    shutil.copytree(str(tmp_path / "fm"), target)
+    master.unionByName(clash).write.parquet(os.path.join(raw, "fund_master.parquet"))
     out = str(tmp_path / "wh")
     with pytest.raises(ValueError, match="dim_fund key"):
         warehouse.build_warehouse(spark, RawTables(spark, raw), out)
