@@ -9,6 +9,7 @@ folder, or a folder passed as ``out_dir``, and return what they wrote or a summa
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,11 @@ from fundmart.plans import (
     reports,
     warehouse,
 )
+from fundmart.published import current_folders
 from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets, read_raw
-from fundmart.storage import job_folder
+from fundmart.storage import job_folder, output_folder
 from fundmart.streaming import ingest
 
 log = logging.getLogger("fundmart")
@@ -510,6 +512,16 @@ def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.fetch_run_summary(_raw(spark, data_dir).nav_fetches)
 
 
+def fetch_scheme_navs(
+    spark: SparkSession, data_dir: str, url_template: str, out_dir: str | None = None, partitions: int = 6
+) -> DataFrame:
+    """Request every fund-master scheme's price history from ``url_template`` (with ``{code}`` for the scheme code),
+    at most ``partitions`` at a time; the stored answers."""
+    keys = _raw(spark, data_dir).fund_master.select("amfi_code").distinct()
+    transport = partial(fetch.HttpTransport, url_template)
+    return fetches.store_fetches(spark, keys, "amfi_code", transport, out_dir, partitions=partitions)
+
+
 # ---- warehouse ------------------------------------------------------------------------------------------------
 
 
@@ -528,7 +540,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def reconcile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned row counts against the rows a warehouse load wrote (loading first into ``out_dir``)."""
     raw = _raw(spark, data_dir)
-    out_dir = out_dir or job_folder(spark, "warehouse")
+    out_dir = output_folder(spark, "warehouse", out_dir)
     warehouse.build_warehouse(spark, raw, out_dir)
     return warehouse.reconcile_counts(spark, raw, out_dir)
 
@@ -539,8 +551,12 @@ def assign_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_fund_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove the default set of schemes with all their rows; removed and remaining rows per table."""
-    return warehouse.delete_fund_cascade(spark, _raw(spark, data_dir), out_dir=out_dir)
+    """Remove the default set of schemes with all their rows from the warehouse, which is loaded first where it is
+    empty; removed and remaining rows per table."""
+    out_dir = output_folder(spark, "warehouse", out_dir)
+    if not current_folders(spark, out_dir):
+        warehouse.build_warehouse(spark, _raw(spark, data_dir), out_dir)
+    return warehouse.delete_fund_cascade(spark, out_dir)
 
 
 def refresh_nav_from_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -577,7 +593,7 @@ def stream_nav_fetches(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fund_return_clusters(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    """Schemes grouped by similar weekly return behaviour."""
+    """Schemes grouped by similar daily return behaviour."""
     raw = _raw(spark, data_dir)
     return clusters.fund_return_clusters(clean.clean_nav_history(raw.nav_history), raw.fund_master, k)
 

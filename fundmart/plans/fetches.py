@@ -7,15 +7,19 @@ over its days.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.functions.dates import parse_date
 from fundmart.functions.numeric import is_valid_price
 from fundmart.operators.timeseries import fill_daily
-from fundmart.sources.fetch import parse_nav_payloads, requested_code
+from fundmart.published import current_folders, write_and_publish
+from fundmart.sources.fetch import fetch_payloads, parse_nav_payloads, requested_code
 from fundmart.sources.sinks import write_per_key
-from fundmart.storage import job_folder
+from fundmart.storage import job_folder, output_folder
 
 # Date form of fetched answers.
 FETCH_DATE_FORMAT = "dd-MM-yyyy"
@@ -72,10 +76,25 @@ def refresh_nav_from_fetches(raw_nav: DataFrame, fetches: DataFrame) -> DataFram
 
 
 def upsert_fact_nav(spark: SparkSession, refreshed: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Write the refreshed series as the price table (replacing it as a whole, so a rerun with the same
-    fetches leaves the same table) and return the written rows."""
-    path = f"{(out_dir or job_folder(spark, 'refresh_nav')).rstrip('/')}/fact_nav"
-    refreshed.write.mode("overwrite").parquet(path)
+    """Publish the refreshed series as the warehouse's price table (replacing it as a whole, so a rerun with the
+    same fetches leaves the same table) and return the written rows."""
+    out = output_folder(spark, "refresh_nav", out_dir)
+    write_and_publish(spark, out, {"fact_nav": refreshed})
+    return spark.read.parquet(current_folders(spark, out)["fact_nav"])
+
+
+def store_fetches(
+    spark: SparkSession,
+    keys: DataFrame,
+    code: str,
+    transport_factory: Callable[[], Callable[[dict, float], tuple[int, str]]],
+    out_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Request every code of ``keys`` once, store each answer with its status and attempts in a new folder below
+    ``<out>/nav_fetches``, and return the stored rows. ``options`` go to ``fetch_payloads``."""
+    path = f"{output_folder(spark, 'fetch_navs', out_dir)}/nav_fetches/{uuid.uuid4().hex}"
+    fetch_payloads(keys, code, transport_factory, **options).write.parquet(path)
     return spark.read.parquet(path)
 
 

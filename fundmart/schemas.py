@@ -73,6 +73,21 @@ RAW_COLUMNS = {
     "benchmark_indices": ["date", "index_name", "close_value"],
 }
 
+# Types of the raw columns that are not text, for datasets that arrive as CSV.
+RAW_TYPES = {
+    "amfi_code": "bigint",
+    **dict.fromkeys(["min_sip_amount", "min_lumpsum_amount", "morningstar_rating", "num_schemes"], "int"),
+    **dict.fromkeys(
+        [
+            "nav", "expense_ratio_pct", "exit_load_pct", "amount_inr", "annual_income_lakh", "alpha", "beta",
+            "sharpe_ratio", "sortino_ratio", "std_dev_ann_pct", "max_drawdown_pct", "aum_crore", "aum_lakh_crore",
+            "weight_pct", "market_value_cr", "current_price_inr", "close_value", "net_inflow_crore",
+            *RAW_COLUMNS["monthly_sip_inflows"][1:], *RAW_COLUMNS["industry_folio_count"][1:],
+        ],
+        "double",
+    ),
+}
+
 # Supplied return figures that arrive as text.
 PERFORMANCE_TEXT_RETURNS = ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "benchmark_3yr_pct"]
 

@@ -1,19 +1,20 @@
 """Readers for the raw datasets.
 
-Raw datasets live as ``<data_dir>/<name>.parquet`` (a file or a folder of part files). CSV landing files can be
-read with ``read_csv``; they are read as text by header name and cast afterwards, so a column's position in the
-file does not matter and NA tokens become null.
+Raw datasets live as ``<data_dir>/<name>.parquet`` or, where there is none, ``<name>.csv`` (a file or a folder of part
+files). CSV files are read as text by header name and cast afterwards, so a column's position in the file does not
+matter and NA tokens become null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
-from fundmart.schemas import RAW_DATASETS
+from fundmart.schemas import RAW_DATASETS, RAW_TYPES
 
 # Text that means "missing" in CSV landing files.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
@@ -24,8 +25,17 @@ def raw_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw dataset as stored."""
-    return spark.read.parquet(raw_path(data_dir, name))
+    """One raw dataset as stored: Parquet, else CSV."""
+    try:
+        return spark.read.parquet(raw_path(data_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        try:
+            return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", RAW_TYPES, line_breaks=True)
+        except AnalysisException as exc:
+            # With neither file there, the message names the Parquet path.
+            raise missing if exc.getCondition() == "PATH_NOT_FOUND" else exc
 
 
 class RawTables:
@@ -53,13 +63,15 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     strict: bool = False,
     na_tokens: Iterable[str] = NA_TOKENS,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read a headed CSV as text, turn NA tokens into null, then cast named columns.
 
     With ``strict`` a value that does not parse as its declared type fails the job (ANSI cast); otherwise it
-    becomes null (``try_cast``).
+    becomes null (``try_cast``). With ``line_breaks`` quoted values may contain line breaks; each file is then read by
+    one task, so large data should arrive as many files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", line_breaks).csv(path)
     na = list(na_tokens)
     cleaned = raw.select(
         *[F.when(~F.trim(F.col(c)).isin(na), F.col(c)).alias(c) for c in raw.columns]

@@ -1,8 +1,9 @@
 """Shared working storage for jobs that must write intermediate or final tables.
 
 Jobs that cut lineage or write outputs use the folder the cluster names in ``spark.checkpoint.dir``, so that the
-files survive the loss of any executor. Each run writes into a new uniquely named folder. Only a local-mode session without that setting gets a fresh private
-folder, created here and registered as the session's checkpoint folder.
+files survive the loss of any executor. Each run writes into a new uniquely named folder, unless the session names a
+lasting one in ``spark.fundmart.warehouse.dir``. Only a local-mode session without a checkpoint folder gets a fresh
+private one, created here and registered as the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session setting that names the lasting folder of the warehouse and the streamed tables.
+WAREHOUSE_SETTING = "spark.fundmart.warehouse.dir"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a private one only for local sessions without it."""
@@ -40,6 +44,11 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where ``job`` writes its tables: ``out_dir``, else the session's warehouse folder, else a new folder."""
+    return (out_dir or spark.conf.get(WAREHOUSE_SETTING, None) or job_folder(spark, job)).rstrip("/")
+
+
 def materialize(df, job: str = "materialized"):
     """Cut lineage by writing ``df`` as Parquet to a new folder below the shared checkpoint folder and reading
     it back (never a local checkpoint).

@@ -11,23 +11,21 @@ goes on, and ``spark.streams.active`` lists it).
 * ``stream_state_totals`` keeps running per-state totals in the streaming state store and rewrites the small
   totals table with every batch (complete output), so a replayed batch cannot count twice.
 * ``stream_nav_fetches`` upserts the latest fetched price per scheme and day into a price table bucketed by
-  scheme. Each batch rewrites only the buckets it touches, and the merge keeps the newest answer, so replaying
-  a batch changes nothing.
+  scheme. Each batch writes the buckets it touches to a new folder and then publishes them together, so a stop at any
+  point leaves whole buckets; the merge keeps the newest answer, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart.functions.dates import parse_date
-from fundmart.functions.numeric import exact_decimal, is_valid_price, round_mean, round_sum
+from fundmart.functions.numeric import exact_decimal, round_mean, round_sum
 from fundmart.plans import clean
-from fundmart.plans.fetches import FETCH_DATE_FORMAT
-from fundmart.sources.fetch import parse_nav_payloads
+from fundmart.plans.fetches import fetched_prices
+from fundmart.published import current_folders, new_folder, publish
 from fundmart.sources.tables import raw_path
-from fundmart.storage import job_folder, materialize
+from fundmart.storage import materialize, output_folder
 
 # Buckets of the streamed price table; a micro-batch rewrites only the buckets of the schemes it carries.
 PRICE_BUCKETS = 16
@@ -62,7 +60,7 @@ def _run(writer, available_now: bool, interval: str = "1 minute"):
 
 
 def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
-    out = (out_dir or job_folder(spark, job)).rstrip("/")
+    out = output_folder(spark, job, out_dir)
     return out, f"{out}/_checkpoints/{job}"
 
 
@@ -109,41 +107,31 @@ def stream_state_totals(
 def best_fetched_prices(fetches: DataFrame) -> DataFrame:
     """Per scheme and day, the valid fetched price of the newest answer (latest ``fetched_at``, then larger
     ``fetch_id``): ``(amfi_code, date, nav, fetched_at, fetch_id)``."""
-    rows = parse_nav_payloads(fetches).select(
-        F.col("scheme_code").alias("amfi_code"),
-        parse_date("date", (FETCH_DATE_FORMAT,), strict=False).alias("date"),
-        "nav",
-        "fetched_at",
-        "fetch_id",
-    ).where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & is_valid_price("nav"))
-    best = rows.groupBy("amfi_code", "date").agg(
-        F.max_by(F.struct("nav", "fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id")).alias("_b")
-    )
-    return best.select("amfi_code", "date", "_b.nav", "_b.fetched_at", "_b.fetch_id")
+    return best_of(fetched_prices(fetches))
 
 
 def upsert_prices(spark: SparkSession, updates: DataFrame, table: str, buckets: int = PRICE_BUCKETS) -> None:
     """Merge ``updates`` into the bucketed price table at ``table``: for every scheme and day the newest
-    answer wins. Only the buckets present in ``updates`` are read and rewritten."""
-    tagged = updates.withColumn("bucket", F.pmod(F.col("amfi_code"), F.lit(buckets)).cast("int"))
-    try:
-        current = spark.read.parquet(table)
-        touched = tagged.select("bucket").distinct()
-        current = current.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = best_of(current.unionByName(tagged))
-    except AnalysisException:
-        merged = tagged
-    # Cut the lineage to the table before overwriting its buckets.
-    stable = materialize(merged.select("amfi_code", "date", "nav", "fetched_at", "fetch_id", "bucket"), "price_merge")
-    stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    answer wins. Only the buckets present in ``updates`` are read and written anew."""
+    bucket = F.pmod(F.col("amfi_code"), F.lit(buckets)).cast("int")
+    updates = materialize(updates, "price_updates")
+    touched = [f"bucket={r.bucket}" for r in updates.select(bucket.alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    folders = current_folders(spark, table)
+    loaded = [folders[name] for name in touched if name in folders]
+    merged = best_of(spark.read.parquet(*loaded).unionByName(updates)) if loaded else updates
+    folder = new_folder("prices")
+    merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table}/{folder}")
+    publish(spark, table, {name: f"{folder}/{name}" for name in touched})
 
 
 def best_of(prices: DataFrame) -> DataFrame:
-    """Newest answer per scheme and day among rows that already carry ``bucket``."""
-    best = prices.groupBy("amfi_code", "date", "bucket").agg(
+    """Newest answer per scheme and day."""
+    best = prices.groupBy("amfi_code", "date").agg(
         F.max_by(F.struct("nav", "fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id")).alias("_b")
     )
-    return best.select("amfi_code", "date", "_b.nav", "_b.fetched_at", "_b.fetch_id", "bucket")
+    return best.select("amfi_code", "date", "_b.nav", "_b.fetched_at", "_b.fetch_id")
 
 
 def stream_nav_fetches(
@@ -161,7 +149,7 @@ def stream_nav_fetches(
     stream = landing_source(spark, data_dir, "nav_fetches")
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     _run(writer, available_now)
-    try:
-        return spark.read.parquet(table).select("amfi_code", "date", "nav", "fetch_id")
-    except AnalysisException:
+    folders = current_folders(spark, table)
+    if not folders:
         return spark.createDataFrame([], "amfi_code bigint, date date, nav double, fetch_id bigint")
+    return spark.read.parquet(*folders.values()).select("amfi_code", "date", "nav", "fetch_id")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import http.client
+import io
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from fundmart import jobs
 from fundmart.plans import fetches
 from fundmart.plans.oracles import oracle_sql
-from fundmart.sources.fetch import fetch_one, fetch_payloads, parse_nav_payloads
+from fundmart.sources.fetch import HttpTransport, fetch_one, fetch_payloads, parse_nav_payloads
 from tests.compare import assert_same_rows
 
 
@@ -111,3 +114,40 @@ def test_fetch_payloads_in_tasks_then_parse(spark):
         (1, "Test Scheme 1", "01-01-2024", None),
         (1, "Test Scheme 1", "02-01-2024", 10.5),
     ]
+
+
+def test_fetch_job_requests_each_code_once(spark, tmp_path):
+    log = tmp_path / "requests"
+    log.mkdir()
+
+    def transport():
+        # Made-up service that notes every request in a file of its own.
+        def answer(request, timeout):
+            (log / uuid.uuid4().hex).write_text(str(request["code"]))
+            return 200, _answer(request["code"], [("01-01-2024", "10.0")])
+
+        return answer
+
+    keys = spark.createDataFrame([(1,), (2,)], "amfi_code long")
+    stored = fetches.store_fetches(spark, keys, "amfi_code", transport, str(tmp_path / "out"), partitions=2)
+    assert stored.count() == 2
+    assert {r.fetch_status for r in stored.collect()} == {"ok"}
+    assert sorted(p.read_text() for p in log.iterdir()) == ["1", "2"]
+
+
+def test_http_transport_fills_in_the_code_and_retries_broken_answers(monkeypatch):
+    asked = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+    def urlopen(url, timeout):
+        asked.append((url, timeout))
+        if len(asked) == 1:
+            raise http.client.IncompleteRead(b"")
+        return Response(_answer(7, [("01-01-2024", "10.0")]).encode())
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    status, attempts, payload = fetch_one({"code": " 7"}, HttpTransport("http://prices.test/{code}"), delay=0.0)
+    assert (status, attempts, payload["meta"]["scheme_code"]) == ("ok", 2, 7)
+    assert asked == [("http://prices.test/7", 20), ("http://prices.test/7", 30)]

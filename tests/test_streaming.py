@@ -3,12 +3,14 @@ tables must equal the batch results (no row lost or written twice)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundmart.plans.oracles import oracle_sql
+from fundmart.published import current_folders
 from fundmart.streaming import ingest
 from tests.compare import assert_same_rows
 
@@ -39,6 +41,35 @@ def test_restarted_stream_equals_batch(spark, odd_dir, tmp_path, job, name, sql)
     assert_same_rows(final, oracle_sql(sql), odd_dir)
 
 
+def test_price_merge_stopped_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "prices")
+    ddl = "amfi_code long, date date, nav double, fetched_at timestamp, fetch_id long"
+
+    def answers(*rows):
+        return spark.createDataFrame([(c, dt.date(2024, 1, d), n, dt.datetime(2024, 2, f), f) for c, d, n, f in rows], ddl)
+
+    def stored():
+        rows = spark.read.parquet(*current_folders(spark, table).values()).collect()
+        return sorted((r.amfi_code, r.date.day, r.nav) for r in rows)
+
+    ingest.upsert_prices(spark, answers((1, 1, 10.0, 5), (2, 1, 20.0, 5)), table)
+    before = current_folders(spark, table)
+    update = answers((1, 1, 9.0, 4), (1, 2, 11.0, 6))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(ingest, "publish", stop)
+        ingest.upsert_prices(spark, update, table)
+    assert stored() == [(1, 1, 10.0), (2, 1, 20.0)]
+    for _ in range(2):  # the restarted stream repeats the batch; repeating it again changes nothing
+        ingest.upsert_prices(spark, update, table)
+        assert stored() == [(1, 1, 10.0), (1, 2, 11.0), (2, 1, 20.0)]
+    after = current_folders(spark, table)
+    assert after["bucket=2"] == before["bucket=2"] and after["bucket=1"] != before["bucket=1"]
+
+
 def test_stream_over_a_single_landed_file(spark, odd_dir, tmp_path):
     out = ingest.stream_clean_transactions(spark, odd_dir, str(tmp_path / "one"))
     assert_same_rows(out, oracle_sql("stream_clean_transactions"), odd_dir)

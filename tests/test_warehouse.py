@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fundmart import jobs
 from fundmart.plans import warehouse
 from fundmart.plans.oracles import oracle_sql
-from fundmart.schemas import RAW_DATASETS
+from fundmart.published import current_folders
+from fundmart.schemas import RAW_DATASETS, WAREHOUSE_SOURCES
+from fundmart.sources.sinks import write_csv
 from fundmart.sources.tables import RawTables
 from tests.compare import assert_same_rows
 
@@ -48,7 +50,7 @@ def test_build_rerun_and_reconcile(spark, odd_dir, tmp_path):
     assert_same_rows(jobs.build_warehouse(spark, odd_dir, out), oracle_sql("build_warehouse"), odd_dir)
     again = {r.table_name: r.row_count for r in warehouse.loaded_counts(spark, out).collect()}
     assert first == again
-    tx = spark.read.parquet(os.path.join(out, "fact_transactions"))
+    tx = warehouse.read_table(spark, out, "fact_transactions")
     assert tx.where(F.col("transaction_type").isNull()).count() == 0
     quarantined = spark.read.parquet(os.path.join(out, "_quarantine", "fact_transactions")).count()
     cleaned = jobs.clean_transactions(spark, odd_dir).count()
@@ -70,7 +72,32 @@ def test_key_violation_stops_the_load_before_any_write(spark, odd_dir, tmp_path)
     out = str(tmp_path / "wh")
     with pytest.raises(ValueError, match="dim_fund key"):
         warehouse.build_warehouse(spark, RawTables(spark, raw), out)
-    assert not any(os.path.exists(os.path.join(out, t)) for t in warehouse.TABLES)
+    assert current_folders(spark, out) == {}
+
+
+def test_repeated_month_stops_the_load_and_leaves_the_old_tables(spark, odd_dir, tmp_path):
+    out, raw = str(tmp_path / "wh"), str(tmp_path / "raw")
+    jobs.build_warehouse(spark, odd_dir, out)
+    before = current_folders(spark, out)
+    os.makedirs(raw)
+    for name in set(RAW_DATASETS) - {"monthly_sip_inflows"}:
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{raw}/{name}.parquet")
+    months = spark.read.parquet(f"{odd_dir}/monthly_sip_inflows.parquet")
+    months.unionByName(months.limit(1)).write.parquet(f"{raw}/monthly_sip_inflows.parquet")
+    with pytest.raises(ValueError, match="monthly_sip_inflows key: 1"):
+        jobs.build_warehouse(spark, raw, out)
+    assert current_folders(spark, out) == before
+    assert warehouse.read_table(spark, out, "monthly_sip_inflows").count() == months.count()
+
+
+def test_warehouse_loads_the_same_rows_from_csv(spark, odd_dir, tmp_path):
+    raw, out = str(tmp_path / "csv"), str(tmp_path / "wh")
+    for name in WAREHOUSE_SOURCES:
+        write_csv(spark.read.parquet(f"{odd_dir}/{name}.parquet"), f"{raw}/{name}.csv")
+    assert_same_rows(jobs.build_warehouse(spark, raw, out), oracle_sql("build_warehouse"), odd_dir)
+    warehouse.export_csv(spark, out, str(tmp_path / "export"), ["fact_aum"])
+    exported = spark.read.option("header", True).csv(str(tmp_path / "export" / "fact_aum"))
+    assert exported.count() == jobs.clean_aum(spark, odd_dir).count()
 
 
 def test_cascade_removes_every_row_of_the_removed_schemes(spark, odd_dir, tmp_path):
@@ -79,7 +106,10 @@ def test_cascade_removes_every_row_of_the_removed_schemes(spark, odd_dir, tmp_pa
     codes = {r.amfi_code for r in removed.collect()}
     assert codes
     out = str(tmp_path / "cascade")
-    report = {r.table_name: r for r in warehouse.delete_fund_cascade(spark, raw, removed, out).collect()}
+    jobs.build_warehouse(spark, odd_dir, out)
+    columns = {t: warehouse.read_table(spark, out, t).columns for t in warehouse.FUND_TABLES}
+    report = {r.table_name: r for r in warehouse.delete_fund_cascade(spark, out, removed).collect()}
+    assert {t: warehouse.read_table(spark, out, t).columns for t in warehouse.FUND_TABLES} == columns
     assert report["dim_fund"].rows_removed == len(codes)
     before = {
         "fact_nav": jobs.clean_nav_history(spark, odd_dir),
@@ -87,7 +117,7 @@ def test_cascade_removes_every_row_of_the_removed_schemes(spark, odd_dir, tmp_pa
         "portfolio_holdings": jobs.clean_holdings(spark, odd_dir),
     }
     for name, df in before.items():
-        kept = spark.read.parquet(os.path.join(out, name))
+        kept = warehouse.read_table(spark, out, name)
         assert kept.where(F.col("amfi_code").isin(list(codes))).count() == 0
         assert kept.count() == report[name].rows_remaining
         assert df.count() == report[name].rows_removed + report[name].rows_remaining
@@ -127,3 +157,7 @@ def test_load_table_numbers_appends_and_blocks(spark, odd_dir, tmp_path):
     funds = jobs.clean_fund_master(spark, odd_dir)
     with pytest.raises(ValueError, match="key"):
         warehouse.load_table(spark, funds.unionByName(funds.limit(1)), "dim_fund", out)
+    warehouse.load_table(spark, funds, "dim_fund", out)
+    with pytest.raises(ValueError, match="key: 1"):
+        warehouse.load_table(spark, funds.limit(1), "dim_fund", out, mode="append")
+    assert warehouse.read_table(spark, out, "dim_fund").count() == funds.count()
