@@ -38,8 +38,25 @@ def test_every_priced_scheme_is_clustered_once(spark, sf001):
     codes = [r.amfi_code for r in out]
     priced = {r.amfi_code for r in jobs.clean_nav_history(spark, sf001).select("amfi_code").distinct().collect()}
     assert len(codes) == len(set(codes))
-    assert set(codes) <= priced
+    assert set(codes) == priced
     sizes = {}
     for r in out:
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
     assert all(r.cluster_size == sizes[r.cluster] for r in out)
+
+
+def test_young_copy_joins_its_original_and_constant_prices_stay_apart(spark):
+    # Made-up prices: two old funds, a late-launched copy of each, and one fund whose price never moves.
+    rng = np.random.default_rng(5)
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(1000)]
+    rows = [(5, d, 10.0) for d in days]
+    for old, copy in ((1, 3), (2, 4)):
+        price = 100 * np.cumprod(1 + rng.normal(0, 0.01, len(days)))
+        rows += [(old, d, float(p)) for d, p in zip(days, price)]
+        rows += [(copy, d, float(p)) for d, p in zip(days[750:], price[750:])]
+    nav = spark.createDataFrame(rows, "amfi_code long, date date, nav double")
+    funds = spark.createDataFrame([(c, f"Scheme {c}") for c in range(1, 6)], "amfi_code long, scheme_name string")
+    got = {r.amfi_code: r for r in fund_return_clusters(nav, funds, k=2).collect()}
+    assert set(got) == {1, 2, 3, 4, 5}
+    assert got[1].cluster == got[3].cluster != got[2].cluster == got[4].cluster
+    assert (got[5].cluster, got[5].cluster_size, got[5].distance) == (-1, 1, None)
