@@ -14,8 +14,9 @@ from pyspark.sql.types import DecimalType
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Default scale of exact decimal accumulation: enough for prices quoted to four places and money to two.
-DEFAULT_SCALE = 6
+# Decimal places kept by exact sums, and the type in which sums are multiplied: wider ones would lose places.
+DEFAULT_SCALE = 10
+SUM_TYPE = DecimalType(30, DEFAULT_SCALE)
 
 
 def _as_col(c: Column | str) -> Column:
@@ -48,7 +49,7 @@ def exact_decimal(c: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """
     c = _as_col(c)
     finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-    return finite.cast(DecimalType(38, scale))
+    return finite.cast(DecimalType(28, scale))
 
 
 def round_sum(decimal_sum: Column, digits: int = 2) -> Column:
@@ -63,8 +64,8 @@ def round_mean(decimal_sum: Column, count: Column, digits: int = 2) -> Column:
     quotient is ever rounded. Null when ``count`` is 0 or the sum is null.
     """
     scale = 10**digits
-    n = count.cast(DecimalType(38, 0))
-    twice = F.abs(decimal_sum) * F.lit(2 * scale) + n
+    n = count.cast(DecimalType(19, 0))
+    twice = F.abs(decimal_sum).cast(SUM_TYPE) * F.lit(2 * scale) + n
     units = F.when(n > 0, F.call_function("div", twice, n * F.lit(2)))
     signed = F.when(decimal_sum < 0, -units).otherwise(units)
     return signed.cast("double") / F.lit(float(scale))
@@ -81,7 +82,7 @@ def round_ratio(numerator: Column, denominator: Column, digits: int = 2, factor:
     Null when the denominator is 0 or either side is null.
     """
     scale = 10**digits
-    num, den = F.abs(numerator), F.abs(denominator)
+    num, den = F.abs(numerator).cast(SUM_TYPE), F.abs(denominator).cast(SUM_TYPE)
     units = F.when(den > 0, F.call_function("div", num * F.lit(2 * factor * scale) + den, den * F.lit(2)))
     negative = (numerator < 0) != (denominator < 0)
     signed = F.when(negative, -units).otherwise(units)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundmart import jobs
 from fundmart.operators.xirr import solve_xirr
@@ -147,3 +149,21 @@ def test_chunked_solver_matches_one_by_one():
             assert np.isnan(r) or abs(_npv(r, d, a)) <= 1e-6 * -a[a < 0].sum()
         else:
             assert abs(_npv(r, d, a)) <= 1e-6 * -a[a < 0].sum()
+
+
+def test_purchase_and_redemption_of_one_day_have_a_rate(spark):
+    from fundmart.operators.xirr import xirr
+
+    day = dt.date(2024, 1, 1)
+    flows = [("even", day, -100.0), ("even", day, 100.0), ("gain", day, -100.0), ("gain", day, 150.0), ("paid", day, -5.0)]
+    got = xirr(spark.createDataFrame(flows, "who string, day date, money double"), "who", "day", "money").collect()
+    assert {r.who: r.xirr for r in got} == {"even": 0.0, "gain": None, "paid": None}
+
+
+def test_means_keep_more_than_six_decimals(spark):
+    from fundmart.functions.numeric import exact_decimal, round_mean
+
+    prices = spark.createDataFrame([(0.00499996,), (0.00500004,)], "nav double")
+    total = F.sum(exact_decimal("nav"))
+    assert prices.agg(round_mean(total, F.count("nav"), 2)).first()[0] == 0.01
+    assert prices.where("nav < 0.005").agg(round_mean(total, F.count("nav"), 2)).first()[0] == 0.0
