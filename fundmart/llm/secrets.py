@@ -7,7 +7,6 @@ path and the neighbouring words tells secrets from false alarms.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -102,8 +101,11 @@ def score_findings(findings: DataFrame, labelled: DataFrame, rows: int = TRAININ
     if len(kinds) < 2:
         return findings.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
     forest = RandomForestClassifier(labelCol="secret", numTrees=30, maxDepth=6, seed=7)
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(training)
-    scored = model.transform(findings)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    # A fitted model holds on to its session, which cannot be sent to executors once a job has observed metrics in it.
+    # A copy leaves that behind.
+    model = forest.fit(vectors.transform(training)).copy()
+    scored = model.transform(vectors.transform(findings))
     return scored.withColumn("score", vector_to_array("probability")[1]).select(*findings.columns, "score")
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from fundmart.llm import decontamination, licenses, quality, secrets, urls
 from fundmart.llm.main_text import main_text, page_texts
 from tests.llm.rows import documents, odd_texts, prose
@@ -101,3 +104,14 @@ def test_article_is_kept_and_its_surroundings_are_not(spark):
     assert main_text(plain) == "A long line of prose stands here.\n\nAnd one more."
     pages = spark.createDataFrame([(1, "u", page), (2, None, None)], "page_id long, url string, html string")
     assert [r.n_chars for r in page_texts(pages).orderBy("page_id").collect()] == [len(main_text(page)), 0]
+
+
+def test_secrets_are_found_after_a_job_that_observed_metrics(spark):
+    seen = Observation("rows_seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up tokens and account numbers.
+    texts = [(n, f'token = "{hashlib.sha1(str(n).encode()).hexdigest()}"') for n in range(20)]
+    texts += [(100 + n, f"account {4000_0000_0000_0000 + 7919 * n} was used") for n in range(20)]
+    found = secrets.secret_report(documents(spark, texts)).collect()
+    assert {r.doc_id for r in found if r.is_secret} == set(range(20))
