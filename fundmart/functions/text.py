@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from fundmart.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Characters with the Unicode White_Space property: tab, line feed, vertical tab, form feed, carriage return,
 # space, next line, no-break space, ogham space mark, en quad to hair space, line separator, paragraph
@@ -48,3 +55,9 @@ def words(c: Column | str) -> Column:
 def first_chars(c: Column | str, n: int) -> Column:
     """The first ``n`` characters of the text."""
     return F.substring(_as_col(c), 1, n)
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), in which both spellings of an accented letter are equal."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

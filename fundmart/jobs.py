@@ -21,14 +21,17 @@ from fundmart.plans import (
     clean,
     clusters,
     fetches,
+    gains,
     holdings,
     investors,
     nav,
+    profiles,
     quality,
     reports,
+    sip,
     warehouse,
 )
-from fundmart.published import current_folders
+from fundmart.published import current_folders, write_and_publish
 from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.tables import RawTables, load_datasets, read_raw
@@ -589,6 +592,59 @@ def stream_nav_fetches(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.stream_nav_fetches(spark, data_dir, out_dir)
 
 
+# ---- investors' plans, profiles and gains -------------------------------------------------------------------------
+
+
+def _ledger(raw: RawTables, nav_daily: DataFrame) -> DataFrame:
+    return investors.investor_units_ledger(_valid_tx(raw), nav_daily)
+
+
+def redemption_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, proceeds and holding time of every redemption, first in, first out."""
+    raw = _raw(spark, data_dir)
+    return gains.redemption_cost_basis(_ledger(raw, clean.clean_nav_history(raw.nav_history)))
+
+
+def sip_backtest(spark: SparkSession, data_dir: str, amount: float = sip.INSTALMENT_INR) -> DataFrame:
+    """What a fixed monthly investment in each scheme would be worth, for every month it could have started."""
+    return sip.sip_backtest(clean.clean_nav_history(_raw(spark, data_dir).nav_history), amount)
+
+
+def sip_lapse_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each running SIP stops within three months."""
+    return sip.sip_lapse_forecast(_clean_tx(_raw(spark, data_dir)))
+
+
+def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each investor's money sits in which sector."""
+    raw = _raw(spark, data_dir)
+    nav_daily = clean.clean_nav_history(raw.nav_history)
+    portfolio = investors.investor_portfolio_value(_ledger(raw, nav_daily), nav_daily)
+    return holdings.investor_sector_exposure(portfolio, _holdings(raw))
+
+
+def holdings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every scheme bought and sold between disclosures."""
+    return holdings.holdings_changes(_holdings(_raw(spark, data_dir)))
+
+
+def build_investor_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One profile per investor, written to the warehouse as dim_investor."""
+    out_dir = output_folder(spark, "warehouse", out_dir)
+    profile = profiles.investor_dimension(_valid_tx(_raw(spark, data_dir)))
+    write_and_publish(spark, out_dir, {"dim_investor": profile})
+    return warehouse.read_table(spark, out_dir, "dim_investor")
+
+
+def check_supplied_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied performance figures beside those computed from prices and index levels."""
+    raw = _raw(spark, data_dir)
+    trailing = nav.scheme_trailing_returns(clean.clean_nav_history(raw.nav_history))
+    index = nav.benchmark_returns(trailing, raw.fund_master, clean.clean_benchmarks(raw.benchmark_indices))
+    fit, risk = scheme_benchmark_fit(spark, data_dir), scheme_risk_metrics(spark, data_dir)
+    return nav.check_supplied_performance(raw.scheme_performance, [trailing, index, fit, risk])
+
+
 # ---- return clusters ------------------------------------------------------------------------------------------
 
 

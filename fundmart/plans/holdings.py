@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.functions.numeric import exact_decimal
+from fundmart.functions.numeric import exact_decimal, is_missing_number, is_valid_price
+from fundmart.functions.text import strip_ws
 from fundmart.operators.overlap import pairwise_overlap
 
 # Largest holdings summed for the concentration figure.
 TOP_HOLDINGS = 10
 
+RUPEES_PER_CRORE = 10_000_000
+
 
 def distinct_holdings(holdings: DataFrame) -> DataFrame:
     """Cleaned holdings with exact repeated rows counted once (copies collapse map-side)."""
@@ -91,3 +94,80 @@ def house_sector_exposure(holdings: DataFrame, funds: DataFrame) -> DataFrame:
         F.sum("_mv").cast("double").alias("market_value_cr"),
         F.count_distinct("amfi_code").alias("n_schemes"),
     )
+
+
+def holdings_changes(holdings: DataFrame) -> DataFrame:
+    """What each scheme bought and sold between two disclosures that follow each other.
+
+    Per scheme, later date and stock held on either date: whether the stock entered, left or was held, its weight and
+    number of shares before and after (0 where not held, null where not disclosed) and the change in shares. Every
+    holding counts once for its own date and once for the scheme's next one, so one aggregate pairs the two.
+    """
+    rows = distinct_holdings(holdings)
+    dates = rows.select("amfi_code", "portfolio_date").distinct()
+    timeline = Window.partitionBy("amfi_code").orderBy("portfolio_date")
+    dates = dates.select(
+        "amfi_code",
+        "portfolio_date",
+        F.lag("portfolio_date").over(timeline).alias("previous_date"),
+        F.lead("portfolio_date").over(timeline).alias("next_date"),
+    )
+    price = F.when(is_valid_price("current_price_inr"), F.col("current_price_inr"))
+    position = F.struct(F.col("weight_pct").alias("weight"), (F.col("market_value_cr") * RUPEES_PER_CRORE / price).alias("shares"))
+    held = rows.select("amfi_code", "portfolio_date", "stock_symbol", position.alias("position")).join(
+        dates, ["amfi_code", "portfolio_date"]
+    )
+    nothing = F.lit(None).cast("struct<weight: double, shares: double>")
+    sides = F.array(
+        F.struct(F.col("portfolio_date").alias("day"), F.col("previous_date").alias("previous"), nothing.alias("before"), F.col("position").alias("after")),
+        F.struct(F.col("next_date").alias("day"), F.col("portfolio_date").alias("previous"), F.col("position").alias("before"), nothing.alias("after")),
+    )
+    both = held.select("amfi_code", "stock_symbol", F.explode(sides).alias("s")).where("s.day IS NOT NULL AND s.previous IS NOT NULL")
+    paired = both.groupBy("amfi_code", F.col("s.day").alias("portfolio_date"), "stock_symbol").agg(
+        F.max("s.previous").alias("previous_date"), F.max("s.before").alias("b"), F.max("s.after").alias("a")
+    )
+    change = F.when(F.col("b").isNull(), "entered").when(F.col("a").isNull(), "left").otherwise("held")
+    figures = [
+        F.when(F.col(side).isNull(), 0.0).otherwise(F.col(side)[figure]).alias(f"{figure}_{name}")
+        for figure in ("weight", "shares")
+        for side, name in (("b", "before"), ("a", "after"))
+    ]
+    changed = paired.select("amfi_code", "portfolio_date", "stock_symbol", "previous_date", change.alias("change"), *figures)
+    return changed.withColumn("shares_change", F.col("shares_after") - F.col("shares_before"))
+
+
+def scheme_sectors(holdings: DataFrame) -> DataFrame:
+    """Per scheme the share of its assets in each sector on its latest disclosure date: ``(amfi_code, sectors)``.
+
+    ``sectors`` ends with a null sector that holds what is not disclosed, so that its weights add up to 100.
+    """
+    latest = holdings.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
+    sector = F.upper(strip_ws("sector"))
+    weights = (
+        distinct_holdings(holdings.join(latest, ["amfi_code", "portfolio_date"]))
+        .select("amfi_code", sector.alias("sector"), "weight_pct")
+        .where((F.col("sector") != "") & ~is_missing_number("weight_pct"))
+        .groupBy("amfi_code", "sector")
+        .agg(F.sum("weight_pct").alias("weight"))
+    )
+    listed = weights.groupBy("amfi_code").agg(
+        F.collect_list(F.struct("sector", "weight")).alias("sectors"), F.sum("weight").alias("disclosed")
+    )
+    rest = F.struct(F.lit(None).cast("string").alias("sector"), (100.0 - F.col("disclosed")).alias("weight"))
+    return listed.select("amfi_code", F.array_append("sectors", rest).alias("sectors"))
+
+
+def investor_sector_exposure(portfolio: DataFrame, holdings: DataFrame) -> DataFrame:
+    """How much of each investor's money sits in which sector, looking through the schemes to their stocks.
+
+    The null sector is money in cash, debt and anything not disclosed. Schemes are reduced to one row with their
+    sector weights before they meet the investors, so the join adds no rows.
+    """
+    owned = portfolio.where(F.col("value_inr") > 0).select("investor_id", "amfi_code", "value_inr")
+    undisclosed = F.array(F.struct(F.lit(None).cast("string").alias("sector"), F.lit(100.0).alias("weight")))
+    through = owned.join(scheme_sectors(holdings), "amfi_code", "left").select(
+        "investor_id", "value_inr", F.inline(F.coalesce("sectors", undisclosed))
+    )
+    exposure = through.groupBy("investor_id", "sector").agg(F.sum(F.col("value_inr") * F.col("weight") / 100.0).alias("exposure_inr"))
+    total = F.sum("exposure_inr").over(Window.partitionBy("investor_id"))
+    return exposure.withColumn("share_pct", F.col("exposure_inr") / total * 100.0)

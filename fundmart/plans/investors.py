@@ -22,7 +22,7 @@ def _month_index(c) -> F.Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def _index_to_month(c) -> F.Column:
+def index_to_month(c) -> F.Column:
     return F.make_date(F.floor(c / 12).cast("int"), (c % 12 + 1).cast("int"), F.lit(1))
 
 
@@ -112,7 +112,7 @@ def scheme_monthly_net_flows(valid_tx: DataFrame) -> DataFrame:
     return agg
 
 
-def _sip_months(clean_tx: DataFrame) -> DataFrame:
+def sip_months(clean_tx: DataFrame) -> DataFrame:
     """Distinct (investor, scheme, month index) with at least one SIP instalment.
 
     Repeated instalments of a month collapse before the shuffle, so the per-plan windows and aggregates that follow
@@ -125,7 +125,7 @@ def _sip_months(clean_tx: DataFrame) -> DataFrame:
 
 def sip_streaks(clean_tx: DataFrame) -> DataFrame:
     """Longest run of consecutive SIP months per investor and scheme (earliest run on ties)."""
-    months = _sip_months(clean_tx)
+    months = sip_months(clean_tx)
     w = Window.partitionBy("investor_id", "amfi_code").orderBy("_m")
     islands = months.withColumn("_island", F.col("_m") - F.row_number().over(w))
     runs = islands.groupBy("investor_id", "amfi_code", "_island").agg(
@@ -139,15 +139,15 @@ def sip_streaks(clean_tx: DataFrame) -> DataFrame:
         "investor_id",
         "amfi_code",
         (-F.col("_b.neg_len")).cast("int").alias("longest_streak_months"),
-        _index_to_month(F.col("_b.start")).alias("streak_start"),
-        _index_to_month(F.col("_b.end")).alias("streak_end"),
+        index_to_month(F.col("_b.start")).alias("streak_start"),
+        index_to_month(F.col("_b.end")).alias("streak_end"),
         F.col("_active").cast("int").alias("active_months"),
     )
 
 
 def sip_dropouts(clean_tx: DataFrame, quiet_months: int = 3) -> DataFrame:
     """Investor-scheme SIPs with no instalment in the last ``quiet_months`` months of the data."""
-    months = _sip_months(clean_tx)
+    months = sip_months(clean_tx)
     as_of = months.agg(F.max("_m")).scalar()
     per = months.groupBy("investor_id", "amfi_code").agg(
         F.max("_m").alias("_last"), F.count(F.lit(1)).alias("_n")
@@ -155,7 +155,7 @@ def sip_dropouts(clean_tx: DataFrame, quiet_months: int = 3) -> DataFrame:
     return per.where(F.col("_last") <= as_of - quiet_months).select(
         "investor_id",
         "amfi_code",
-        _index_to_month(F.col("_last")).alias("last_sip_month"),
+        index_to_month(F.col("_last")).alias("last_sip_month"),
         F.col("_n").cast("int").alias("sip_months"),
     )
 
@@ -170,7 +170,7 @@ def investor_cohort_retention(valid_tx: DataFrame) -> DataFrame:
     )
     sizes = counts.where(F.col("month_offset") == 0).select("_c", F.col("active_investors").alias("cohort_size"))
     return counts.join(sizes, "_c").select(
-        _index_to_month(F.col("_c")).alias("cohort_month"),
+        index_to_month(F.col("_c")).alias("cohort_month"),
         F.col("month_offset").cast("int"),
         "cohort_size",
         "active_investors",

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.functions.numeric import is_valid_price
+from fundmart.functions.numeric import is_valid_price, lenient_double
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -195,3 +195,58 @@ def scheme_peer_ranks(trailing: DataFrame, funds: DataFrame) -> DataFrame:
         "expense_ratio_pct",
         F.rank().over(by_cost).cast("int").alias("expense_rank"),
     )
+
+
+def closes_on(benchmarks: DataFrame, days: DataFrame) -> DataFrame:
+    """For each distinct (index_name, date) of ``days`` the latest usable close on or before it, null without one.
+
+    Closes and wanted days of an index are put in one order and the last close is carried along, which takes one row
+    per index and day however many schemes ask for it.
+    """
+    closes = benchmarks.where(is_valid_price("close_value")).select("index_name", "date", "close_value")
+    wanted = days.select("index_name", "date").distinct().withColumn("wanted", F.lit(True))
+    rows = closes.withColumn("wanted", F.lit(False)).unionByName(wanted, allowMissingColumns=True)
+    so_far = Window.partitionBy("index_name").orderBy("date", "wanted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("close", F.last("close_value", ignorenulls=True).over(so_far)).where("wanted").select("index_name", "date", "close")
+
+
+def benchmark_returns(trailing: DataFrame, funds: DataFrame, benchmarks: DataFrame, years: int = 3) -> DataFrame:
+    """Annualised return of each scheme's benchmark index over ``years`` years up to the scheme's last price day."""
+    spans = trailing.join(funds.select("amfi_code", F.col("benchmark").alias("index_name")), "amfi_code").select(
+        "amfi_code", "index_name", F.col("as_of").alias("end"), F.add_months("as_of", -12 * years).alias("start")
+    )
+    days = spans.select("amfi_code", "index_name", F.explode(F.array("start", "end")).alias("date"), "end")
+    priced = days.join(closes_on(benchmarks, days), ["index_name", "date"])
+    at_end = F.col("date") == F.col("end")
+    growth = F.max(F.when(at_end, F.col("close"))) / F.max(F.when(~at_end, F.col("close")))
+    return priced.groupBy("amfi_code").agg(((F.pow(growth, 1.0 / years) - 1.0) * 100.0).alias(f"benchmark_{years}yr_pct"))
+
+
+# Supplied performance figures and the columns that recompute them.
+COMPUTED_FIGURES = {
+    "return_1yr_pct": "return_1yr_pct",
+    "return_3yr_pct": "return_3yr_pct",
+    "return_5yr_pct": "return_5yr_pct",
+    "benchmark_3yr_pct": "benchmark_3yr_pct",
+    "beta": "beta",
+    "std_dev_ann_pct": "ann_volatility_pct",
+    "max_drawdown_pct": "max_drawdown_pct",
+}
+
+
+def check_supplied_performance(performance: DataFrame, computed: list[DataFrame]) -> DataFrame:
+    """Every supplied figure of every scheme beside the one computed from prices, and their difference.
+
+    ``performance`` holds the figures as supplied; text that is not a number counts as missing. The frames of
+    ``computed`` have one row per amfi_code and together the columns that COMPUTED_FIGURES names.
+    """
+    supplied = performance.select("amfi_code", *[lenient_double(c).alias(f"supplied_{c}") for c in COMPUTED_FIGURES])
+    for figures in computed:
+        names = [c for c in figures.columns if c in COMPUTED_FIGURES.values()]
+        supplied = supplied.join(figures.select("amfi_code", *names), "amfi_code", "left")
+    pairs = [
+        F.struct(F.lit(metric).alias("metric"), F.col(f"supplied_{metric}").alias("supplied"), F.col(column).alias("computed"))
+        for metric, column in COMPUTED_FIGURES.items()
+    ]
+    compared = supplied.select("amfi_code", F.inline(F.array(*pairs)))
+    return compared.withColumn("difference", F.col("supplied") - F.col("computed"))

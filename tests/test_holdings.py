@@ -16,6 +16,8 @@ CHECKED = [
     "most_held_stocks",
     "holdings_weight_check",
     "house_sector_exposure",
+    "holdings_changes",
+    "investor_sector_exposure",
     "fund_house_aum_share",
     "category_inflow_ranks",
 ]

@@ -23,6 +23,7 @@ CHECKED = [
     "investor_cohort_retention",
     "duplicate_transactions",
     "kyc_pending_exposure",
+    "build_investor_dimension",
 ]
 
 # Valid cleaned transactions, as the reference SQL files spell them out.
