@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators import profiling
+from fundmart.operators.relational import union_all
 from fundmart.plans import (
     analyses,
     attributes,
@@ -34,7 +35,8 @@ from fundmart.plans import (
 from fundmart.published import current_folders, write_and_publish
 from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
-from fundmart.sources.tables import RawTables, load_datasets, read_raw
+from fundmart.sources.sinks import describe_csv, write_csv
+from fundmart.sources.tables import RawTables, load_datasets, profile_csv_datasets, read_raw
 from fundmart.storage import job_folder, output_folder
 from fundmart.streaming import ingest
 
@@ -645,6 +647,46 @@ def check_supplied_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.check_supplied_performance(raw.scheme_performance, [trailing, index, fit, risk])
 
 
+# ---- CSV files ------------------------------------------------------------------------------------------------
+
+# Warehouse table behind each file of the cleaned layer, in file order.
+CSV_EXPORTS = {
+    "01_fund_master": "dim_fund",
+    "02_nav_history": "fact_nav",
+    "03_aum_by_fund_house": "fact_aum",
+    "04_monthly_sip_inflows": "monthly_sip_inflows",
+    "05_category_inflows": "category_inflows",
+    "06_industry_folio_count": "industry_folio_count",
+    "07_scheme_performance": "fact_performance",
+    "08_investor_transactions": "fact_transactions",
+    "09_portfolio_holdings": "portfolio_holdings",
+    "10_benchmark_indices": "benchmark_indices",
+    "dim_date": "dim_date",
+}
+
+
+def export_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cleaned dataset and the calendar as headed CSV folders, described as they read back."""
+    folder = (out_dir or job_folder(spark, "csv")).rstrip("/")
+    tables = warehouse.cleaned_tables(spark, _raw(spark, data_dir), materialize_prices=False)
+    files = []
+    for name, table in CSV_EXPORTS.items():
+        write_csv(tables[table], f"{folder}/{name}.csv")
+        files.append(describe_csv(spark, f"{folder}/{name}.csv").select(F.lit(f"{name}.csv").alias("file_name"), "*"))
+    return union_all(files)
+
+
+def load_csv_datasets(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Columns of the raw datasets in a folder of CSV files, read in full with their declared types.
+
+    Whether each file loaded, is missing or failed, and why, is logged. Every other job takes such a folder too.
+    """
+    columns, status = profile_csv_datasets(spark, csv_dir)
+    for row in status.collect():
+        log.log(logging.INFO if row.status == "loaded" else logging.WARNING, "%s: %s %s", row.dataset, row.status, row.error or "")
+    return columns
+
+
 # ---- return clusters ------------------------------------------------------------------------------------------
 
 

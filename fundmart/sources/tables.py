@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
-from fundmart.schemas import RAW_DATASETS, RAW_TYPES
+from fundmart.schemas import RAW_COLUMNS, RAW_DATASETS, RAW_TYPES, WAREHOUSE_SOURCES
 
-# Text that means "missing" in CSV landing files.
-NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
+# Fields of CSV landing files that mean "missing", besides empty ones.
+NA_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+    "None", "n/a", "nan", "null",
+)
 
 
 def raw_path(data_dir: str, name: str) -> str:
@@ -65,16 +68,18 @@ def read_csv(
     na_tokens: Iterable[str] = NA_TOKENS,
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read a headed CSV as text, turn NA tokens into null, then cast named columns.
+    """Read a headed CSV as text, turn empty fields and NA tokens into null, then cast named columns.
+
+    All other text stays as it is, white space included; quotes within quoted text are doubled.
 
     With ``strict`` a value that does not parse as its declared type fails the job (ANSI cast); otherwise it
     becomes null (``try_cast``). With ``line_breaks`` quoted values may contain line breaks; each file is then read by
     one task, so large data should arrive as many files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", line_breaks).csv(path)
-    na = list(na_tokens)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks).csv(path)
+    na = ["", *na_tokens]
     cleaned = raw.select(
-        *[F.when(~F.trim(F.col(c)).isin(na), F.col(c)).alias(c) for c in raw.columns]
+        *[F.when(~F.col(c).isin(na), F.col(c)).alias(c) for c in raw.columns]
     )
     types = dict(types or {})
     out = []
@@ -109,3 +114,28 @@ def load_datasets(
         [StructField("dataset", StringType()), StructField("status", StringType()), StructField("error", StringType())]
     )
     return frames, spark.createDataFrame(status, schema)
+
+
+def profile_csv_datasets(
+    spark: SparkSession, csv_dir: str, names: Iterable[str] = WAREHOUSE_SOURCES
+) -> tuple[DataFrame, DataFrame]:
+    """Read every ``<csv_dir>/<name>.csv`` in full with its declared types and describe its columns.
+
+    Returns ``(dataset, column_name, column_type, row_count, present_count, distinct_count)`` and a status table
+    ``(dataset, status, error)`` with status loaded, missing or failed. A file that is missing or holds a number that
+    cannot be read has no column rows; the others still load.
+    """
+    described, status = [], []
+    for name in names:
+        columns = RAW_COLUMNS[name]
+        try:
+            rows = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_TYPES, strict=True, line_breaks=True).select(*columns)
+            figures = rows.agg(F.count(F.lit(1)), *[f(c) for c in columns for f in (F.count, F.count_distinct)]).first()
+        except PySparkException as exc:
+            status.append((name, "missing" if exc.getCondition() == "PATH_NOT_FOUND" else "failed", str(exc)))
+            continue
+        status.append((name, "loaded", None))
+        for i, c in enumerate(columns):
+            described.append((name, c, RAW_TYPES.get(c, "string"), figures[0], figures[1 + 2 * i], figures[2 + 2 * i]))
+    ddl = "dataset string, column_name string, column_type string, row_count bigint, present_count bigint, distinct_count bigint"
+    return spark.createDataFrame(described, ddl), spark.createDataFrame(status, "dataset string, status string, error string")

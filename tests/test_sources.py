@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmart import jobs
-from fundmart.sources.sinks import write_csv, write_per_key
-from fundmart.sources.tables import read_csv
+from fundmart.sources.sinks import describe_csv, write_csv, write_per_key
+from fundmart.sources.tables import profile_csv_datasets, read_csv
 
 
 def test_csv_round_trip_of_a_cleaned_table(spark, odd_dir, tmp_path):
@@ -43,3 +43,27 @@ def test_write_per_key_replaces_only_written_keys(spark, tmp_path):
     got = sorted((r.k, r.v) for r in spark.read.parquet(out).collect())
     assert got == [(1, "a"), (2, "c")]
     assert {"k=1", "k=2"} <= set(os.listdir(out))
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    # Made-up texts that CSV files tend to change.
+    texts = ['a "quoted", word', " edges\t", "two\nlines", "back\\slash", 'end\\"', "cr\rhere", "é", "#x", "-", "NA ", None]
+    rows = [(n, text, float("nan") if n == 0 else n / 3) for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, text string, part double").repartition(2)
+    write_csv(df, str(tmp_path / "texts"))
+    back = read_csv(spark, str(tmp_path / "texts"), {"n": "int", "part": "double"}, strict=True, line_breaks=True)
+    assert sorted(map(tuple, back.collect())) == [(n, text, part if n else None) for n, text, part in rows]
+    found = describe_csv(spark, str(tmp_path / "texts")).first()
+    assert tuple(found) == (len(texts), ["n", "text", "part"], 2)
+
+
+def test_csv_datasets_load_or_say_why_not(spark, tmp_path):
+    # Made-up landing files: one to load, one with an unreadable number, one absent.
+    (tmp_path / "nav_history.csv").write_text('nav,nav_date,amfi_code\n1.5,"2024\n01",7\nNA,,7\n1.50, NA,8\n')
+    (tmp_path / "category_inflows.csv").write_text("month,category,net_inflow_crore\n2024-01,Gilt,twelve\n")
+    columns, status = profile_csv_datasets(spark, str(tmp_path), ["nav_history", "category_inflows", "fund_master"])
+    assert {tuple(r)[1:] for r in columns.collect()} == {
+        ("amfi_code", "bigint", 3, 3, 2), ("nav_date", "string", 3, 2, 2), ("nav", "double", 3, 2, 1)
+    }
+    assert {r.dataset: r.status for r in status.collect()} == {"nav_history": "loaded", "category_inflows": "failed", "fund_master": "missing"}
+    assert "twelve" in {r.dataset: r.error for r in status.collect()}["category_inflows"]
