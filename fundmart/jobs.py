@@ -21,6 +21,7 @@ from fundmart.plans import (
     attributes,
     clean,
     clusters,
+    deliveries,
     fetches,
     gains,
     holdings,
@@ -542,6 +543,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.build_warehouse(spark, _raw(spark, data_dir), out_dir)
 
 
+def add_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Add a later delivery of raw datasets to the warehouse in ``out_dir``; rows before, added and after per table."""
+    return deliveries.add_delivery(spark, _raw(spark, data_dir), out_dir)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned row counts against the rows a warehouse load wrote (loading first into ``out_dir``)."""
     raw = _raw(spark, data_dir)
