@@ -125,7 +125,7 @@ def find_segments(docs: DataFrame, units: Callable[[str], np.ndarray], window: i
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for part in _even_parts(rows):
+            for part in even_parts(rows):
                 texts = [units(text) for text in part["text"]]
                 ends = np.cumsum([len(text) for text in texts])
                 found = segments(np.concatenate(texts), ends, window, run)
@@ -134,7 +134,7 @@ def find_segments(docs: DataFrame, units: Callable[[str], np.ndarray], window: i
     return docs.select("doc", "tag", "text").mapInPandas(find, SEGMENT)
 
 
-def _even_parts(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+def even_parts(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """``rows`` in parts of about CHARS_AT_ONCE characters, or one text if that is longer."""
     part = rows["text"].str.len().cumsum() // CHARS_AT_ONCE
     for _, own in rows.groupby(part, sort=False):

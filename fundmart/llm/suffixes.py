@@ -5,6 +5,9 @@ anchors (see ``anchors``) first settle stretches that repeat as a whole and drop
 left over are sorted where their text is, those of one anchor next to each other. Each sorted run travels with the length of the prefix that neighbours share,
 its text front-coded. Runs that can hold equal suffixes meet in one task, where a loser tree merges them: it compares
 shared-prefix lengths first and reads bytes only behind the prefix that is known to be equal.
+
+An anchor in a widespread line has more suffixes than one task can merge. These are dealt by hashes of their own
+content instead: first by what neighbouring suffixes have in common, then, where that repeats, each by its own hash.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from fundmart.llm import anchors
-from fundmart.llm.anchors import byte_hashes, covered, own_places, pack, unpack
+from fundmart.llm.anchors import BASES, RollingHash, byte_hashes, covered, even_parts, own_places, pack, unpack
 from fundmart.llm.text import fields, to_bytes
 from fundmart.shipping import ship_with_tasks
 from fundmart.storage import materialize
@@ -31,6 +34,10 @@ ANCHOR_BYTES = 32
 #: Segments whose suffixes one run holds at most, and suffixes that about one merge task gets.
 RUN_SEGMENTS = 500
 SUFFIXES_PER_MERGE = 500_000
+#: Suffixes of one anchor that are merged at most; those of more common anchors are compared by hashes.
+SUFFIXES_PER_ANCHOR = 100_000
+#: Neighbouring suffixes that are first compared by what they have in common, then those left over one by one.
+NEIGHBOURS = (32, 1)
 #: A sorted entry is its anchor's hash in eight bytes, then the window.
 ENTRY = 8 + WINDOW
 RUN = (
@@ -207,6 +214,70 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[own], "place": places})
 
 
+def _single_windows(places: np.ndarray | None) -> np.ndarray:
+    """The places of all windows, one by one."""
+    tag, start, count = unpack(np.asarray([] if places is None else places, dtype=np.int64))
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return pack(np.repeat(tag, count), np.repeat(start, count) + offset, np.int64(1))
+
+
+def _hash_cores(width: int):
+    """Two hashes of the bytes that up to ``width`` neighbouring windows share, and the place of these windows.
+
+    Neighbours are grouped by their distance from the anchor, so equal windows are in groups that share equal bytes.
+    """
+
+    def hash_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for part in even_parts(rows):
+                yield pd.concat([cores(*row) for row in part.itertuples(index=False)])
+
+    def cores(doc: int, tag: int, text: str, common: np.ndarray, keys: np.ndarray, alone: np.ndarray | None) -> pd.DataFrame:
+        units = _units(text)
+        rolling = [RollingHash(units, base) for base in BASES]
+        tags, start, count = unpack(np.asarray(common))
+        start, count, keys = (x[tags == tag] for x in (start, count, np.asarray(keys)))
+        at = start[:, None] + np.arange(WINDOW - ANCHOR_BYTES + 1)
+        at = np.minimum(at, max(0, len(units) - ANCHOR_BYTES))
+        anchor = start + np.argmax(rolling[0].of(at, at + ANCHOR_BYTES).view(np.int64) == keys[:, None], axis=1)
+        window = unpack(_single_windows(pack(np.int64(tag), start, count)))[1]
+        segment = np.repeat(np.arange(len(start)), count)
+        settled = np.zeros(len(units) + 1, dtype=bool)
+        settled[: len(units)] = covered(len(units), *own_places(alone, tag))
+        window, segment = window[~settled[window]], segment[~settled[window]]
+        core = anchor[segment] - (anchor[segment] - window) // width * width
+        first = np.flatnonzero(np.r_[True, (np.diff(core) != 0) | (np.diff(segment) != 0)]) if len(core) else core
+        size = np.diff(np.r_[first, len(core)]) if len(core) else core
+        h1, h2 = (r.of(core[first], core[first] + WINDOW - width + 1).view(np.int64) for r in rolling)
+        return pd.DataFrame({"h1": h1, "h2": h2, "doc": doc, "place": pack(np.int64(tag), window[first], size)})
+
+    return hash_cores
+
+
+def _without_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        for doc, common, alone in rows.itertuples(index=False):
+            yield pd.DataFrame({"place": np.setdiff1d(_single_windows(common), _single_windows(alone))}).assign(doc=doc)[["doc", "place"]]
+
+
+def repeated_around(common: DataFrame, own: DataFrame) -> DataFrame:
+    """The repeated windows, as (doc, place), of segments whose anchors are too common for one merge.
+
+    Windows are counted by hash, and the only one of its hash is alone. All others repeat, so no task has to list the
+    places of a widespread string.
+    """
+    listed = materialize(common.groupBy("doc").agg(F.collect_list("place").alias("common"), F.collect_list("anchor").alias("keys")), "common_anchors")
+    alone = own.sparkSession.createDataFrame([], "doc bigint, place bigint")
+    for width in NEIGHBOURS:
+        known = listed.join(alone.groupBy("doc").agg(F.collect_list("place").alias("alone")), "doc", "left")
+        texts = own.join(known, "doc").select("doc", "tag", "text", "common", "keys", "alone")
+        hashes = texts.mapInPandas(_hash_cores(width), "h1 bigint, h2 bigint, doc bigint, place bigint")
+        counted = hashes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
+        alone = alone.union(materialize(counted.where("n = 1").select("doc", "place"), "lone_suffixes"))
+    known = listed.join(alone.groupBy("doc").agg(F.collect_list("place").alias("alone")), "doc", "left")
+    return known.select("doc", "common", "alone").mapInPandas(_without_alone, "doc bigint, place bigint")
+
+
 @F.pandas_udf(fields(n_bytes=LongType(), n_removed=LongType(), n_spans=LongType(), kept=BinaryType()))
 def _cut(texts: pd.Series, tags: pd.Series, gone: pd.Series, found: pd.Series) -> pd.DataFrame:
     rows = []
@@ -229,11 +300,21 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     own = anchors.keyed(docs)
     events = materialize(anchors.judge_segments(anchors.find_segments(own, _units, WINDOW, ANCHOR_BYTES)), "suffix_anchors")
     mixed = events.where("kind = 'mixed'")
-    suffixes = mixed.agg(F.sum(F.col("place").bitwiseAND(F.lit((1 << anchors.COUNT_BITS) - 1)))).first()[0] or 0
-    buckets = 1 + suffixes // SUFFIXES_PER_MERGE
+    size = F.sum(F.col("place").bitwiseAND(F.lit((1 << anchors.COUNT_BITS) - 1))).alias("size")
+    is_common = F.col("size") > SUFFIXES_PER_ANCHOR
+    sizes = mixed.groupBy("anchor").agg(size)
+    suffixes, n_common = sizes.agg(F.sum(F.when(~is_common, F.col("size"))), F.count_if(is_common)).first()
+    buckets = 1 + (suffixes or 0) // SUFFIXES_PER_MERGE
+    if n_common:
+        # At most one row for every SUFFIXES_PER_ANCHOR suffixes.
+        common = F.broadcast(materialize(sizes.where(is_common).select("anchor"), "common_anchors"))
+        around_common = repeated_around(mixed.join(common, "anchor", "left_semi"), own)
+        mixed = mixed.join(common, "anchor", "left_anti")
     listed = mixed.groupBy("doc").agg(F.collect_list("place").alias("mixed"), F.collect_list("anchor").alias("keys"))
     runs = own.join(listed, "doc").select("doc", "tag", "text", "mixed", "keys").mapInPandas(_build_runs(buckets), RUN)
     merged = runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc bigint, place bigint")
+    if n_common:
+        merged = merged.union(around_common)
     found = merged.groupBy("doc").agg(F.collect_list("place").alias("found"))
     gone = anchors.places_by_doc(events, "gone", ["repeat", "copied"])
     cut = own.join(gone.join(found, "doc", "full"), "doc", "left").select("doc_id", _cut("text", "tag", "gone", "found").alias("cut"))

@@ -6,7 +6,8 @@ import hashlib
 import re
 
 from fundmart.llm import passages, suffixes
-from tests.llm.rows import documents, odd_texts
+from fundmart.llm.anchors import unpack
+from tests.llm.rows import documents, odd_texts, prose
 
 
 def sha(data: bytes) -> str:
@@ -20,8 +21,7 @@ def drop(size: int, starts: list[int], width: int) -> list[bool]:
     return gone
 
 
-def test_strings_found_anywhere_else_go(spark):
-    texts = odd_texts()
+def strings_left(texts: list[tuple[int, str | None]]) -> dict[int, tuple]:
     raws = {doc: (text or "").encode() for doc, text in texts}
     seen: dict[bytes, int] = {}
     for raw in raws.values():
@@ -32,11 +32,36 @@ def test_strings_found_anywhere_else_go(spark):
         gone = drop(len(raw), [i for i in range(len(raw) - 399) if seen[raw[i : i + 400]] > 1], 400)
         runs = re.findall("1+", "".join("1" if g else "0" for g in gone))
         expected[doc] = (len(raw), sum(gone), len(runs), sha(bytes(b for b, g in zip(raw, gone, strict=True) if not g)))
+    return expected
+
+
+def test_strings_found_anywhere_else_go(spark):
+    texts = odd_texts()
+    expected = strings_left(texts)
     found = suffixes.substring_report(documents(spark, texts).repartition(5)).collect()
     assert {row[0]: tuple(row[1:]) for row in found} == expected
     assert expected[7][1] > 0
 
 
+def test_no_merge_grows_with_a_widespread_line(spark, monkeypatch):
+    line = prose(50, 200)
+    texts = [(n, prose(100 + n, 90) + line[: (150, 385, 395, 430)[n % 4]] + prose(300 + n // 8, 90)) for n in range(80)] + odd_texts()[4:]
+    texts = [(n, text) for n, (_, text) in enumerate(texts)]
+    merge, most = suffixes._merge_bucket, 6_000
+
+    def bounded_merge(rows):
+        size = sum(int(unpack(places)[2].sum()) for places in rows["places"])
+        if size > most:
+            raise ValueError(f"{size} suffixes in one merge")
+        return merge(rows)
+
+    monkeypatch.setattr(suffixes, "_merge_bucket", bounded_merge)
+    monkeypatch.setattr(suffixes, "SUFFIXES_PER_MERGE", 2_000)
+    monkeypatch.setattr(suffixes, "SUFFIXES_PER_ANCHOR", 1_000, raising=False)
+    found = suffixes.substring_report(documents(spark, texts).repartition(5)).collect()
+    assert {row[0]: tuple(row[1:]) for row in found} == strings_left(texts)
+
+
 def test_passages_found_earlier_go(spark):
     texts = odd_texts()
     seen, expected = set(), {}
