@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import textwrap
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -66,6 +67,22 @@ def test_license_phrases_and_notices(spark):
     assert found[5][1] == 0
 
 
+def test_license_notices_are_found_across_lines(spark):
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed"
+    bsd = next(text for label, text in licenses.NOTICES if label == "bsd" and len(text) > 1000)
+    texts = [
+        (1, mpl),
+        (2, prose(40, 50) + "\n(c) 2020 Someone. All rights reserved.\n" + prose(41, 50)),
+        (3, prose(42, 300) + "\n" + "\n".join(textwrap.wrap(bsd, 70)) + "\n" + prose(43, 300)),
+        (4, "Licensed under the MIT License\nLicensed under CC BY 4.0"),
+        (5, "All of them reserved a table."),
+    ]
+    texts += [(10 + n, "word " * n + "Licensed under the\nApache License, Version 2.0") for n in range(16)]
+    found = {r.doc_id: r.labels for r in licenses.license_report(documents(spark, texts)).collect()}
+    assert [found[n] for n in range(1, 6)] == ["mpl", "proprietary", "bsd", "cc-by,mit", ""]
+    assert {found[10 + n] for n in range(16)} == {"apache"}
+
+
 def test_longest_site_rule_decides(spark):
     cases = {
         "http://a.example.net/en/1?x": ("net/", "example.net/en/", "allow"),
