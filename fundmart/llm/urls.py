@@ -35,8 +35,31 @@ def site_rule(action: str, site: str) -> Rule:
 
 
 def topic_rule(action: str, *words: str) -> Rule:
-    """A rule on words that follow each other in the host name, such as ``cheap-pills``."""
-    return Rule(action, None, rf"^([^/]*[^a-z0-9])?{'[^a-z0-9/]?'.join(words)}[^a-z0-9]", list(words))
+    """A rule on words that follow each other in the host name with one separator in between, such as ``cheap-pills``."""
+    return Rule(action, None, rf"^([^/]*[^a-z0-9/])?{'[^a-z0-9/]'.join(words)}([^a-z0-9]|$)", list(words))
+
+
+#: Unwanted topics: words that stand for them in host names, alone or with one of AROUND, and telling pairs of words.
+TOPICS = {
+    "gambling": "casino casinos betting gambling poker roulette blackjack baccarat jackpot sportsbook bookmaker bookmakers slots bingo lottery",
+    "adult": "porn porno pornos xxx xxxvideos hentai milf nudes camgirls sexcam sexcams sexchat escorts erotic erotica",
+    "adverts": "ads adserver adservers adservice adserving adtech adtrack adtracker adtracking adclick adclicks popads popunder clickbank clicktrack",
+    "spam": "spam viagra cialis levitra tramadol pills paydayloans replicawatches linkfarm spamfarm getrichquick",
+}
+PAIRS = [
+    "spam farm", "link farm", "link exchange", "cheap pills", "diet pills", "payday loans", "replica watches", "sports bet", "free bet", "free spins",
+    "sex cam", "sex chat", "sex videos", "adult videos", "adult dating", "ad server", "ad service", "ad track", "ad tracker", "ad tracking", "ad click",
+    "click track", "click tracker", "banner exchange", "get rich", "fast cash", "easy money",
+]
+AROUND = "best big buy cheap club free hub live my online play pro shop site top win world".split()
+
+
+def topic_rules() -> list[Rule]:
+    """A rule for each spelling: the words alone, separated, and written as one."""
+    words = " ".join(TOPICS.values()).split()
+    pairs = [pair.split() for pair in PAIRS]
+    joined = {a + b for a, b in pairs} | {a + w for w in words for a in AROUND} | {w + a for w in words for a in AROUND}
+    return [topic_rule("block", *pair) for pair in pairs] + [topic_rule("block", word) for word in sorted(joined | set(words))]
 
 
 RULES = [
@@ -44,12 +67,7 @@ RULES = [
     site_rule("allow", "example.net/en/"),
     site_rule("block", "example.com/de/"),
     site_rule("allow", "org/fr/"),
-    topic_rule("block", "spam", "farm"),
-    topic_rule("block", "link", "farm"),
-    topic_rule("block", "cheap", "pills"),
-    topic_rule("block", "online", "casino"),
-    topic_rule("block", "free", "porn"),
-    topic_rule("block", "payday", "loans"),
+    *topic_rules(),
 ]
 
 

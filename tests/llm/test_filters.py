@@ -91,6 +91,11 @@ def test_longest_site_rule_decides(spark):
         "http://example.net": (None, None, "allow"),
         "https://x.org/fr/#a": (None, "org/fr/", "allow"),
         "https://www.cheap-pills.example.com/en/1": (None, None, "block"),
+        "http://spamfarm.example/": (None, None, "block"),
+        "http://www.onlinecasino.example": (None, None, "block"),
+        "http://sports.betting.example/a": (None, None, "block"),
+        "http://ad-server.example/a": (None, None, "block"),
+        "http://essex-alphabet.example/casino": (None, None, "allow"),
         "no scheme": (None, None, "allow"),
         None: (None, None, "allow"),
     }
