@@ -1,8 +1,8 @@
-"""Repeated passages: documents are joined on winnowed anchors, and matches grow from there in both directions.
+"""Repeated passages: winnowed anchors find where documents may agree, and hashes of whole windows where they do.
 
 Every window of ``WINDOW`` words has an anchor (see ``anchors``). Stretches around one anchor that are equal throughout
-repeat as a whole. Where the surroundings differ, the match is extended word by word around the shared anchor as far
-as whole windows agree. Overlapping windows join into maximal repeats, of which only the first stays in the corpus.
+repeat as a whole. Where the surroundings differ, every window through the shared anchor is hashed, and equal hashes
+are equal windows. Words in a window that also starts earlier go, so only the first of equal passages stays.
 """
 
 from __future__ import annotations
