@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.llm import decontamination, licenses, main_text, mixing, passages, quality, secrets, simhash, suffixes, urls
+from fundmart.llm import (
+    decontamination,
+    licenses,
+    main_text,
+    mixing,
+    negatives,
+    passages,
+    quality,
+    ranking,
+    secrets,
+    simhash,
+    suffixes,
+    toxicity,
+    urls,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +73,18 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.page_texts(_table(spark, data_dir, "pages"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranking.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of other labels that score close to an anchor's positives."""
+    return negatives.negatives_report(_table(spark, data_dir, "embeddings"))
