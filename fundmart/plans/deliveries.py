@@ -1,8 +1,8 @@
 """Later deliveries of raw data, added to a loaded warehouse without rebuilding it.
 
 A delivery is cleaned like a full load, reduced to the rows that the warehouse lacks, and checked as a whole before
-anything is written. Only new rows are written, as further files of the stored tables. Since rows already loaded are
-left out, a delivery that stops halfway or comes twice can simply be added again.
+anything is written. Only new rows are written, and those of all tables are published together, so a delivery that stops
+halfway leaves the tables as they were. Since rows already loaded are left out, it can simply be added again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fundmart.operators.relational import select_by_keys
 from fundmart.operators.timeseries import fill_daily
 from fundmart.plans import clean
 from fundmart.plans.warehouse import BLOCKING, QUARANTINE, check_constraints
-from fundmart.published import current_folders
+from fundmart.published import add_and_publish, current_folders
 from fundmart.schemas import WAREHOUSE
 from fundmart.sources.tables import RawTables
 from fundmart.storage import job_folder, materialize
@@ -93,12 +93,14 @@ def add_delivery(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame
     unknown = transactions.where(F.col("transaction_type").isNull())
     set_aside = f"{out_dir.rstrip('/')}/{QUARANTINE}/fact_transactions"
     materialize(missing_rows(unknown, spark.read.parquet(set_aside), "transaction_date"), "unknown_types").write.mode("append").parquet(set_aside)
-    counts = []
+    counts, additions = [], {}
     for table in GROWING:
         before, added = stored[table].count(), new[table].count()
         if added:
-            _numbered(table, new[table], stored[table]).write.mode("append").parquet(folders[table])
+            additions[table] = _numbered(table, new[table], stored[table])
         counts.append((table, before, added, before + added))
+    if additions:
+        add_and_publish(spark, out_dir, additions)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 

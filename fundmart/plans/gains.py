@@ -30,7 +30,8 @@ def redemption_cost_basis(ledger: DataFrame) -> DataFrame:
     past = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = days.withColumn("bought_to", F.sum("bought").over(past)).withColumn("redeemed_to", F.sum("redeemed").over(past))
     excess = F.greatest(F.max(F.col("redeemed_to") - F.col("bought_to")).over(past), F.lit(0.0))
-    summed = summed.withColumn("matched_to", F.col("redeemed_to") - excess)
+    # The sum matched never falls. Rounding can make it do so by a hair, which would move units to another redemption.
+    summed = summed.withColumn("matched_to", F.col("redeemed_to") - excess).withColumn("matched_to", F.max("matched_to").over(past))
 
     purchase = F.struct("day", "nav")
     redemption = F.struct("day", "nav", "redeemed")

@@ -19,7 +19,7 @@ from fundmart.operators.ids import assign_ids
 from fundmart.operators.relational import drop_by_keys, select_by_keys, union_all
 from fundmart.operators.timeseries import calendar_dim
 from fundmart.plans import clean
-from fundmart.published import current_folders, new_folder, publish, write_and_publish
+from fundmart.published import add_and_publish, current_folders, new_folder, publish, write_and_publish
 from fundmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE, TableSpec
 from fundmart.sources.sinks import write_csv
 from fundmart.sources.tables import RawTables
@@ -256,7 +256,8 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, mod
     The frame is conformed to the table (columns the table does not keep are dropped, the surrogate key is
     numbered in the table's declared order), its blocking rules (key, required and allowed values) are checked
     before anything is written, and it is written with ``mode`` ``overwrite`` (a rerun replaces the contents)
-    or ``append`` (keys must be new to the table; surrogate ids continue after the largest one already loaded).
+    or ``append`` (keys must be new to the table; surrogate ids continue after the largest one already loaded). Either
+    way readers see all of the new rows or none.
     """
     spec = WAREHOUSE[table]
     folder = current_folders(spark, out_dir).get(table) if mode == "append" else None
@@ -275,7 +276,7 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, mod
         if spec.surrogate:
             start = spark.read.parquet(folder).agg(F.coalesce(F.max(spec.surrogate), F.lit(0))).first()[0]
             rows = rows.withColumn(spec.surrogate, F.col(spec.surrogate) + F.lit(int(start)))
-        rows.write.mode("append").parquet(folder)
+        add_and_publish(spark, out_dir, {table: rows})
     else:
         write_and_publish(spark, out_dir, {table: rows})
     loaded = read_table(spark, out_dir, table)

@@ -1,7 +1,8 @@
 """Groups of Parquet tables that change together.
 
 New contents are always written to new folders. A group's ``published`` table then records, per name, the folder
-that holds its contents; readers follow the newest record. All records of one change go into one file, so they appear
+that holds its contents; readers follow the newest record. Added rows go to a new folder too, and the record then names
+both folders in one path. All records of one change go into one file, so they appear
 together or not at all, and a job that stops earlier leaves the old contents in place. Folders that no newest record
 names are no longer read and can be removed once nothing reads the older contents.
 """
@@ -54,3 +55,21 @@ def write_and_publish(spark: SparkSession, root: str, tables: Mapping[str, DataF
     for name, df in tables.items():
         df.write.parquet(f"{root.rstrip('/')}/{folders[name]}")
     publish(spark, root, folders)
+
+
+def add_and_publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write the rows of every table to a new folder, then publish them together as additions to what is there."""
+    root = root.rstrip("/")
+    old = {record.name: record.folder for record in _records(spark, root)}
+    folders = {}
+    for name, df in tables.items():
+        new = new_folder(name)
+        df.write.parquet(f"{root}/{new}")
+        folders[name] = _both(old[name], new) if name in old else new
+    publish(spark, root, folders)
+
+
+def _both(folder: str, new: str) -> str:
+    """One path for the contents of both folders of a name: ``contents/{first,second}/name``."""
+    (top, known, name), (_, added, _) = folder.split("/"), new.split("/")
+    return f"{top}/{{{known.strip('{}')},{added}}}/{name}"

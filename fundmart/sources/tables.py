@@ -95,16 +95,18 @@ def read_csv(
 def load_datasets(
     spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_DATASETS
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Open every named dataset; a missing or unreadable one is recorded and skipped.
+    """Read every named dataset in full; a missing or unreadable one is recorded and skipped.
 
     Returns the readable frames and a status table ``(dataset, status, error)`` with status loaded, missing or
-    unreadable. Opening a Parquet dataset reads its footers, so schema errors surface here.
+    unreadable. All values are read once and discarded, since damaged data shows only then.
     """
     frames: dict[str, DataFrame] = {}
     status = []
     for name in names:
         try:
-            frames[name] = read_raw(spark, data_dir, name)
+            rows = read_raw(spark, data_dir, name)
+            rows.write.format("noop").mode("overwrite").save()
+            frames[name] = rows
             status.append((name, "loaded", None))
         except Exception as exc:  # the report lists the reason and the load goes on
             text = str(exc) or type(exc).__name__

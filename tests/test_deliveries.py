@@ -5,15 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fundmart import jobs
+from fundmart import jobs, published
 from fundmart.functions.dates import parse_date
 from fundmart.plans.clean import TRANSACTION_DATE_FORMATS
 from fundmart.plans.deliveries import GROWING
 from fundmart.plans.warehouse import read_table
+from fundmart.published import new_folder
 from fundmart.schemas import RAW_COLUMNS, WAREHOUSE
 
 
-def test_two_deliveries_equal_one_load(spark, odd_dir, tmp_path):
+def test_two_deliveries_equal_one_load(spark, odd_dir, tmp_path, monkeypatch):
     for table, spec in WAREHOUSE.items():
         if not spec.source:
             continue
@@ -26,6 +27,20 @@ def test_two_deliveries_equal_one_load(spark, odd_dir, tmp_path):
     expected = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, odd_dir, whole).collect()}
     before = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, f"{tmp_path}/first", parts).collect()}
 
+    # A delivery that stops at its third table leaves every table as it was.
+    written = []
+
+    def stop_at_third(name):
+        written.append(name)
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        return new_folder(name)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(published, "new_folder", stop_at_third)
+        jobs.add_delivery(spark, f"{tmp_path}/second", parts)
+    assert {t: read_table(spark, parts, t).count() for t in GROWING} == {t: before[t] for t in GROWING}
+
     counts = jobs.add_delivery(spark, f"{tmp_path}/second", parts).collect()
     assert {r.table_name: (r.rows_before, r.rows_after) for r in counts} == {t: (before[t], expected[t]) for t in GROWING}
     assert sum(r.rows_added for r in counts) > 0

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmart import jobs
-from fundmart.operators.xirr import solve_xirr
+from fundmart.operators.xirr import solve_xirr, solve_xirr_batch
 from fundmart.plans.oracles import oracle_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -128,6 +128,14 @@ def test_solve_xirr_on_hand_made_flows():
     assert solve_xirr(np.array([0.0, 365.0]), np.array([-100.0, 0.0])) is None
 
 
+def test_later_rates_are_found_when_the_first_is_too_steep():
+    # One rate is near -0.998, where the values are so large that no double comes close to zero; the other is near 0.25.
+    days, amounts = np.array([0.0, 1825.0, 2190.0]), np.array([-1000.0, 3000.0, -6.0])
+    for rate in (solve_xirr(days, amounts), solve_xirr_batch(np.array([days / 365]), np.array([amounts]))[0]):
+        assert rate == pytest.approx(0.245, abs=0.01)
+        assert abs(_npv(rate, days, amounts)) <= 1e-6 * 1006
+
+
 def test_chunked_solver_matches_one_by_one():
     import pandas as pd
 

@@ -53,6 +53,23 @@ def test_redemptions_use_the_oldest_units_left(spark):
         assert r.avg_days_held == (wanted[4] if wanted[4] is None else pytest.approx(wanted[4], abs=1e-6))
 
 
+def test_redemptions_beyond_all_units_match_nothing(spark):
+    # Amounts that prices don't divide evenly, and redemptions that go on after the units are used up.
+    rng, rows = random.Random(9), []
+    for investor in range(200):
+        for day in sorted(rng.sample(range(300), 12)):
+            price = 10 + day / 7
+            rows.append((str(investor), 7, dt.date(2024, 1, 1) + dt.timedelta(day), price, rng.choice([500.0, -700.0, -900.0]) / price))
+    got = redemption_cost_basis(spark.createDataFrame(rows, LEDGER)).collect()
+    for investor in {r[0] for r in rows}:
+        expected = first_in_first_out([r for r in rows if r[0] == investor])
+        own = {r.redemption_date: r for r in got if r.investor_id == investor}
+        assert own.keys() == expected.keys()
+        for day, (redeemed, matched, cost, *_) in expected.items():
+            assert own[day].matched_units <= redeemed + 1e-9
+            assert (own[day].matched_units, own[day].cost_inr) == pytest.approx((matched, cost), abs=1e-6)
+
+
 def test_backtest_values_every_start_month(spark):
     first, last = dt.date(2022, 1, 15), dt.date(2024, 3, 1)
     prices = {first + dt.timedelta(n): 10.0 * 1.0003**n for n in range((last - first).days + 1)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundmart import jobs
 from fundmart.sources.sinks import describe_csv, write_csv, write_per_key
-from fundmart.sources.tables import profile_csv_datasets, read_csv
+from fundmart.sources.tables import load_datasets, profile_csv_datasets, read_csv
 
 
 def test_csv_round_trip_of_a_cleaned_table(spark, odd_dir, tmp_path):
@@ -67,3 +67,18 @@ def test_csv_datasets_load_or_say_why_not(spark, tmp_path):
     }
     assert {r.dataset: r.status for r in status.collect()} == {"nav_history": "loaded", "category_inflows": "failed", "fund_master": "missing"}
     assert "twelve" in {r.dataset: r.error for r in status.collect()}["category_inflows"]
+
+
+def test_damaged_data_page_is_unreadable(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/monthly_sip_inflows.parquet").coalesce(1).write.parquet(str(tmp_path / "monthly_sip_inflows.parquet"))
+    spark.read.parquet(f"{odd_dir}/category_inflows.parquet").write.parquet(str(tmp_path / "category_inflows.parquet"))
+    (file,) = (tmp_path / "monthly_sip_inflows.parquet").glob("*.parquet")
+    # Bytes deliberately corrupted for the test; the footer, which holds the schema, stays whole.
+    content = bytearray(file.read_bytes())
+    content[4:200] = b"\xff" * 196
+    file.write_bytes(content)
+    for checksum in file.parent.glob(f".{file.name}.crc"):
+        checksum.unlink()
+    frames, status = load_datasets(spark, str(tmp_path), ["monthly_sip_inflows", "category_inflows", "fund_master"])
+    assert {r.dataset: r.status for r in status.collect()} == {"monthly_sip_inflows": "unreadable", "category_inflows": "loaded", "fund_master": "missing"}
+    assert list(frames) == ["category_inflows"]

@@ -161,3 +161,15 @@ def test_load_table_numbers_appends_and_blocks(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="key: 1"):
         warehouse.load_table(spark, funds.limit(1), "dim_fund", out, mode="append")
     assert warehouse.read_table(spark, out, "dim_fund").count() == funds.count()
+
+
+def test_failed_append_leaves_the_old_rows(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "tables")
+    aum = jobs.clean_aum(spark, odd_dir)
+    warehouse.load_table(spark, aum, "fact_aum", out)
+    # One partition of the new rows fails after others have been written.
+    last = F.col("fund_house") == aum.agg(F.max("fund_house")).first()[0]
+    broken = aum.withColumn("num_schemes", F.when(last, F.raise_error(F.lit("stopped")).cast("int")).otherwise(F.col("num_schemes")))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.load_table(spark, broken, "fact_aum", out, mode="append")
+    assert warehouse.read_table(spark, out, "fact_aum").count() == aum.count()
