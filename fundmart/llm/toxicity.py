@@ -30,14 +30,14 @@ FEATURES = 1 + len(RUNS)
 #: Size of the network's state in each direction.
 UNITS = 8
 #: Labelled texts that the network is trained on at most, chosen by hash, and characters that such a text has at most.
-TRAINING_ROWS, TRAINING_CHARS = 6_000, 20_000
+TRAINING_ROWS, TRAINING_CHARS = 4_000, 20_000
 #: Training texts in which a word or run must occur, and the least evidence that is kept.
 LEAST_TEXTS, LEAST_EVIDENCE = 2, 1.0
 EPOCHS, BATCH, RATE = 8, 128, 0.03
 #: Folds of the training texts; each is read with the evidence of the others.
 FOLDS = 4
 CHARS_AT_ONCE = 1_000_000
-WINDOWS_AT_ONCE = 2_048
+WINDOWS_AT_ONCE = 1_024
 THRESHOLD = 0.7
 
 _SEPARATED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
