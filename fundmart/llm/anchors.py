@@ -23,7 +23,9 @@ ship_with_tasks(__name__)
 #: Odd multipliers of the rolling hashes, which are taken modulo 2**64.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: A segment's place packs a tag of its text, its first unit and its number of windows into one long.
-TAG_BITS, START_BITS, COUNT_BITS = 13, 38, 12
+TAG_BITS, START_BITS, COUNT_BITS = 20, 31, 12
+#: Ids are expected to be smaller than this.
+FIRST_WITHOUT_ID = 1 << 62
 _POSITION = np.uint64((1 << 31) - 1)
 CHARS_AT_ONCE = 2_000_000
 SEGMENT = "anchor bigint, content bigint, doc bigint, place bigint, known boolean, twin boolean"
@@ -113,15 +115,19 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` as doc_id, doc, tag and text: ``doc`` orders rows without an id last, ``tag`` tells apart rows that
-    share an id but not their text."""
+    """``docs`` as doc_id, doc, tag and text. ``doc`` is the id, or a hash of the text above FIRST_WITHOUT_ID, so rows without an
+    id come last and don't meet in one group; ``tag`` tells apart rows that share an id but not their text."""
     tag = F.pmod(F.xxhash64("text"), F.lit(1 << TAG_BITS)).cast("long")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    without_id = F.lit(FIRST_WITHOUT_ID) + F.pmod(F.xxhash64(F.lit("text"), "text"), F.lit(FIRST_WITHOUT_ID))
+    doc = F.coalesce(F.col("doc_id").cast("long"), without_id)
     return docs.select("doc_id", doc.alias("doc"), tag.alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def find_segments(docs: DataFrame, units: Callable[[str], np.ndarray], window: int, run: int) -> DataFrame:
-    """The segments of all ``docs`` (see keyed), whose texts ``units`` turns into unit hashes."""
+def find_segments(docs: DataFrame, units: Callable[[str], np.ndarray], window: int, run: int, copies: bool) -> DataFrame:
+    """The segments of all ``docs`` (see keyed), whose texts ``units`` turns into unit hashes.
+
+    With ``copies`` a row that repeats an id and its text is a document of its own, else both are the same one.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -129,7 +135,7 @@ def find_segments(docs: DataFrame, units: Callable[[str], np.ndarray], window: i
                 texts = [units(text) for text in part["text"]]
                 ends = np.cumsum([len(text) for text in texts])
                 found = segments(np.concatenate(texts), ends, window, run)
-                yield segment_rows(found, ends, part["doc"].to_numpy(), part["tag"].to_numpy())
+                yield segment_rows(found, ends, part["doc"].to_numpy(), part["tag"].to_numpy(), copies)
 
     return docs.select("doc", "tag", "text").mapInPandas(find, SEGMENT)
 
@@ -158,7 +164,7 @@ def covered(size: int, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.cumsum(steps)[:size] > 0
 
 
-def segment_rows(found: Segments, ends: np.ndarray, docs: np.ndarray, tags: np.ndarray) -> pd.DataFrame:
+def segment_rows(found: Segments, ends: np.ndarray, docs: np.ndarray, tags: np.ndarray, copies: bool) -> pd.DataFrame:
     """Segments of several texts as rows. Equal ones are ``twin``, and all but the first ``known`` to repeat another."""
     text = np.searchsorted(ends, found.start, side="right")
     begins = np.r_[0, ends[:-1]]
@@ -171,11 +177,13 @@ def segment_rows(found: Segments, ends: np.ndarray, docs: np.ndarray, tags: np.n
         }
     )
     rows = rows.sort_values(["doc", "place"], ignore_index=True)
+    if not copies:
+        rows = rows.drop_duplicates(["doc", "place"], ignore_index=True)
     same = ["anchor", "content"]
     return rows.assign(known=rows.duplicated(same), twin=rows.duplicated(same, keep=False))
 
 
-def judge_segments(rows: DataFrame) -> DataFrame:
+def judge_segments(rows: DataFrame, copies: bool) -> DataFrame:
     """What is known of segments that share an anchor: (doc, place, kind, anchor), without the unshared ones.
 
     Kinds: ``repeat`` (an equal segment comes earlier), ``copied`` (the first of equal ones), ``mixed`` (the first of
@@ -184,32 +192,37 @@ def judge_segments(rows: DataFrame) -> DataFrame:
     """
     key: Column = F.when(F.col("known"), F.col("doc")).otherwise(F.col("anchor"))
     dealt = rows.repartition(key).sortWithinPartitions("known", "anchor", "content", "doc", "place")
-    return dealt.mapInPandas(_judge, "doc bigint, place bigint, kind string, anchor bigint")
-
-
-def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    anchor = content = None
-    opener = first = (0, 0)
-    mixed = copied = False
-    for rows in batches:
-        known = rows["known"].to_numpy()
-        repeats = rows[known]
-        found = [(doc, place, "repeat", a) for doc, place, a in zip(repeats["doc"], repeats["place"], repeats["anchor"], strict=True)]
-        rows = rows[~known]
-        for a, c, doc, place, twin in zip(*(rows[name].tolist() for name in ("anchor", "content", "doc", "place", "twin")), strict=True):
-            if a != anchor:
-                anchor, content, opener, first, mixed, copied = a, c, (doc, place), (doc, place), False, twin
-                if twin:
-                    found.append((doc, place, "copied", a))
-            elif c == content:
-                found.append((doc, place, "repeat", a))
-                if not copied:
-                    found.append((*first, "copied", a))
-                    copied = True
-            else:
-                if not mixed:
-                    found.append((*opener, "mixed", a))
-                    mixed = True
-                content, first, copied = c, (doc, place), twin
-                found += [(doc, place, "mixed", a)] + [(doc, place, "copied", a)] * twin
-        yield pd.DataFrame(found, columns=["doc", "place", "kind", "anchor"]).astype({"doc": "int64", "place": "int64", "anchor": "int64"})
+    return dealt.mapInPandas(_judge(copies), "doc bigint, place bigint, kind string, anchor bigint")
+
+
+def _judge(copies: bool):
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        anchor = content = None
+        opener = first = (0, 0)
+        mixed = copied = False
+        for rows in batches:
+            known = rows["known"].to_numpy()
+            repeats = rows[known]
+            found = [(doc, place, "repeat", a) for doc, place, a in zip(repeats["doc"], repeats["place"], repeats["anchor"], strict=True)]
+            rows = rows[~known]
+            for a, c, doc, place, twin in zip(*(rows[name].tolist() for name in ("anchor", "content", "doc", "place", "twin")), strict=True):
+                if a != anchor:
+                    anchor, content, opener, first, mixed, copied = a, c, (doc, place), (doc, place), False, twin
+                    if twin:
+                        found.append((doc, place, "copied", a))
+                elif c == content and not copies and (doc, place) == first:
+                    continue
+                elif c == content:
+                    found.append((doc, place, "repeat", a))
+                    if not copied:
+                        found.append((*first, "copied", a))
+                        copied = True
+                else:
+                    if not mixed:
+                        found.append((*opener, "mixed", a))
+                        mixed = True
+                    content, first, copied = c, (doc, place), twin
+                    found += [(doc, place, "mixed", a)] + [(doc, place, "copied", a)] * twin
+            yield pd.DataFrame(found, columns=["doc", "place", "kind", "anchor"]).astype({"doc": "int64", "place": "int64", "anchor": "int64"})
+
+    return judge

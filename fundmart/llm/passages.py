@@ -68,7 +68,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     document and get one result.
     """
     own = anchors.keyed(docs)
-    events = materialize(anchors.judge_segments(anchors.find_segments(own, _units, WINDOW, ANCHOR_WORDS)), "passage_anchors")
+    events = materialize(anchors.judge_segments(anchors.find_segments(own, _units, WINDOW, ANCHOR_WORDS, copies=False), copies=False), "passage_anchors")
     mixed = own.join(anchors.places_by_doc(events, "mixed", ["mixed"]), "doc").select("doc", "tag", "text", "mixed")
     windows = mixed.mapInPandas(_extend, "h1 bigint, h2 bigint, doc bigint, place bigint")
     first = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc", "place")).alias("first")).select("first.*")

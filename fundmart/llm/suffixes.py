@@ -1,13 +1,14 @@
 """Exact substring de-duplication with a distributed, common-prefix-aware merge sort of suffixes.
 
 A string of ``WINDOW`` bytes repeats if its suffix shares that many bytes with a neighbour in sorted order. Winnowed
-anchors (see ``anchors``) first settle stretches that repeat as a whole and drop those that share nothing. The suffixes
-left over are sorted where their text is, those of one anchor next to each other. Each sorted run travels with the length of the prefix that neighbours share,
-its text front-coded. Runs that can hold equal suffixes meet in one task, where a loser tree merges them: it compares
-shared-prefix lengths first and reads bytes only behind the prefix that is known to be equal.
-
-An anchor in a widespread line has more suffixes than one task can merge. These are dealt by hashes of their own
-content instead: first by what neighbouring suffixes have in common, then, where that repeats, each by its own hash.
+anchors (see ``anchors``) first settle stretches that repeat as a whole and drop those that share nothing. The bytes around the
+other shared anchors are cut out of the texts once, and all later steps read only these. Suffixes whose hash occurs only once are
+dropped from them: first many neighbours at a time, by what these have in common, then one by one.
+
+Only suffixes that should repeat are sorted, so equal stretches collapse where they are and a widespread string stays small.
+Each sorted run travels with the length of the prefix that neighbours share, its text front-coded. Runs that can hold equal
+suffixes, since their neighbours have the same bytes in common, meet in one task, where a loser tree merges them: it compares shared-prefix lengths first and reads bytes only behind
+the prefix that is known to be equal. A suffix that has no equal there had a colliding hash and stays.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ ship_with_tasks(__name__)
 
 WINDOW = 400
 ANCHOR_BYTES = 32
-#: Segments whose suffixes one run holds at most, and suffixes that about one merge task gets.
-RUN_SEGMENTS = 500
+#: Different strings of neighbouring windows that one run holds at most, and suffixes that about one merge task gets.
+RUN_STRETCHES = 500
 SUFFIXES_PER_MERGE = 500_000
-#: Suffixes of one anchor that are merged at most; those of more common anchors are compared by hashes.
-SUFFIXES_PER_ANCHOR = 100_000
-#: Neighbouring suffixes that are first compared by what they have in common, then those left over one by one.
+#: Neighbouring suffixes that are hashed by what they have in common, pass by pass.
 NEIGHBOURS = (32, 1)
+STRETCHES_AT_ONCE = 2_000
 #: A sorted entry is its anchor's hash in eight bytes, then the window.
 ENTRY = 8 + WINDOW
+STRETCH = "doc bigint, place bigint, anchor bigint, text binary"
 RUN = (
     "bucket bigint, docs array<bigint>, places array<bigint>, keys array<bigint>, shared array<int>, rests array<binary>, "
     "suffixes array<int>, prefixes array<int>, twins array<int>"
@@ -149,36 +150,121 @@ def _play(a: list | None, b: list | None) -> tuple[list | None, list | None]:
     return a, b
 
 
-def _build_runs(buckets: int):
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: dict[int, list[tuple[bytes, int, int, int]]] = {}
-        for rows in batches:
-            for doc, tag, text, mixed, keys in rows.itertuples(index=False):
+def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes of all windows at the given places of each text."""
+    for rows in batches:
+        for part in even_parts(rows):
+            found = []
+            for doc, tag, text, mixed, keys in part.itertuples(index=False):
                 raw = to_bytes(text)
                 tags, start, count = unpack(np.asarray(mixed))
                 for own, first, n, place, key in zip(tags, start.tolist(), count.tolist(), mixed, keys, strict=True):
-                    if own != tag:
-                        continue
-                    run = waiting.setdefault(int(key) % buckets, [])
-                    run.append((raw[first : first + n - 1 + WINDOW], doc, place, key))
-                    if len(run) >= RUN_SEGMENTS:
-                        yield _run(int(key) % buckets, waiting.pop(int(key) % buckets))
+                    if own == tag:
+                        found.append((doc, place, key, raw[first : first + n - 1 + WINDOW]))
+            yield pd.DataFrame(found, columns=["doc", "place", "anchor", "text"])
+
+
+def cores(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """For up to ``width`` neighbouring windows of a stretch two hashes of the bytes they share, and which windows these are.
+
+    Neighbours are grouped by their distance from the anchor, so equal windows are in groups that share equal bytes.
+    """
+    rolling = [RollingHash(byte_hashes(np.frombuffer(b"".join(rows["text"]), dtype=np.uint8)), base) for base in BASES]
+    count = unpack(rows["place"].to_numpy())[2]
+    size = count - 1 + WINDOW
+    begin = np.cumsum(size) - size
+    anchor = begin
+    if width > 1:
+        at = begin[:, None] + np.arange(WINDOW - ANCHOR_BYTES + 1)
+        keys = rows["anchor"].to_numpy()[:, None]
+        anchor = begin + np.argmax(rolling[0].of(at, at + ANCHOR_BYTES).view(np.int64) == keys, axis=1)
+    stretch = np.repeat(np.arange(len(rows)), count)
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    window = begin[stretch] + offset
+    core = anchor[stretch] - (anchor[stretch] - window) // width * width
+    first = np.flatnonzero(np.r_[True, (np.diff(core) != 0) | (np.diff(stretch) != 0)])
+    h1, h2 = (r.of(core[first], core[first] + WINDOW - width + 1).view(np.int64) for r in rolling)
+    own = rows.iloc[stretch[first]]
+    block = offset[first] << anchors.COUNT_BITS | np.diff(np.r_[first, len(core)])
+    return pd.DataFrame({"h1": h1, "h2": h2, "doc": own["doc"].to_numpy(), "place": own["place"].to_numpy(), "block": block, "text": own["text"].to_numpy()})
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        for n in range(0, len(rows), STRETCHES_AT_ONCE):
+            yield rows[n : n + STRETCHES_AT_ONCE]
+
+
+def _hash_cores(width: int):
+    def hash_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _parts(batches):
+            yield cores(rows, width).drop(columns="text")
+
+    return hash_cores
+
+
+def _leave_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What is left of each stretch without the windows in ``lone``."""
+    for rows in batches:
+        found = []
+        for doc, place, anchor, text, lone in rows.itertuples(index=False):
+            tag, start, count = unpack(place)
+            stays = np.ones(count + 2, dtype=bool)
+            stays[0] = stays[-1] = False
+            for block in () if lone is None else lone.tolist():
+                first = 1 + (block >> anchors.COUNT_BITS)
+                stays[first : first + (block & ((1 << anchors.COUNT_BITS) - 1))] = False
+            for a, b in np.flatnonzero(stays[1:] != stays[:-1]).reshape(-1, 2).tolist():
+                found.append((doc, int(pack(tag, start + a, b - a)), anchor, text[a : b - 1 + WINDOW]))
+        yield pd.DataFrame(found, columns=["doc", "place", "anchor", "text"])
+
+
+def without_lone_windows(stretches: DataFrame, width: int) -> DataFrame:
+    """The parts of ``stretches`` whose windows may repeat, judged by what ``width`` neighbours have in common.
+
+    Only the members of a hash that occurs once are listed, so no task has to list the places of a widespread string.
+    """
+    hashes = stretches.mapInPandas(_hash_cores(width), "h1 bigint, h2 bigint, doc bigint, place bigint, block bigint")
+    counted = hashes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), *[F.min(name).alias(name) for name in ("doc", "place", "block")])
+    lone = counted.where("n = 1").groupBy("doc", "place").agg(F.collect_list("block").alias("lone"))
+    known = stretches.join(lone, ["doc", "place"], "left").select("doc", "place", "anchor", "text", "lone")
+    return materialize(known.mapInPandas(_leave_out, STRETCH), "shared_stretches")
+
+
+def _build_runs(buckets: int):
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Per bucket the different strings of neighbouring windows, each with where it was first seen and whether it came again.
+        waiting: dict[int, dict[tuple[bytes, int], list]] = {}
+        for rows in _parts(batches):
+            found = cores(rows, NEIGHBOURS[0])
+            tag, start, _ = unpack(found["place"].to_numpy())
+            first, size = found["block"].to_numpy() >> anchors.COUNT_BITS, unpack(found["block"].to_numpy())[2]
+            places = pack(tag, start + first, size).tolist()
+            for key, doc, text, place, a, n in zip(found["h1"].tolist(), found["doc"].tolist(), found["text"], places, first.tolist(), size.tolist(), strict=True):
+                run, own = waiting.setdefault(key % buckets, {}), text[a : a + n - 1 + WINDOW]
+                if (own, key) in run:
+                    run[own, key][2] = True
+                    continue
+                run[own, key] = [doc, place, False]
+                if len(run) >= RUN_STRETCHES:
+                    yield _run(key % buckets, waiting.pop(key % buckets))
         for bucket, run in waiting.items():
             yield _run(bucket, run)
 
     return build
 
 
-def _run(bucket: int, segments: list[tuple[bytes, int, int, int]]) -> pd.DataFrame:
-    texts, docs, places, keys = map(list, zip(*sorted(segments), strict=True))
+def _run(bucket: int, stretches: dict[tuple[bytes, int], list]) -> pd.DataFrame:
+    texts, keys, docs, places, again = map(list, zip(*sorted((*key, *seen) for key, seen in stretches.items()), strict=True))
     shared, rests = front_code(texts)
     order, prefixes, twins = sorted_run(texts, keys)
+    twins = np.union1d(twins, np.flatnonzero(np.asarray(again)[windows_of(texts)[0]])).astype(np.int64)
     columns = ["bucket", "docs", "places", "keys", "shared", "rests", "suffixes", "prefixes", "twins"]
     return pd.DataFrame([(bucket, docs, places, keys, shared, rests, order, prefixes, twins)], columns=columns)
 
 
 def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """The repeated windows of a bucket's runs, neighbours joined, as (doc, place)."""
+    """The windows in a bucket's runs that equal no other, neighbours joined, as (doc, place)."""
     runs, docs, tags, starts, sizes = [], [], [], [], []
     offset, repeated = 0, []
 
@@ -206,7 +292,7 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         last = n
     doc, tag, start, size = map(np.concatenate, (docs, tags, starts, sizes))
     ends = np.cumsum(size)
-    hit = np.flatnonzero(found)
+    hit = np.flatnonzero(~found[:offset])
     segment = np.searchsorted(ends, hit, side="right")
     opens = np.flatnonzero(np.r_[True, (np.diff(hit) != 1) | (np.diff(segment) != 0)]) if len(hit) else hit
     own = segment[opens]
@@ -214,77 +300,14 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[own], "place": places})
 
 
-def _single_windows(places: np.ndarray | None) -> np.ndarray:
-    """The places of all windows, one by one."""
-    tag, start, count = unpack(np.asarray([] if places is None else places, dtype=np.int64))
-    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return pack(np.repeat(tag, count), np.repeat(start, count) + offset, np.int64(1))
-
-
-def _hash_cores(width: int):
-    """Two hashes of the bytes that up to ``width`` neighbouring windows share, and the place of these windows.
-
-    Neighbours are grouped by their distance from the anchor, so equal windows are in groups that share equal bytes.
-    """
-
-    def hash_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for part in even_parts(rows):
-                yield pd.concat([cores(*row) for row in part.itertuples(index=False)])
-
-    def cores(doc: int, tag: int, text: str, common: np.ndarray, keys: np.ndarray, alone: np.ndarray | None) -> pd.DataFrame:
-        units = _units(text)
-        rolling = [RollingHash(units, base) for base in BASES]
-        tags, start, count = unpack(np.asarray(common))
-        start, count, keys = (x[tags == tag] for x in (start, count, np.asarray(keys)))
-        at = start[:, None] + np.arange(WINDOW - ANCHOR_BYTES + 1)
-        at = np.minimum(at, max(0, len(units) - ANCHOR_BYTES))
-        anchor = start + np.argmax(rolling[0].of(at, at + ANCHOR_BYTES).view(np.int64) == keys[:, None], axis=1)
-        window = unpack(_single_windows(pack(np.int64(tag), start, count)))[1]
-        segment = np.repeat(np.arange(len(start)), count)
-        settled = np.zeros(len(units) + 1, dtype=bool)
-        settled[: len(units)] = covered(len(units), *own_places(alone, tag))
-        window, segment = window[~settled[window]], segment[~settled[window]]
-        core = anchor[segment] - (anchor[segment] - window) // width * width
-        first = np.flatnonzero(np.r_[True, (np.diff(core) != 0) | (np.diff(segment) != 0)]) if len(core) else core
-        size = np.diff(np.r_[first, len(core)]) if len(core) else core
-        h1, h2 = (r.of(core[first], core[first] + WINDOW - width + 1).view(np.int64) for r in rolling)
-        return pd.DataFrame({"h1": h1, "h2": h2, "doc": doc, "place": pack(np.int64(tag), window[first], size)})
-
-    return hash_cores
-
-
-def _without_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for doc, common, alone in rows.itertuples(index=False):
-            yield pd.DataFrame({"place": np.setdiff1d(_single_windows(common), _single_windows(alone))}).assign(doc=doc)[["doc", "place"]]
-
-
-def repeated_around(common: DataFrame, own: DataFrame) -> DataFrame:
-    """The repeated windows, as (doc, place), of segments whose anchors are too common for one merge.
-
-    Windows are counted by hash, and the only one of its hash is alone. All others repeat, so no task has to list the
-    places of a widespread string.
-    """
-    listed = materialize(common.groupBy("doc").agg(F.collect_list("place").alias("common"), F.collect_list("anchor").alias("keys")), "common_anchors")
-    alone = own.sparkSession.createDataFrame([], "doc bigint, place bigint")
-    for width in NEIGHBOURS:
-        known = listed.join(alone.groupBy("doc").agg(F.collect_list("place").alias("alone")), "doc", "left")
-        texts = own.join(known, "doc").select("doc", "tag", "text", "common", "keys", "alone")
-        hashes = texts.mapInPandas(_hash_cores(width), "h1 bigint, h2 bigint, doc bigint, place bigint")
-        counted = hashes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
-        alone = alone.union(materialize(counted.where("n = 1").select("doc", "place"), "lone_suffixes"))
-    known = listed.join(alone.groupBy("doc").agg(F.collect_list("place").alias("alone")), "doc", "left")
-    return known.select("doc", "common", "alone").mapInPandas(_without_alone, "doc bigint, place bigint")
-
-
 @F.pandas_udf(fields(n_bytes=LongType(), n_removed=LongType(), n_spans=LongType(), kept=BinaryType()))
-def _cut(texts: pd.Series, tags: pd.Series, gone: pd.Series, found: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, tags: pd.Series, gone: pd.Series, found: pd.Series, lone: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, tag, *places in zip(texts, tags, gone, found, strict=True):
+    for text, tag, *places in zip(texts, tags, gone, found, lone, strict=True):
         raw = np.frombuffer(to_bytes(text), dtype=np.uint8)
-        (start, count), (more, counts) = (own_places(p, tag) for p in places)
-        drop = covered(len(raw), np.r_[start, more], np.r_[count, counts] + WINDOW - 1)
+        whole, shared, single = (covered(len(raw), *own_places(p, tag)) for p in places)
+        starts = np.flatnonzero(whole | (shared & ~single))
+        drop = covered(len(raw), starts, np.full(len(starts), WINDOW))
         spans = np.count_nonzero(np.diff(np.r_[False, drop].astype(np.int8)) == 1)
         rows.append((len(raw), int(drop.sum()), int(spans), raw[~drop].tobytes()))
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
@@ -298,26 +321,23 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     copies and lose all strings of that length.
     """
     own = anchors.keyed(docs)
-    events = materialize(anchors.judge_segments(anchors.find_segments(own, _units, WINDOW, ANCHOR_BYTES)), "suffix_anchors")
-    mixed = events.where("kind = 'mixed'")
-    size = F.sum(F.col("place").bitwiseAND(F.lit((1 << anchors.COUNT_BITS) - 1))).alias("size")
-    is_common = F.col("size") > SUFFIXES_PER_ANCHOR
-    sizes = mixed.groupBy("anchor").agg(size)
-    suffixes, n_common = sizes.agg(F.sum(F.when(~is_common, F.col("size"))), F.count_if(is_common)).first()
-    buckets = 1 + (suffixes or 0) // SUFFIXES_PER_MERGE
-    if n_common:
-        # At most one row for every SUFFIXES_PER_ANCHOR suffixes.
-        common = F.broadcast(materialize(sizes.where(is_common).select("anchor"), "common_anchors"))
-        around_common = repeated_around(mixed.join(common, "anchor", "left_semi"), own)
-        mixed = mixed.join(common, "anchor", "left_anti")
-    listed = mixed.groupBy("doc").agg(F.collect_list("place").alias("mixed"), F.collect_list("anchor").alias("keys"))
-    runs = own.join(listed, "doc").select("doc", "tag", "text", "mixed", "keys").mapInPandas(_build_runs(buckets), RUN)
-    merged = runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc bigint, place bigint")
-    if n_common:
-        merged = merged.union(around_common)
-    found = merged.groupBy("doc").agg(F.collect_list("place").alias("found"))
-    gone = anchors.places_by_doc(events, "gone", ["repeat", "copied"])
-    cut = own.join(gone.join(found, "doc", "full"), "doc", "left").select("doc_id", _cut("text", "tag", "gone", "found").alias("cut"))
+    events = materialize(anchors.judge_segments(anchors.find_segments(own, _units, WINDOW, ANCHOR_BYTES, copies=True), copies=True), "suffix_anchors")
+    listed = events.where("kind = 'mixed'").groupBy("doc").agg(F.collect_list("place").alias("mixed"), F.collect_list("anchor").alias("keys"))
+    cut_out = own.join(listed, "doc").select("doc", "tag", "text", "mixed", "keys").mapInPandas(_cut_out, STRETCH)
+    stretches = materialize(cut_out, "anchor_stretches")
+    for width in NEIGHBOURS:
+        stretches = without_lone_windows(stretches, width)
+
+    size = F.col("place").bitwiseAND(F.lit((1 << anchors.COUNT_BITS) - 1))
+    buckets = 1 + (stretches.agg(F.sum(size)).first()[0] or 0) // SUFFIXES_PER_MERGE
+    lone = stretches.mapInPandas(_build_runs(buckets), RUN).groupBy("bucket").applyInPandas(_merge_bucket, "doc bigint, place bigint")
+    places = [
+        anchors.places_by_doc(events, "gone", ["repeat", "copied"]),
+        stretches.groupBy("doc").agg(F.collect_list("place").alias("found")),
+        lone.groupBy("doc").agg(F.collect_list("place").alias("lone")),
+    ]
+    known = places[0].join(places[1], "doc", "full").join(places[2], "doc", "left")
+    cut = own.join(known, "doc", "left").select("doc_id", _cut("text", "tag", "gone", "found", "lone").alias("cut"))
     return cut.select("doc_id", "cut.*")
 
 

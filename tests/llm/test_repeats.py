@@ -86,6 +86,17 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
         assert report(documents(spark, [])).count() == 0
 
 
+def test_many_texts_without_an_id(spark):
+    texts = [(None, prose(n // 3, 60 + n // 40)) for n in range(600)]
+    numbered = [(n, text) for n, (_, text) in enumerate(texts)]
+    found = suffixes.substring_report(documents(spark, texts).repartition(5)).collect()
+    assert sorted(tuple(row[1:]) for row in found) == sorted(strings_left(numbered).values())
+    # Rows that repeat id and text are one document, whose passages start nowhere earlier.
+    texts = [(None, prose(n // 3, 60)) for n in range(600)] + [(n // 2, prose(300 + n // 2, 60)) for n in range(40)]
+    found = passages.passage_report(documents(spark, texts).repartition(5)).collect()
+    assert len(found) == 640 and {row.n_removed for row in found} == {0}
+
+
 def test_merge_orders_entries_and_reports_shared_prefixes():
     runs = [sorted_texts(k) for k in range(5)]
     entries = [[[0 if n == 0 else suffixes.shared_prefix(run[n - 1], text), text, (k, n), k] for n, text in enumerate(run)] for k, run in enumerate(runs)]
