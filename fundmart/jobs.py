@@ -19,6 +19,7 @@ from fundmart.operators.relational import union_all
 from fundmart.plans import (
     analyses,
     attributes,
+    baskets,
     clean,
     clusters,
     deliveries,
@@ -26,11 +27,15 @@ from fundmart.plans import (
     gains,
     holdings,
     investors,
+    names,
     nav,
     profiles,
     quality,
     reports,
+    risk,
     sip,
+    statements,
+    style,
     warehouse,
 )
 from fundmart.published import current_folders, write_and_publish
@@ -600,6 +605,16 @@ def stream_nav_fetches(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.stream_nav_fetches(spark, data_dir, out_dir)
 
 
+def stream_nav_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gap-free price series kept up to date while prices arrive."""
+    return ingest.stream_nav_history(spark, data_dir, out_dir)
+
+
+def stream_activity_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bursts of activity per investor, followed while transactions arrive."""
+    return ingest.stream_activity_bursts(spark, data_dir, out_dir)
+
+
 # ---- investors' plans, profiles and gains -------------------------------------------------------------------------
 
 
@@ -644,6 +659,50 @@ def build_investor_dimension(spark: SparkSession, data_dir: str, out_dir: str |
     return warehouse.read_table(spark, out_dir, "dim_investor")
 
 
+def investor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's profile as periods of validity."""
+    return profiles.profile_history(_valid_tx(_raw(spark, data_dir)))
+
+
+def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and value of all schemes of an investor, for every month with a transaction."""
+    raw = _raw(spark, data_dir)
+    nav_daily = clean.clean_nav_history(raw.nav_history)
+    return statements.investor_statements(_ledger(raw, nav_daily), nav_daily)
+
+
+def investor_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each investor could lose in one day, from today's holdings and all past trading days."""
+    raw = _raw(spark, data_dir)
+    nav_daily = clean.clean_nav_history(raw.nav_history)
+    portfolio = investors.investor_portfolio_value(_ledger(raw, nav_daily), nav_daily)
+    return risk.investor_value_at_risk(portfolio, raw.nav_history, nav_daily)
+
+
+def nav_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions booked at prices that fetched answers have since restated, and the units to correct."""
+    raw = _raw(spark, data_dir)
+    restated = fetches.refresh_nav_from_fetches(raw.nav_history, raw.nav_fetches)
+    return statements.nav_restatement_impact(_valid_tx(raw), clean.clean_nav_history(raw.nav_history), restated)
+
+
+def match_returned_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheme that each fetched price history belongs to by its name."""
+    raw = _raw(spark, data_dir)
+    return names.match_returned_names(raw.nav_fetches, raw.fund_master)
+
+
+def scheme_style_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of market indices that follows each scheme's weekly returns best."""
+    raw = _raw(spark, data_dir)
+    return style.scheme_style_mix(clean.clean_nav_history(raw.nav_history), clean.clean_benchmarks(raw.benchmark_indices))
+
+
+def schemes_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of schemes that many investors buy together."""
+    return baskets.schemes_bought_together(_clean_tx(_raw(spark, data_dir)), min_share)
+
+
 def check_supplied_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplied performance figures beside those computed from prices and index levels."""
     raw = _raw(spark, data_dir)

@@ -1,8 +1,8 @@
-"""One consolidated profile per investor from the descriptive columns that every transaction repeats."""
+"""Investor profiles, consolidated and over time, from the descriptive columns that every transaction repeats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions.text import composed
@@ -34,3 +34,30 @@ def investor_dimension(valid_tx: DataFrame) -> DataFrame:
     return settled.select(
         "investor_id", *[F.col(c)["value"].alias(c) for c in PROFILE_COLUMNS], "first_date", "last_date", conflicting.alias("conflicting_columns")
     )
+
+
+def profile_history(valid_tx: DataFrame) -> DataFrame:
+    """Each investor's profile as periods of validity, with the number of transactions in each.
+
+    A column's value on a day is the one given that day (the smallest of several), else the latest earlier one, else the
+    first later one. A period lasts until the day before any column changes; the latest one has no end. Transactions of a day
+    collapse before the shuffle, so the windows get at most one row per investor and day.
+    """
+    columns = [*PROFILE_COLUMNS, "kyc_status"]
+    income = F.col("annual_income_lakh")
+    given = valid_tx.withColumns({"annual_income_lakh": F.when(~F.isnan(income), income), "city": composed("city")})
+    days = given.groupBy("investor_id", F.col("transaction_date").alias("valid_from")).agg(
+        *[F.min(c).alias(c) for c in columns], F.count(F.lit(1)).alias("n_transactions")
+    )
+    order = Window.partitionBy("investor_id").orderBy("valid_from")
+    until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    filled = days.withColumns({c: F.coalesce(F.last(c, True).over(until), F.first(c, True).over(onwards)) for c in columns})
+    profile = F.struct(*columns)
+    changed = filled.withColumn("changed", (~profile.eqNullSafe(F.lag(profile).over(order))).cast("int"))
+    periods = changed.withColumn("period", F.sum("changed").over(until)).groupBy("investor_id", "period").agg(
+        F.min("valid_from").alias("valid_from"), *[F.min(c).alias(c) for c in columns], F.sum("n_transactions").alias("n_transactions")
+    )
+    return periods.select(
+        "investor_id", "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"), *columns, "n_transactions"
+    )

@@ -13,16 +13,24 @@ goes on, and ``spark.streams.active`` lists it).
 * ``stream_nav_fetches`` upserts the latest fetched price per scheme and day into a price table bucketed by
   scheme. Each batch writes the buckets it touches to a new folder and then publishes them together, so a stop at any
   point leaves whole buckets; the merge keeps the newest answer, so replaying a batch changes nothing.
+* ``stream_nav_history`` and ``stream_activity_bursts`` keep the gap-free price series and the bursts of activity of each
+  investor in such tables. However late a row is, its bucket is merged and written anew, so there is no watermark
+  beyond which rows are lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions.numeric import exact_decimal, round_mean, round_sum
+from fundmart.operators.timeseries import fill_daily
 from fundmart.plans import clean
 from fundmart.plans.fetches import fetched_prices
+from fundmart.plans.investors import PURCHASE_TYPES, REDEMPTION
 from fundmart.published import current_folders, new_folder, publish
 from fundmart.sources.tables import raw_path
 from fundmart.storage import materialize, output_folder
@@ -110,22 +118,32 @@ def best_fetched_prices(fetches: DataFrame) -> DataFrame:
     return best_of(fetched_prices(fetches))
 
 
-def upsert_prices(spark: SparkSession, updates: DataFrame, table: str, buckets: int = PRICE_BUCKETS) -> None:
-    """Merge ``updates`` into the bucketed price table at ``table``: for every scheme and day the newest
-    answer wins. Only the buckets present in ``updates`` are read and written anew."""
-    bucket = F.pmod(F.col("amfi_code"), F.lit(buckets)).cast("int")
-    updates = materialize(updates, "price_updates")
+def merge_buckets(
+    spark: SparkSession, updates: DataFrame, table: str, number: Column, buckets: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> None:
+    """Merge ``updates`` into the table at ``table``, whose rows are dealt over buckets by ``number``.
+
+    ``merge`` makes the new rows from the stored ones (None at first) and the updates. Only the buckets present in the
+    updates are read and written anew.
+    """
+    bucket = F.pmod(number, F.lit(buckets)).cast("int")
+    updates = materialize(updates, "stream_updates")
     touched = [f"bucket={r.bucket}" for r in updates.select(bucket.alias("bucket")).distinct().collect()]
     if not touched:
         return
     folders = current_folders(spark, table)
     loaded = [folders[name] for name in touched if name in folders]
-    merged = best_of(spark.read.parquet(*loaded).unionByName(updates)) if loaded else updates
-    folder = new_folder("prices")
+    merged = merge(spark.read.parquet(*loaded) if loaded else None, updates)
+    folder = new_folder("rows")
     merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table}/{folder}")
     publish(spark, table, {name: f"{folder}/{name}" for name in touched})
 
 
+def upsert_prices(spark: SparkSession, updates: DataFrame, table: str, buckets: int = PRICE_BUCKETS) -> None:
+    """Merge ``updates`` into the bucketed price table at ``table``: for every scheme and day the newest answer wins."""
+    merge_buckets(spark, updates, table, F.col("amfi_code"), buckets, lambda old, new: best_of(old.unionByName(new)) if old else new)
+
+
 def best_of(prices: DataFrame) -> DataFrame:
     """Newest answer per scheme and day."""
     best = prices.groupBy("amfi_code", "date").agg(
@@ -153,3 +171,81 @@ def stream_nav_fetches(
     if not folders:
         return spark.createDataFrame([], "amfi_code bigint, date date, nav double, fetch_id bigint")
     return spark.read.parquet(*folders.values()).select("amfi_code", "date", "nav", "fetch_id")
+
+
+def _filled_with(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The price series of the stored and the new prices; carried days are made anew."""
+    if old:
+        new = old.where(~F.col("is_carried")).select("amfi_code", "date", "nav").unionByName(new)
+    own = new.groupBy("amfi_code", "date").agg(F.min("nav").alias("nav"))
+    filled = fill_daily(own, "amfi_code", "date", ["nav"], marker="is_own")
+    return filled.select("amfi_code", "date", "nav", (~F.col("is_own")).alias("is_carried"))
+
+
+def stream_nav_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, available_now: bool = True, buckets: int = PRICE_BUCKETS
+) -> DataFrame:
+    """Keep the gap-free daily price series up to date while prices arrive in any order: ``(amfi_code, date, nav, is_carried)``."""
+    out, checkpoint = _folders(spark, "stream_nav_history", out_dir)
+    table = f"{out}/nav_history"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_buckets(spark, clean.valid_prices(batch), table, F.col("amfi_code"), buckets, _filled_with)
+
+    stream = landing_source(spark, data_dir, "nav_history")
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
+    folders = current_folders(spark, table)
+    if not folders:
+        return spark.createDataFrame([], "amfi_code bigint, date date, nav double, is_carried boolean")
+    return spark.read.parquet(*folders.values())
+
+
+# Days between two transactions of one burst at most, and buckets of investors.
+BURST_GAP_DAYS = 7
+INVESTOR_BUCKETS = 32
+DAY = "transaction_date", "amfi_code", "batch", "n", "bought", "redeemed"
+
+
+def _bursts_with(gap_days: int, old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Bursts of the stored and the new days. A batch that comes again after a stop replaces what it left."""
+    if old:
+        batch = new.agg(F.max("batch")).first()[0]
+        known = old.select("investor_id", F.inline("days")).where(F.col("batch") != batch)
+        new = known.unionByName(new.select("investor_id", *DAY))
+    order = Window.partitionBy("investor_id").orderBy("transaction_date")
+    opens = F.coalesce(F.datediff("transaction_date", F.lag("transaction_date").over(order)) > gap_days, F.lit(True)).cast("int")
+    until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return new.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(until)).groupBy("investor_id", "burst").agg(
+        F.min("transaction_date").alias("start_date"), F.max("transaction_date").alias("end_date"), F.sum("n").alias("n_transactions"),
+        F.count_distinct("amfi_code").alias("n_schemes"), F.sum("bought").alias("bought_inr"), F.sum("redeemed").alias("redeemed_inr"),
+        F.collect_list(F.struct(*DAY)).alias("days"),
+    ).drop("burst")
+
+
+def stream_activity_bursts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, available_now: bool = True, gap_days: int = BURST_GAP_DAYS
+) -> DataFrame:
+    """Runs of an investor's transactions at most ``gap_days`` apart, kept up to date while transactions arrive in any order.
+
+    Transactions are summed per investor, scheme and day first. Each burst keeps these sums, from which a late row can join it to another.
+    """
+    out, checkpoint = _folders(spark, "stream_activity_bursts", out_dir)
+    table = f"{out}/activity_bursts"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        kind, amount = F.col("transaction_type"), F.col("amount_inr")
+        days = clean.valid_transactions(clean.clean_transactions(batch)).groupBy("investor_id", "transaction_date", "amfi_code").agg(
+            F.lit(batch_id).cast("long").alias("batch"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(kind.isin(PURCHASE_TYPES), amount).otherwise(0.0)).alias("bought"),
+            F.sum(F.when(kind == REDEMPTION, amount).otherwise(0.0)).alias("redeemed"),
+        )
+        merge_buckets(spark, days, table, F.xxhash64("investor_id"), INVESTOR_BUCKETS, partial(_bursts_with, gap_days))
+
+    stream = landing_source(spark, data_dir, "investor_transactions")
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
+    folders = current_folders(spark, table)
+    columns = "investor_id string, start_date date, end_date date, n_transactions bigint, n_schemes bigint, bought_inr double, redeemed_inr double"
+    if not folders:
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(*folders.values()).drop("days")

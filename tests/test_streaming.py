@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fundmart.plans import clean
 from fundmart.plans.oracles import oracle_sql
 from fundmart.published import current_folders
 from fundmart.streaming import ingest
@@ -85,3 +86,53 @@ def test_continuous_mode_returns_after_landed_files_and_keeps_running(spark, odd
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def _restarted(spark, odd_dir, tmp_path, job, name):
+    """The job's table after its input landed in three parts, in another order than its dates, with a stop after each."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for part in (2, 0, 1):
+        _land(spark, odd_dir, landing, name, part, 3)
+        found = job(spark, landing, out).collect()
+    assert sorted(map(tuple, job(spark, landing, out).collect())) == sorted(map(tuple, found))
+    return found
+
+
+def test_streamed_price_series_equals_the_cleaned_one(spark, odd_dir, tmp_path):
+    found = _restarted(spark, odd_dir, tmp_path, ingest.stream_nav_history, "nav_history")
+    raw = spark.read.parquet(f"{odd_dir}/nav_history.parquet")
+    own = {(row.amfi_code, row.date) for row in clean.valid_prices(raw).collect()}
+    expected = {(row.amfi_code, row.date, row.nav, (row.amfi_code, row.date) not in own) for row in clean.clean_nav_history(raw).collect()}
+    assert len(found) == len(expected) and {(row.amfi_code, row.date, row.nav, row.is_carried) for row in found} == expected
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark, odd_dir, tmp_path):
+    found = _restarted(spark, odd_dir, tmp_path, ingest.stream_activity_bursts, "investor_transactions")
+    rows = clean.valid_transactions(clean.clean_transactions(spark.read.parquet(f"{odd_dir}/investor_transactions.parquet"))).collect()
+    bursts = []
+    for row in sorted(rows, key=lambda row: (row.investor_id, row.transaction_date)):
+        last = bursts[-1][-1] if bursts else None
+        if last and last.investor_id == row.investor_id and (row.transaction_date - last.transaction_date).days <= 7:
+            bursts[-1].append(row)
+        else:
+            bursts.append([row])
+    expected = {}
+    for own in bursts:
+        sold = sum(row.amount_inr for row in own if row.transaction_type == "Redemption")
+        figures = (len(own), len({row.amfi_code for row in own}), sum(row.amount_inr for row in own) - sold, sold)
+        expected[own[0].investor_id, own[0].transaction_date, own[-1].transaction_date] = figures
+    assert len(found) == len(expected)
+    for row in found:
+        assert tuple(row)[3:] == pytest.approx(expected[tuple(row)[:3]], rel=1e-9, abs=1e-6)
+
+
+def test_repeated_batch_replaces_what_it_left(spark, tmp_path):
+    columns = "investor_id string, transaction_date date, amfi_code long, batch long, n long, bought double, redeemed double"
+
+    def days(batch, *numbers):
+        return spark.createDataFrame([("a", dt.date(2024, 1, day), 7, batch, 1, 5.0, 0.0) for day in numbers], columns)
+
+    first = ingest._bursts_with(7, None, days(0, 1, 20))
+    for _ in range(2):
+        first = ingest._bursts_with(7, first, days(1, 8, 14))
+    assert [(row.start_date.day, row.end_date.day, row.n_transactions, row.bought_inr) for row in first.collect()] == [(1, 20, 4, 20.0)]
