@@ -128,6 +128,27 @@ def test_article_is_kept_and_its_surroundings_are_not(spark):
     assert [r.n_chars for r in page_texts(pages).orderBy("page_id").collect()] == [len(main_text(page)), 0]
 
 
+def test_articles_in_unusual_markup():
+    story = [f"{prose(60 + n, 30).capitalize()}." for n in range(6)]
+    blocks, whole = "".join(f"<p>{text}</p>" for text in story), "\n\n".join(story)
+    links = "".join(f'<p><a href="{n}">See part {n}</a></p>' for n in range(3))
+    menu = "".join(f'<li><a href="{n}">Topic {n}</a>' for n in range(9))
+    pages = {
+        f"<ul>{menu}</ul><div>{blocks}</div><article><h2>Next</h2><p>A short teaser.</p></article>": whole,
+        f'<form action="/"><div>{menu}</div><div>{blocks}</div><input name="state"></form>': whole,
+        f'<p class="notice">We use cookies.{blocks}': whole,
+        f'<ul><li class="share">Share this<li>{story[0]}</ul>{blocks}': story[0] + "\n\n" + whole,
+        f'<article class="ad-free">{blocks}</article>': whole,
+        f"<div>{blocks}{links}{blocks}</div>": "\n\n".join([whole, "See part 0", "See part 1", "See part 2", whole]),
+        f'<article>{blocks}<form><label>Your mail</label><input></form></article><article class="comment"><p>{story[0]}</article>': whole,
+        f'<div>{blocks}</div><div class="comments">{blocks}{blocks}</div><form><p>Search</form>': whole,
+        '<form><label>Name</label><input><label>Password</label><input></form>': "",
+        "<p></p>": "",
+    }
+    for page, text in pages.items():
+        assert main_text(page) == text, page[:80]
+
+
 def test_secrets_are_found_after_a_job_that_observed_metrics(spark):
     seen = Observation("rows_seen")
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
