@@ -4,7 +4,8 @@ A block of text matches a notice when it holds at least ``CONTAINMENT`` of the n
 run across line breaks and are in proportion to the notice, so each notice lies in one block as a whole. Words are
 ordered by how rare they are in the corpus. A block and a notice that share enough words must share one within their
 first few rarest words (prefix filter), a block needs enough words at all (length filter), and the places of a shared
-word in both orders bound how much can still be shared (positional filter). Only pairs that pass are compared.
+word in both orders bound how much can still be shared (positional filter). Only pairs that pass are compared. Most words of a
+short notice are common to all licenses, so it must also name its license in so many words.
 """
 
 from __future__ import annotations
@@ -38,6 +39,26 @@ _BSD_DISCLAIMER = (
     "interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence "
     "or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
 )
+_GNU_TERMS = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free "
+    "Software Foundation, either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope "
+    "that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular "
+    "purpose. See the GNU {1} for more details."
+)
+#: Distinct words of a short notice at most, and the phrases of which one must stand in the text for it to count.
+SHORT = 16
+NAMES = {
+    "mit": ["mit license", "under the mit"],
+    "apache": ["apache license", "under the apache"],
+    "gpl": ["general public license"],
+    "lgpl": ["lesser general public license"],
+    "mpl": ["mozilla public license"],
+    "bsd": ["bsd license", "bsd 3 clause"],
+    "cc-by": ["cc by"],
+    "cc-by-sa": ["cc by sa"],
+    "cc-by-nc": ["cc by nc", "attribution noncommercial"],
+    "proprietary": ["all rights reserved"],
+}
 #: Customary notices and full texts of well-known licenses, and their labels.
 NOTICES = [
     ("mit", "Released under the MIT License"),
@@ -59,6 +80,16 @@ NOTICES = [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
         "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    (
+        "apache",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+        "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
+        "either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    ("gpl", _GNU_TERMS.format("program", "General Public License", "3")),
+    ("gpl", _GNU_TERMS.format("program", "General Public License", "2")),
+    ("lgpl", _GNU_TERMS.format("library", "Lesser General Public License", "3")),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -131,6 +162,12 @@ def _is_part_of_another(match: Column, matches: Column) -> Column:
     )
 
 
+def _is_named(match: Column, named: Column) -> Column:
+    """Whether a match is of a long notice, or the text has one of the license's names and the block all words of it."""
+    known = F.exists(named, lambda name: (name["label"] == match["label"]) & (F.size(F.array_except(F.split(name["phrase"], " "), match["common"])) == 0))
+    return (match["size"] > SHORT) | ~match["label"].isin(list(NAMES)) | known
+
+
 def matching_notices(lines: DataFrame, notices: list[tuple[str, str]], containment: float = CONTAINMENT) -> DataFrame:
     """Every (row, line, label, share, size, common) for which a line of ``lines`` (row, line, words) holds enough of a notice.
 
@@ -200,6 +237,8 @@ def license_report(docs: DataFrame, notices: list[tuple[str, str]] | None = None
     found = F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0)))
     labels = [F.when(F.exists("found", _starts_with(phrase)), F.lit(label)) for phrase, label in PHRASES.items()]
     n_base = F.size("found").cast("long")
+    names = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(phrase).alias("phrase")) for label, phrases in NAMES.items() for phrase in phrases])
+    line = F.col("line")
     base = scanned.withColumn("found", found).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -208,6 +247,7 @@ def license_report(docs: DataFrame, notices: list[tuple[str, str]] | None = None
         F.when(n_base > 0, _spaces(F.element_at("pieces", 1)) - 1).cast("long").alias("first_word"),
         F.when(n_base > 0, F.col("n_words") - _spaces(F.element_at("pieces", -1))).cast("long").alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base"),
+        F.filter(names, lambda name: line.contains(F.concat(F.lit(" "), name["phrase"], F.lit(" ")))).alias("named"),
         *[blocks_for(length, own).alias(f"blocks_{length}") for length, own in lengths.items()],
     )
     base = materialize(base, "license_scan")  # fixes the row numbers
@@ -215,8 +255,9 @@ def license_report(docs: DataFrame, notices: list[tuple[str, str]] | None = None
     for length, own in lengths.items():
         blocks = base.select("row", F.explode(f"blocks_{length}").alias("block")).select("row", F.col("block.at").alias("line"), "block.words")
         matches.append(matching_notices(blocks, own).withColumn("length", F.lit(2 * length)))
-    match = F.struct("label", "share", "common", "length", F.col("line").alias("at"))
-    by_row = reduce(DataFrame.union, matches).groupBy("row").agg(F.collect_set(match).alias("all"))
+    match = F.struct("label", "share", "size", "common", "length", F.col("line").alias("at"))
+    by_row = reduce(DataFrame.union, matches).groupBy("row").agg(F.collect_set(match).alias("every"))
+    by_row = by_row.join(base.select("row", "named"), "row").withColumn("all", F.filter("every", lambda match: _is_named(match, F.col("named"))))
     own = F.filter("all", lambda match: ~_is_part_of_another(match, F.col("all")))
     best = by_row.select("row", F.array_distinct(F.transform(own, lambda m: m["label"])).alias("more"), F.array_max(F.transform(own, lambda m: m["share"])).alias("share"))
     return base.join(best, "row", "left").select(

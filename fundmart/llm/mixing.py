@@ -141,12 +141,15 @@ def copies(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with every document repeated as often as the mix takes it, in its own columns."""
-    size = free_name(docs, "size")
-    plan = copies(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).where("copies > 0")
-    times, copy = free_name(docs, "copies"), free_name(docs, "copy")
-    plan = plan.select(F.col("doc_id").alias(size + "_id"), F.col("source").alias(size + "_source"), F.col("copies").alias(times))
-    same = F.col("doc_id").eqNullSafe(F.col(size + "_id")) & F.col("source").eqNullSafe(F.col(size + "_source"))
+    """``docs`` with every document repeated as often as the mix takes it, in its own columns.
+
+    Documents with a null or empty text have no words and are left out. Rows that repeat id and source are taken alike.
+    """
+    doc, source, times, copy = (free_name(docs, name) for name in ("taken_doc", "taken_source", "taken_times", "taken_copy"))
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
+    plan = copies(sized).where("copies > 0")
+    plan = plan.select(F.col("doc_id").alias(doc), F.col("source").alias(source), F.col("copies").alias(times))
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & F.col("source").eqNullSafe(F.col(source))
     taken = docs.join(plan, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
     return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
 

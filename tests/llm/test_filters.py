@@ -67,6 +67,25 @@ def test_license_phrases_and_notices(spark):
     assert found[5][1] == 0
 
 
+def test_other_licenses_are_not_mistaken(spark):
+    others = [
+        "Licensed under the ISC License", "Released under the GPL license", "Licensed under the same license",
+        "Human rights groups said all seats were reserved", "Er fuhr mit dem Rad. Licensed under the ISC License",
+    ]
+    named = {
+        "apache": next(text for label, text in licenses.NOTICES if label == "apache" and len(text) > 400),
+        "gpl": licenses._GNU_TERMS.format("program", "General Public License", "3"),
+        "lgpl": licenses._GNU_TERMS.format("library", "Lesser General Public License", "3"),
+        "mit": "Released under the MIT license",
+        "proprietary": "(c) All rights reserved.",
+    }
+    texts = [*enumerate(others), *((100 + n, f"{prose(80, 30)}\n{text}\n{prose(81, 30)}") for n, text in enumerate(named.values()))]
+    found = {row.doc_id: row for row in licenses.license_report(documents(spark, texts)).collect()}
+    assert {found[n].labels for n in range(len(others))} == {""}
+    for n, label in enumerate(named):
+        assert set(found[100 + n].labels.split(",")) - set(found[100 + n].base_labels.split(",")) <= {label} and label in found[100 + n].labels
+
+
 def test_license_notices_are_found_across_lines(spark):
     mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed"
     bsd = next(text for label, text in licenses.NOTICES if label == "bsd" and len(text) > 1000)

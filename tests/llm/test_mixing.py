@@ -33,3 +33,5 @@ def test_odd_rows(spark):
     assert mixing.mix_report(documents(spark, [])).count() == 0
     docs = documents(spark, texts).withColumnRenamed("lang", "copies")
     assert mixing.mix(docs).columns == docs.columns
+    clashing = docs.selectExpr("*", "1 AS size", "2 AS size_id", "3 AS taken_doc", "4 AS taken_doc_")
+    assert mixing.mix(clashing).columns == clashing.columns and mixing.mix(clashing).count() == mixing.mix(docs).count()
