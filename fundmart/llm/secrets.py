@@ -1,6 +1,6 @@
 """Secret scans: candidate strings judged by a random forest that is trained from labelled findings.
 
-Long unbroken strings with a digit are candidates. Most are harmless (account numbers, file names, checksums), so a
+Long unbroken strings with a digit are candidates, and so is any longer word assigned to a name for secrets. Most are harmless (account numbers, file names, checksums), so a
 forest on their length, their changes between letters and digits, the share of dictionary words in them, signs of a
 path and the neighbouring words tells secrets from false alarms.
 """
@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from fundmart.llm.text import free_name
 from fundmart.storage import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
 #: Characters of text kept on each side of a candidate.
 CONTEXT = 40
 SECRET_WORDS = "token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|auth"
+#: A name for secrets and what stands between it and its value.
+_ASSIGNED = f"(?i:{SECRET_WORDS})[\"'`]? ?[:=][ \"'`]{{0,3}}"
+#: A value ends at a quote, and a name at the sign that assigns to it. The short look back comes first since it is cheap.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+    f"|(?<=[:=][ \"'`]{{0,3}})(?<={_ASSIGNED})[^\\s\"'`:=,;<>()]{{6,}}"
+)
 #: Words that make up names, paths and placeholders rather than random strings.
 DICTIONARY = (
     "access|account|admin|article|backup|build|client|code|config|content|data|date|default|demo|download|dummy|email|error|"
@@ -79,13 +85,15 @@ def _share(text: Column, others: str) -> Column:
 def label_by_context(findings: DataFrame) -> DataFrame:
     """The findings whose context settles what they are, with a ``secret`` label of 1 or 0.
 
-    A quoted mixed string assigned to a name for secrets is one. Pure numbers, strings inside a path and strings made
-    up mostly of dictionary words are not. The others stay unlabelled and are left to the forest.
+    A quoted string assigned to a name for secrets is one. Pure numbers, strings inside a path and strings made up mostly
+    of dictionary words are not. The others stay unlabelled and are left to the forest. Settings files have no quotes, so
+    each secret of letters and digits counts a second time without them.
     """
-    mixed = (F.col("letters") > 0) & (F.col("letters") < 1)
-    secret = (F.col("secret_word") == 1) & (F.col("assigned") == 1) & (F.col("quoted") == 1) & mixed & (F.col("in_dictionary") < 0.3)
+    is_assigned = (F.col("secret_word") == 1) & (F.col("assigned") == 1)
+    secret = is_assigned & (F.col("quoted") == 1) & (F.col("letters") > 0) & (F.col("in_dictionary") < 0.3)
     harmless = (F.col("letters") == 0) | (F.col("slashes") > 0.1) | (F.col("in_dictionary") > 0.6)
-    return findings.withColumn("secret", F.when(secret, 1.0).when(harmless & (F.col("assigned") == 0), 0.0)).where("secret IS NOT NULL")
+    labelled = findings.withColumn("secret", F.when(secret, 1.0).when(harmless & (F.col("assigned") == 0), 0.0)).where("secret IS NOT NULL")
+    return labelled.unionByName(labelled.where("secret = 1 AND letters < 1").withColumn("quoted", F.lit(0.0)))
 
 
 def score_findings(findings: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -94,7 +102,7 @@ def score_findings(findings: DataFrame, labelled: DataFrame, rows: int = TRAININ
     ``labelled`` has the same features and ``secret`` (1 or 0); at most ``rows`` of each label are used. If a label is
     missing nothing can be learned, and every finding gets the only label there is, or 0 without any.
     """
-    order = [F.xxhash64("candidate", "before"), "candidate", "before"]
+    order = [F.xxhash64("candidate", "before"), "candidate", "before", "quoted"]
     chosen = [labelled.where(F.col("secret") == kind).select("secret", "candidate", "before", *FEATURES).orderBy(*order).limit(rows) for kind in (0, 1)]
     training = materialize(chosen[0].union(chosen[1]), "secret_training")
     kinds = [row[0] for row in training.select("secret").distinct().collect()]
@@ -121,7 +129,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` with every secret in a text replaced by a mark and every other document as it is, in its own columns."""
+    """``docs`` with every secret in a text replaced by a mark and every other document as it is, in its own columns.
+
+    Null and empty texts stay as they are, and repeated rows are redacted alike.
+    """
     secrets, key = free_name(docs, "secrets"), free_name(docs, "secret_doc")
     found = scan(docs.select("doc_id", "text"), labelled).where("is_secret")
     found = found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("candidate").alias(secrets))

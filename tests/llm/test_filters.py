@@ -134,6 +134,20 @@ def test_secrets_are_redacted_and_numbers_stay(spark):
     assert secrets.secret_report(documents(spark, odd_texts()[:3])).count() == 0
 
 
+def test_secrets_of_every_written_form_are_found(spark):
+    # Made-up secrets: quoted ones to learn from, then the same kind unquoted, short, and of letters only.
+    key = [hashlib.sha1(str(n).encode()).hexdigest()[: 20 + n % 20] for n in range(60)]
+    texts = [(n, f'password = "{value}" and so on') for n, value in enumerate(key[:50])]
+    texts += [(100 + n, f"see invoice {4000_0000_0000_0000 + 7919 * n} or path/to/some/file_{n}_of_many.txt") for n in range(50)]
+    forms = {200: "API_KEY={}", 201: "token: {}", 202: 'passwd="{}"', 203: "DB_PASSWORD={}\nUSER=someone"}
+    texts += [(doc, form.format(value)) for (doc, form), value in zip(forms.items(), key[50:], strict=False)]
+    texts += [(300, 'password = "Xk29fj3kd8"'), (301, "The secret: nobody knows it."), (302, "token ring networks = old")]
+    clean = {row.doc_id: row.text for row in secrets.redact(documents(spark, texts)).collect()}
+    assert {doc: clean[doc] for doc in forms} == {doc: form.format("<secret>") for doc, form in forms.items()}
+    assert clean[300] == 'password = "<secret>"' and clean[302] == texts[-1][1]
+    assert all(clean[doc] == text for doc, text in texts[50:100])
+
+
 def test_article_is_kept_and_its_surroundings_are_not(spark):
     page = (
         '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy'
