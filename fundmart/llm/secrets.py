@@ -21,10 +21,10 @@ CONTEXT = 40
 SECRET_WORDS = "token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|auth"
 #: A name for secrets and what stands between it and its value.
 _ASSIGNED = f"(?i:{SECRET_WORDS})[\"'`]? ?[:=][ \"'`]{{0,3}}"
-#: A value ends at a quote, and a name at the sign that assigns to it. The short look back comes first since it is cheap.
+#: A value ends at a quote, and a name at the sign that assigns to it. Without a quote before it a value needs a digit, or it is prose. The short look back comes first since it is cheap.
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-    f"|(?<=[:=][ \"'`]{{0,3}})(?<={_ASSIGNED})[^\\s\"'`:=,;<>()]{{6,}}"
+    f"|(?<=[:=][ \"'`]{{0,3}})(?<={_ASSIGNED})(?:(?<=[\"'`])|(?=[^\\s\"'`:=,;<>()0-9]*[0-9]))[^\\s\"'`:=,;<>()]{{6,}}"
 )
 #: Words that make up names, paths and placeholders rather than random strings.
 DICTIONARY = (

@@ -144,7 +144,7 @@ def test_secrets_of_every_written_form_are_found(spark):
     texts += [(300, 'password = "Xk29fj3kd8"'), (301, "The secret: nobody knows it."), (302, "token ring networks = old")]
     clean = {row.doc_id: row.text for row in secrets.redact(documents(spark, texts)).collect()}
     assert {doc: clean[doc] for doc in forms} == {doc: form.format("<secret>") for doc, form in forms.items()}
-    assert clean[300] == 'password = "<secret>"' and clean[302] == texts[-1][1]
+    assert clean[300] == 'password = "<secret>"' and clean[301] == texts[-2][1] and clean[302] == texts[-1][1]
     assert all(clean[doc] == text for doc, text in texts[50:100])
 
 
