@@ -31,6 +31,7 @@ from fundmart.plans import (
     nav,
     profiles,
     quality,
+    reach,
     reports,
     risk,
     sip,
@@ -43,7 +44,7 @@ from fundmart.schemas import EXPENSE_RATIO_RANGE, RAW_DATASETS
 from fundmart.sources import fetch
 from fundmart.sources.sinks import describe_csv, write_csv
 from fundmart.sources.tables import RawTables, load_datasets, profile_csv_datasets, read_raw
-from fundmart.storage import job_folder, output_folder
+from fundmart.storage import job_folder, materialize, output_folder
 from fundmart.streaming import ingest
 
 log = logging.getLogger("fundmart")
@@ -403,6 +404,12 @@ def approx_distinct_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.approx_distinct_investors(_valid_tx(_raw(spark, data_dir)))
 
 
+def scheme_investor_reach(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Approximate distinct investors per scheme and month, and over the year that ends with it, from stored monthly sketches."""
+    sketches = materialize(reach.investor_sketches(_valid_tx(_raw(spark, data_dir))), "investor_sketches")
+    return reach.trailing_investors(sketches, months)
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount percentiles per transaction type."""
     return investors.approx_amount_quantiles(_valid_tx(_raw(spark, data_dir)))
