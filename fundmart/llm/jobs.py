@@ -35,6 +35,11 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_table(spark, data_dir, "documents"))
 
 
+def rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that each quality rule rejects, and those that would come back without it."""
+    return quality.rule_effects(_table(spark, data_dir, "documents"))
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL rule that decides on each page, and its verdict."""
     return urls.judge_urls(_table(spark, data_dir, "pages"))

@@ -8,6 +8,7 @@ the stored ledger and never reads the texts again.
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.types import LongType
 
 from fundmart.llm.text import fields, free_name, to_bytes
 from fundmart.shipping import ship_with_tasks
+from fundmart.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -29,11 +31,13 @@ RULES: dict[str, str] = {
     "too_many_symbols": "10 * n_symbols > n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_upper_words > n_words",
+    "short_words": "word_chars < 3 * n_words",
+    "long_words": "word_chars > 10 * n_words",
 }
 #: Versioned policies: the rules that reject a document.
 POLICIES: dict[str, list[str]] = {
     "base": ["too_short", "repeated_phrases"],
-    "prose": ["too_short", "repeated_phrases", "too_many_symbols", "repeated_lines", "shouting"],
+    "prose": ["too_short", "repeated_phrases", "too_many_symbols", "repeated_lines", "shouting", "short_words", "long_words"],
 }
 
 
@@ -120,6 +124,17 @@ def keep_good(docs: DataFrame, policy: str = "prose") -> DataFrame:
     return ledger.where(passes(F.col(name), policy)).drop(name)
 
 
+def rule_effects(docs: DataFrame) -> DataFrame:
+    """What each rule of each policy does to ``docs``: policy, rule, n_failed and n_only.
+
+    ``n_only`` documents would come back if the policy did without the rule. The texts are measured once for all policies.
+    """
+    ledger, name = quality_ledger(docs.select("text"))
+    stored = materialize(ledger.select(name), "quality_ledger")
+    effects = [ablation(stored, name, policy).select(F.lit(policy).alias("policy"), "*") for policy in POLICIES]
+    return reduce(DataFrame.unionByName, effects)
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """Per document: its measurements, whether the base rules reject it, and whether the full policy keeps it."""
     ledger, name = quality_ledger(docs.select("doc_id", "text"))

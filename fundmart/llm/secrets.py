@@ -1,8 +1,8 @@
 """Secret scans: candidate strings judged by a random forest that is trained from labelled findings.
 
-Long unbroken strings with a digit are candidates, and so is any longer word assigned to a name for secrets. Most are harmless (account numbers, file names, checksums), so a
-forest on their length, their changes between letters and digits, the share of dictionary words in them, signs of a
-path and the neighbouring words tells secrets from false alarms.
+Long unbroken strings with a digit are candidates, and so is any longer word assigned to a name for secrets. Most are
+harmless (account numbers, file names, checksums), so a forest on their length, their changes between letters and digits,
+the share of dictionary words in them, signs of a path and the neighbouring words tells secrets from false alarms.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ CONTEXT = 40
 SECRET_WORDS = "token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|auth"
 #: A name for secrets and what stands between it and its value.
 _ASSIGNED = f"(?i:{SECRET_WORDS})[\"'`]? ?[:=][ \"'`]{{0,3}}"
-#: A value ends at a quote, and a name at the sign that assigns to it. Without a quote before it a value needs a digit, or it is prose. The short look back comes first since it is cheap.
+#: A value ends at a quote, and a name at the sign that assigns to it. Without a quote before it a value needs a digit, or it
+#: is prose. The short look back comes first since it is cheap.
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
     f"|(?<=[:=][ \"'`]{{0,3}})(?<={_ASSIGNED})(?:(?<=[\"'`])|(?=[^\\s\"'`:=,;<>()0-9]*[0-9]))[^\\s\"'`:=,;<>()]{{6,}}"

@@ -52,6 +52,29 @@ def test_quality_measures_and_policies(spark):
     assert counts["too_short"] == (3, 1) and counts["shouting"] == (1, 1)
 
 
+def test_effects_of_rules_equal_a_count_by_hand(spark):
+    texts = [(1, prose(30, 60)), (2, "a b c a b c"), (3, "x # *\nx # *\n\n"), (4, None), (5, prose(31, 80).upper())]
+    texts += [(6, " ".join(f"{chr(97 + n % 26)}{n // 26}" for n in range(60))), (7, " ".join(f"{n:012d}" for n in range(60))), *texts[:2]]
+    fails = {
+        "too_short": lambda m: m["n_words"] < 50,
+        "repeated_phrases": lambda m: 2 * m["n_repeat_words"] > m["n_words"],
+        "too_many_symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+        "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+        "shouting": lambda m: 2 * m["n_upper_words"] > m["n_words"],
+        "short_words": lambda m: m["word_chars"] < 3 * m["n_words"],
+        "long_words": lambda m: m["word_chars"] > 10 * m["n_words"],
+    }
+    expected = set()
+    measured = [dict(zip(quality.MEASURES, quality.measure_text(text), strict=True)) for _, text in texts]
+    for policy, rules in quality.POLICIES.items():
+        failed = [{rule for rule in rules if fails[rule](m)} for m in measured]
+        expected |= {(policy, rule, sum(rule in own for own in failed), sum(own == {rule} for own in failed)) for rule in rules}
+    assert {tuple(row) for row in quality.rule_effects(documents(spark, texts)).collect()} == expected
+    assert {("prose", "short_words", 4, 1), ("prose", "long_words", 1, 1)} <= expected
+    nothing = quality.rule_effects(documents(spark, texts).limit(0)).collect()
+    assert {tuple(row)[2:] for row in nothing} == {(0, 0)} and len(nothing) == len(expected)
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         (1, "See the MIT-License and the Apache license."),
