@@ -2,14 +2,15 @@
 
 An item's windows of ``window`` consecutive words are the patterns (a shorter item is one pattern). Per block of
 ``BLOCK`` words a shift table tells how far the search may move on without missing a pattern, so most words of a
-clean document are never looked at. Where the shift is zero, the patterns ending in that block are fetched from a
-bucket and compared word by word.
+clean document are never looked at. Where the shift is zero, a hash of the words up to there names a bucket, whose
+patterns are compared word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -28,71 +29,95 @@ HITS = "struct<n_words: bigint, spans: array<struct<start: bigint, end: bigint>>
 
 
 class PatternTable:
-    """Shift table and suffix buckets for word sequences; ``patterns`` maps each sequence to its item ids."""
+    """Shift table and suffix buckets for word sequences, each a stretch of ``words`` that belongs to an item.
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]]):
-        self.shortest = min(map(len, patterns))
+    Both tables are addressed by hash. Blocks that share a slot get the smallest of their shifts, and what a bucket holds is
+    compared word by word, so shared slots cost time but neither lose nor add an occurrence.
+    """
+
+    def __init__(self, words: list[bytes], start: np.ndarray, length: np.ndarray, item: np.ndarray):
+        self.words = words
+        self.shortest = int(length.min())
         self.block = min(BLOCK, self.shortest)
-        self.longest_shift = self.shortest - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.bucket: dict[tuple[bytes, ...], list[tuple[list[bytes], set[str]]]] = {}
-        for pattern, items in patterns.items():
-            for end in range(self.block, self.shortest + 1):
-                key = pattern[end - self.block : end]
-                self.shift[key] = min(self.shift.get(key, self.longest_shift), self.shortest - end)
-            self.bucket.setdefault(pattern[self.shortest - self.block : self.shortest], []).append((list(pattern), items))
-
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
-        """Every occurrence of a pattern as (first word, word after the last, item ids)."""
-        shift, block, far = self.shift, self.block, self.longest_shift
+        far = min(self.shortest - self.block + 1, 255)
+        blocks = _hashes(words, np.arange(len(words)), self.block)
+        self.last_shift = (1 << (8 * len(blocks)).bit_length()) - 1
+        shift = np.full(self.last_shift + 1, far, dtype=np.uint8)
+        for step in range(self.shortest - self.block, -1, -1):
+            shift[blocks[start + self.shortest - self.block - step] & self.last_shift] = min(step, far)
+        self.shift = shift.tobytes()
+        self.last_bucket = (1 << len(start).bit_length()) - 1
+        bucket = _hashes(words, start, self.shortest) & self.last_bucket
+        order = np.argsort(bucket, kind="stable")
+        self.first = np.searchsorted(bucket[order], np.arange(self.last_bucket + 2)).astype(np.int32)
+        self.start, self.length, self.item = (column[order].astype(np.int32) for column in (start, length, item))
+
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Every occurrence of a pattern as (first word, word after the last, number of its item)."""
+        shift, block, last = self.shift, self.block, self.last_shift
         end = self.shortest
         while end <= len(words):
-            key = tuple(words[end - block : end])
-            step = shift.get(key, far)
+            step = shift[hash(tuple(words[end - block : end])) & last]
             if not step:
                 start = end - self.shortest
-                for pattern, items in self.bucket[key]:
-                    if words[start : start + len(pattern)] == pattern:
-                        yield start, start + len(pattern), items
+                bucket = hash(tuple(words[start:end])) & self.last_bucket
+                for n in range(self.first[bucket], self.first[bucket + 1]):
+                    at, size = self.start[n], self.length[n]
+                    if words[start : start + size] == self.words[at : at + size]:
+                        yield start, start + int(size), int(self.item[n])
                 step = 1
             end += step
 
 
-def build_tables(items: list[tuple[str | None, str | None]], window: int) -> list[PatternTable]:
-    """One table for full windows and one for items shorter than a window, whose shifts would slow the first."""
-    full: dict[tuple[bytes, ...], set[str]] = {}
-    short: dict[tuple[bytes, ...], set[str]] = {}
-    for item, text in items:
-        words = plain_words(text)
-        found = full if len(words) >= window else short
-        for start in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(tuple(words[start : start + window]), set()).update([item] if item is not None else [])
-    return [PatternTable(patterns) for patterns in (full, short) if patterns]
+def _hashes(words: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each start on. It holds within this process only."""
+    return np.fromiter((hash(tuple(words[at : at + size])) for at in starts), dtype=np.int64, count=len(starts))
+
 
+def build_tables(texts: list[str | None], window: int) -> list[PatternTable]:
+    """One table for full windows and one for items shorter than a window, whose shifts would slow the first.
 
-def find_hits(text: str | None, tables: list[PatternTable]) -> tuple[int, list[dict[str, int]], list[str]]:
-    """Number of words, the maximal runs of words inside benchmark windows, and the items found."""
-    words, items = plain_words(text), set()
+    All patterns are stretches of one list, in which equal words are one object, so a table takes a few bytes for each word.
+    """
+    known: dict[bytes, bytes] = {}
+    words: list[bytes] = []
+    sizes = np.zeros(len(texts), dtype=np.int64)
+    for n, text in enumerate(texts):
+        own = plain_words(text)
+        sizes[n] = len(own)
+        words += [known.setdefault(word, word) for word in own]
+    count = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+    item = np.repeat(np.arange(len(texts)), count)
+    start = (np.cumsum(sizes) - sizes)[item] + np.arange(len(item)) - (np.cumsum(count) - count)[item]
+    length = np.minimum(sizes, window)[item]
+    parts = [length == window, length < window]
+    return [PatternTable(words, start[part], length[part], item[part]) for part in parts if part.any()]
+
+
+def find_hits(text: str | None, tables: list[PatternTable], ids: list[str | None]) -> tuple[int, list[dict[str, int]], list[str]]:
+    """Number of words, the maximal runs of words inside benchmark windows, and the ids of the items found."""
+    words = plain_words(text)
     runs: list[dict[str, int]] = []
-    found = []
+    spans, items = set(), set()
     for table in tables:
-        for start, end, ids in table.search(words):
-            found.append((start, end))
-            items |= ids
-    for start, end in sorted(found):
+        for start, end, item in table.search(words):
+            spans.add((start, end))
+            items.add(ids[item])
+    for start, end in sorted(spans):
         if runs and start <= runs[-1]["end"]:
             runs[-1]["end"] = max(runs[-1]["end"], end)
         else:
             runs.append({"start": start, "end": end})
-    return len(words), runs, sorted(items)
+    return len(words), runs, sorted(items - {None})
 
 
 def _searcher(items: Broadcast, window: int) -> Callable[[str], Column]:
     @F.pandas_udf(HITS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tables = build_tables(items.value, window)
-        for texts in batches:
-            yield pd.DataFrame([find_hits(text, tables) for text in texts], columns=["n_words", "spans", "items"])
+        ids, texts = items.value
+        tables = build_tables(texts, window)
+        for documents in batches:
+            yield pd.DataFrame([find_hits(text, tables, ids) for text in documents], columns=["n_words", "spans", "items"])
 
     return search
 
@@ -109,7 +134,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, char
     passes = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // chars_per_table
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n)
-        search = _searcher(docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()]), window)
+        rows = part.collect()
+        search = _searcher(docs.sparkSession.sparkContext.broadcast(([row["item"] for row in rows], [row["text"] for row in rows])), window)
         if n == 0:
             docs = docs.withColumn(name, search("text"))
             continue
@@ -126,7 +152,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, char
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with their own columns."""
+    """The documents without any benchmark window, with their own columns.
+
+    Null and empty texts stay, as they hold no window. Repeated rows are judged alike.
+    """
     found, name = benchmark_hits(docs, benchmark)
     return found.where(F.size(F.col(name)["spans"]) == 0).drop(name)
 

@@ -119,7 +119,10 @@ def ablation(ledger: DataFrame, column: str, policy: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = "prose") -> DataFrame:
-    """The documents that the policy accepts, with their own columns."""
+    """The documents that the policy accepts, with their own columns.
+
+    Null and empty texts have too few words for both policies and go. Repeated rows are judged alike.
+    """
     ledger, name = quality_ledger(docs)
     return ledger.where(passes(F.col(name), policy)).drop(name)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import textwrap
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fundmart.llm import decontamination, licenses, quality, secrets, urls
+from fundmart.llm import decontamination, licenses, quality, secrets, simhash, urls
 from fundmart.llm.main_text import main_text, page_texts
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -40,6 +41,40 @@ def test_benchmark_windows_are_found_word_by_word(spark):
     assert {r.doc_id for r in split.collect() if r[name]["spans"]} == {1, 3, 4}
 
 
+def test_benchmark_search_equals_comparing_every_place():
+    draw = random.Random(5)
+    for _ in range(300):
+        window = draw.randint(1, 5)
+        items = [" ".join(draw.choices("abc", k=draw.randint(0, 8))) for _ in range(draw.randint(0, 6))] + [None]
+        words = draw.choices("abc", k=draw.randint(0, 40))
+        hit, expected = set(), set()
+        for n, item in enumerate(items):
+            own = (item or "").split()
+            size = min(window, len(own))
+            for start in range(len(own) - size + 1 if own else 0):
+                for place in range(len(words) - size + 1):
+                    if words[place : place + size] == own[start : start + size]:
+                        hit |= set(range(place, place + size))
+                        expected.add(str(n))
+        tables = decontamination.build_tables(items, window)
+        n_words, runs, found = decontamination.find_hits(" ".join(words), tables, [str(n) for n in range(len(items))])
+        assert (n_words, found) == (len(words), sorted(expected))
+        assert {place for run in runs for place in range(run["start"], run["end"])} == hit
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs, items = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    results = [
+        quality.quality_report(docs), quality.keep_good(docs), licenses.license_report(docs), secrets.secret_report(docs), secrets.redact(docs),
+        decontamination.contamination_report(docs, items), urls.judge_urls(pages), page_texts(pages), simhash.near_duplicate_report(docs),
+        simhash.keep_one_of_each(docs),
+    ]
+    assert [result.count() for result in results] == [0] * len(results)
+    clean = decontamination.contamination_report(documents(spark, odd_texts()), items).collect()
+    assert len(clean) == len(odd_texts()) and not any(row.contaminated for row in clean)
+
+
 def test_quality_measures_and_policies(spark):
     texts = [(1, prose(30, 60)), (2, "a b c a b c"), (3, "x # *\nx # *\n\n"), (4, None), (5, prose(31, 80).upper())]
     found = {r.doc_id: r for r in quality.quality_report(documents(spark, texts)).collect()}
