@@ -27,11 +27,13 @@ from fundmart.plans import (
     gains,
     holdings,
     investors,
+    lowest_risk,
     names,
     nav,
     profiles,
     quality,
     reach,
+    regimes,
     reports,
     risk,
     sip,
@@ -705,6 +707,17 @@ def scheme_style_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return style.scheme_style_mix(clean.clean_nav_history(raw.nav_history), clean.clean_benchmarks(raw.benchmark_indices))
 
 
+def lowest_risk_mix(spark: SparkSession, data_dir: str, weeks: int = lowest_risk.WEEKS) -> DataFrame:
+    """The mix of each sub-category's schemes whose weekly returns would have varied least."""
+    raw = _raw(spark, data_dir)
+    return lowest_risk.lowest_risk_mix(clean.clean_nav_history(raw.nav_history), clean.clean_fund_master(raw.fund_master), weeks)
+
+
+def scheme_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calm and restless times of every scheme, split where the volatility of its weekly returns breaks."""
+    return regimes.volatility_regimes(clean.clean_nav_history(_raw(spark, data_dir).nav_history))
+
+
 def schemes_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Sets of schemes that many investors buy together."""
     return baskets.schemes_bought_together(_clean_tx(_raw(spark, data_dir)), min_share)

@@ -63,7 +63,7 @@ def _mix(weeks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"amfi_code": weeks["amfi_code"].iloc[0], **found})
 
 
-def _weekly_returns(daily: DataFrame, key: str, value: str) -> DataFrame:
+def weekly_returns(daily: DataFrame, key: str, value: str) -> DataFrame:
     """Return from one Friday to the next: (key, friday, growth)."""
     order = Window.partitionBy(key).orderBy("date")
     fridays = daily.where(F.weekday("date") == FRIDAY)
@@ -77,11 +77,11 @@ def scheme_style_mix(nav_daily: DataFrame, benchmarks: DataFrame, least_weeks: i
     task; they are bounded by the calendar.
     """
     closes = benchmarks.where(is_valid_price("close_value")).select("index_name", "date", "close_value")
-    returns = _weekly_returns(fill_daily(closes, "index_name", "date", ["close_value"]), "index_name", "close_value")
+    returns = weekly_returns(fill_daily(closes, "index_name", "date", ["close_value"]), "index_name", "close_value")
     pairs = F.array_sort(F.collect_list(F.struct("index_name", "growth")))
     weeks = returns.groupBy("friday").agg(pairs.alias("all")).where(F.size("all") == closes.agg(F.count_distinct("index_name")).scalar())
     weeks = weeks.select("friday", F.col("all.index_name").alias("names"), F.col("all.growth").alias("returns"))
-    known = _weekly_returns(nav_daily, "amfi_code", "nav").join(weeks, "friday")
+    known = weekly_returns(nav_daily, "amfi_code", "nav").join(weeks, "friday")
     known = known.withColumn("n_weeks", F.count(F.lit(1)).over(Window.partitionBy("amfi_code"))).where(F.col("n_weeks") >= least_weeks)
     schema = "amfi_code long, index_name string, weight_pct double, tracking_error_pct double, n_weeks long"
     return known.groupBy("amfi_code").applyInPandas(_mix, schema)
