@@ -3,9 +3,12 @@ scans read only the columns they need with their filters pushed into the Parquet
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fundmart import jobs
+from fundmart.plans import statements
 
 # Jobs that only build a plan (jobs that write are exercised elsewhere).
 LAZY = [
@@ -51,3 +54,29 @@ def test_repeats_collapse_before_the_first_shuffle(spark, sf0001, name):
     # Plans are printed from the result down to the scans, so the first shuffle is the last one printed.
     last = max(n for n, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert "HashAggregate" in lines[last + 1]
+
+
+LEDGER = "investor_id string, amfi_code long, transaction_date date, transaction_type string, amount_inr double, nav double, units double"
+
+
+def _rows(spark, schema):
+    made = {"long": "id", "string": "string(id)", "double": "double(id)", "date": "date_add(date'2024-01-01', int(id))"}
+    return spark.range(9).selectExpr(*[f"{made[kind]} AS {name}" for name, kind in (c.split() for c in schema.split(", "))])
+
+
+def _dealt_by_scheme(spark, build) -> int:
+    """Shuffles by scheme code alone in the plan of ``build``, given a ledger and prices, when tables are too large to be sent around.
+
+    The given rows lie in order of their codes, so sums by scheme need no shuffle and only those of joins are counted.
+    """
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(build(_rows(spark, LEDGER), _rows(spark, "amfi_code long, date date, nav double")))
+        return len(re.findall(r"Exchange hashpartitioning\(amfi_code#\d+L?, \d+\)", plan))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_statements_of_a_popular_scheme_are_priced_in_many_tasks(spark):
+    assert _dealt_by_scheme(spark, statements.investor_statements) == 0
