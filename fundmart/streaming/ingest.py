@@ -46,13 +46,18 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def landing_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def landing_source(spark: SparkSession, data_dir: str, name: str, files_at_once: int | None = 64) -> DataFrame:
     """A file stream over a dataset's landing location: its folder when ``<name>.parquet`` is a folder of part
-    files, else every ``<name>*.parquet`` file beside it. The schema is taken from the files already there."""
+    files, else every ``<name>*.parquet`` file beside it. The schema is taken from the files already there.
+
+    A micro-batch takes ``files_at_once`` files at most, or with None all that have landed. The latter is for tables of which
+    each micro-batch rewrites what it touches: in many small ones, the bytes written would grow with the square of the files.
+    """
     path = raw_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     source = path if _is_directory(spark, path) else f"{data_dir.rstrip('/')}/{name}*.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source)
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_at_once) if files_at_once else stream).parquet(source)
 
 
 def _run(writer, available_now: bool, interval: str = "1 minute"):
@@ -164,7 +169,7 @@ def stream_nav_fetches(
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_prices(spark, best_fetched_prices(batch), table, buckets)
 
-    stream = landing_source(spark, data_dir, "nav_fetches")
+    stream = landing_source(spark, data_dir, "nav_fetches", files_at_once=None)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     _run(writer, available_now)
     folders = current_folders(spark, table)
@@ -192,7 +197,7 @@ def stream_nav_history(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_buckets(spark, clean.valid_prices(batch), table, F.col("amfi_code"), buckets, _filled_with)
 
-    stream = landing_source(spark, data_dir, "nav_history")
+    stream = landing_source(spark, data_dir, "nav_history", files_at_once=None)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
     folders = current_folders(spark, table)
     if not folders:
@@ -242,7 +247,7 @@ def stream_activity_bursts(
         )
         merge_buckets(spark, days, table, F.xxhash64("investor_id"), INVESTOR_BUCKETS, partial(_bursts_with, gap_days))
 
-    stream = landing_source(spark, data_dir, "investor_transactions")
+    stream = landing_source(spark, data_dir, "investor_transactions", files_at_once=None)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
     folders = current_folders(spark, table)
     columns = "investor_id string, start_date date, end_date date, n_transactions bigint, n_schemes bigint, bought_inr double, redeemed_inr double"

@@ -136,3 +136,12 @@ def test_repeated_batch_replaces_what_it_left(spark, tmp_path):
     for _ in range(2):
         first = ingest._bursts_with(7, first, days(1, 8, 14))
     assert [(row.start_date.day, row.end_date.day, row.n_transactions, row.bought_inr) for row in first.collect()] == [(1, 20, 4, 20.0)]
+
+
+def test_backlog_of_many_files_is_merged_at_once(spark, odd_dir, tmp_path):
+    landing, out = str(tmp_path / "landing"), tmp_path / "out"
+    raw = spark.read.parquet(os.path.join(odd_dir, "investor_transactions.parquet")).limit(300)
+    raw.repartition(70).write.parquet(os.path.join(landing, "investor_transactions.parquet"))
+    ingest.stream_activity_bursts(spark, landing, str(out)).collect()
+    # Each micro-batch writes the buckets that it touches to a folder of its own.
+    assert len(list((out / "activity_bursts" / "contents").glob("*/rows"))) == 1
