@@ -157,17 +157,24 @@ def scheme_sectors(holdings: DataFrame) -> DataFrame:
     return listed.select("amfi_code", F.array_append("sectors", rest).alias("sectors"))
 
 
+# Parts in which the investors of one scheme meet its sectors, so that a popular scheme does not end up in one task.
+INVESTOR_PARTS = 16
+
+
 def investor_sector_exposure(portfolio: DataFrame, holdings: DataFrame) -> DataFrame:
     """How much of each investor's money sits in which sector, looking through the schemes to their stocks.
 
     The null sector is money in cash, debt and anything not disclosed. Schemes are reduced to one row with their
-    sector weights before they meet the investors, so the join adds no rows.
+    sector weights before they meet the investors, so the join adds no rows. Each investor's sectors are then added up where
+    all of them are: sums by scheme would hardly be fewer than the rows.
     """
-    owned = portfolio.where(F.col("value_inr") > 0).select("investor_id", "amfi_code", "value_inr")
+    part = F.pmod(F.xxhash64("investor_id"), F.lit(INVESTOR_PARTS)).cast("int")
+    owned = portfolio.where(F.col("value_inr") > 0).select("investor_id", "amfi_code", "value_inr", part.alias("part"))
+    sectors = scheme_sectors(holdings).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(INVESTOR_PARTS - 1))))
     undisclosed = F.array(F.struct(F.lit(None).cast("string").alias("sector"), F.lit(100.0).alias("weight")))
-    through = owned.join(scheme_sectors(holdings), "amfi_code", "left").select(
+    through = owned.join(sectors, ["amfi_code", "part"], "left").select(
         "investor_id", "value_inr", F.inline(F.coalesce("sectors", undisclosed))
-    )
+    ).repartition("investor_id")
     exposure = through.groupBy("investor_id", "sector").agg(F.sum(F.col("value_inr") * F.col("weight") / 100.0).alias("exposure_inr"))
     total = F.sum("exposure_inr").over(Window.partitionBy("investor_id"))
     return exposure.withColumn("share_pct", F.col("exposure_inr") / total * 100.0)

@@ -74,7 +74,7 @@ def investor_portfolio_value(ledger: DataFrame, nav_daily: DataFrame) -> DataFra
         F.coalesce(_exact_sum_as_double(F.when(ttype == REDEMPTION, amount)), F.lit(0.0)).alias("redeemed_inr"),
         F.coalesce(F.sum("units"), F.lit(0.0)).alias("net_units"),
     )
-    valued = holdings.join(last_prices(nav_daily), "amfi_code", "left")
+    valued = with_last_price(holdings, nav_daily)
     return valued.select(
         "investor_id",
         "amfi_code",

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from fundmart import jobs
-from fundmart.plans import statements
+from fundmart.plans import holdings, investors, statements
 
 # Jobs that only build a plan (jobs that write are exercised elsewhere).
 LAZY = [
@@ -57,6 +57,7 @@ def test_repeats_collapse_before_the_first_shuffle(spark, sf0001, name):
 
 
 LEDGER = "investor_id string, amfi_code long, transaction_date date, transaction_type string, amount_inr double, nav double, units double"
+HOLDINGS = "amfi_code long, portfolio_date date, stock_symbol string, stock_name string, sector string, weight_pct double, market_value_cr double, current_price_inr double"
 
 
 def _rows(spark, schema):
@@ -80,3 +81,12 @@ def _dealt_by_scheme(spark, build) -> int:
 
 def test_statements_of_a_popular_scheme_are_priced_in_many_tasks(spark):
     assert _dealt_by_scheme(spark, statements.investor_statements) == 0
+
+
+def test_investors_of_a_popular_scheme_meet_its_sectors_in_many_tasks(spark):
+    disclosed = _rows(spark, HOLDINGS)
+
+    def exposure(ledger, prices):
+        return holdings.investor_sector_exposure(investors.investor_portfolio_value(ledger, prices), disclosed)
+
+    assert _dealt_by_scheme(spark, exposure) == _dealt_by_scheme(spark, lambda *_: holdings.scheme_sectors(disclosed))
