@@ -95,7 +95,7 @@ def investor_xirr(ledger: DataFrame, nav_daily: DataFrame) -> DataFrame:
     ledger is read once.
     """
     as_of = nav_daily.agg(F.max("date")).scalar()
-    valued = ledger.join(last_prices(nav_daily), "amfi_code", "left")
+    valued = with_last_price(ledger, nav_daily)
     flow = signed_flow(F.col("transaction_type"), F.col("amount_inr"), [REDEMPTION])
     held = F.coalesce(F.col("units") * F.col("last_nav"), F.lit(0.0))
     parts = F.array(

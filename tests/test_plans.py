@@ -90,3 +90,7 @@ def test_investors_of_a_popular_scheme_meet_its_sectors_in_many_tasks(spark):
         return holdings.investor_sector_exposure(investors.investor_portfolio_value(ledger, prices), disclosed)
 
     assert _dealt_by_scheme(spark, exposure) == _dealt_by_scheme(spark, lambda *_: holdings.scheme_sectors(disclosed))
+
+
+def test_flows_of_a_popular_scheme_are_valued_in_many_tasks(spark):
+    assert _dealt_by_scheme(spark, investors.investor_xirr) == 0
