@@ -84,7 +84,8 @@ def offending_rows(
             )
         )
     if rules.fund_ref and funds is not None:
-        orphans = drop_by_keys(df, funds.select("amfi_code").distinct(), "amfi_code").select(*df.columns)
+        # The codes are sent to the rows: dealt out by scheme, all rows of a popular one would be sorted in one task.
+        orphans = drop_by_keys(df, F.broadcast(funds.select("amfi_code").distinct()), "amfi_code").select(*df.columns)
         parts.append(
             orphans.select(
                 F.lit(table).alias("table_name"), F.lit("fund_ref").alias("rule"), _as_json(df).alias("row"), F.lit(1).cast("long").alias("n")

@@ -221,7 +221,8 @@ def delete_fund_cascade(spark: SparkSession, out_dir: str, removed: DataFrame |
     funds = spark.read.parquet(folders["dim_fund"])
     if removed is None:
         removed = funds.where(F.col("sub_category") == DEFAULT_REMOVED_SUB_CATEGORY)
-    doomed = select_by_keys(removed.select("amfi_code"), funds.select("amfi_code"), "amfi_code").distinct()
+    # The codes are sent to the tables, so that rows of a popular scheme are not gathered in one task.
+    doomed = F.broadcast(select_by_keys(removed.select("amfi_code"), funds.select("amfi_code"), "amfi_code").distinct())
     remaining, rows = {}, []
     for name in FUND_TABLES:
         table = spark.read.parquet(folders[name])

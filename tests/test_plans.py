@@ -8,6 +8,7 @@ import re
 import pytest
 
 from fundmart import jobs
+from fundmart.operators.constraints import Rules, offending_rows
 from fundmart.plans import holdings, investors, statements
 
 # Jobs that only build a plan (jobs that write are exercised elsewhere).
@@ -94,3 +95,10 @@ def test_investors_of_a_popular_scheme_meet_its_sectors_in_many_tasks(spark):
 
 def test_flows_of_a_popular_scheme_are_valued_in_many_tasks(spark):
     assert _dealt_by_scheme(spark, investors.investor_xirr) == 0
+
+
+def test_references_of_a_popular_scheme_are_checked_in_many_tasks(spark):
+    def broken(ledger, prices):
+        return offending_rows("fact_transactions", ledger, Rules(fund_ref=True), prices)
+
+    assert _dealt_by_scheme(spark, broken) == 0
