@@ -8,6 +8,7 @@ import itertools
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from fundmart import jobs
@@ -140,3 +141,16 @@ def test_sets_of_schemes_equal_counting_all_subsets(spark):
         assert found.keys() == expected.keys() and found
         assert all(found[key] == pytest.approx(expected[key]) for key in found)
     assert schemes_bought_together(tx.limit(0)).count() == 0
+
+
+def test_positions_are_replayed_before_all_are_read():
+    columns = {"amfi_code": pa.int64(), "days": pa.list_(pa.int32()), "growth": pa.list_(pa.float64()), "investor_id": pa.string(), "value_inr": pa.float64()}
+    returns = [(7, [0, 1], [-0.1, 0.2], None, None), (9, [1], [-0.5], None, None)]
+    positions = [(7, None, None, "a", 100.0), (7, None, None, "b", 100.0), (9, None, None, "b", 10.0), (8, None, None, "c", 1.0)]
+    left = [pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), columns.values(), strict=True)], list(columns))
+            for rows in (returns, positions[:2], positions[2:3], positions[3:])]
+    found = risk._replay(2, 2)(left.pop(0) for _ in range(4))
+    first = next(found).to_pylist()
+    assert left
+    rows = {row["investor_id"]: (row["value_inr"], row["worst_loss_inr"], row["worst_day"]) for row in first + [row for batch in found for row in batch.to_pylist()]}
+    assert rows == {"a": (100.0, pytest.approx(10.0), 0), "b": (110.0, pytest.approx(10.0), 0), "c": (1.0, 0.0, 0)}
