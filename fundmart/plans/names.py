@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmart.functions.text import composed
+from fundmart.operators.nearest import nearest_texts
 from fundmart.sources.fetch import requested_code
 from fundmart.storage import materialize
 
 # Largest distance of two names in hundredths of the longer one's length.
 MOST_DISTANCE_PCT = 20
-GRAM = 2
 
 
 def plain_name(name: str) -> Column:
@@ -19,33 +19,11 @@ def plain_name(name: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(composed(name)), r"[^\p{L}\p{Nd}]+", " "))
 
 
-def _rare_grams(names: DataFrame, held: DataFrame) -> DataFrame:
-    """The rarest pairs of letters in each name, so many that two names within the distance have one of them in common.
-
-    An edit changes at most two of the pairs, and the partner is at most a quarter longer. Names with fewer different pairs than
-    edits could change get an empty one besides, which they share with each other.
-    """
-    edits = F.floor(F.length("plain") * MOST_DISTANCE_PCT / (100 - MOST_DISTANCE_PCT)).cast("int")
-    order = Window.partitionBy("plain").orderBy("n_names", "gram")
-    rare = _grams(names).join(held, "gram", "left").withColumns({"rank": F.row_number().over(order), "most": GRAM * edits}).where("rank <= most + 1")
-    few = names.where(F.size(_pairs()) <= GRAM * edits).select("plain", F.lit("").alias("gram"))
-    return rare.select("plain", "gram").unionByName(few)
-
-
-def _pairs() -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length("plain") - GRAM + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.substring(F.col("plain"), at, F.lit(GRAM))))
-
-
-def _grams(names: DataFrame) -> DataFrame:
-    return names.select("plain", F.explode(_pairs()).alias("gram"))
-
-
 def match_returned_names(fetches: DataFrame, funds: DataFrame) -> DataFrame:
     """For every answer with a name the scheme whose name is nearest, and whether that is the one asked for.
 
-    Names are compared in plain form, and each different one once. Equal names are joined directly; for the others only schemes
-    that share a rare pair of letters are compared letter by letter.
+    Names are compared in plain form, and each different one once. Equal names are joined directly; the others are looked up letter
+    by letter.
     """
     answers = fetches.where((F.col("fetch_status") == "ok") & F.col("payload.meta.scheme_name").isNotNull()).select(
         "fetch_id", requested_code().alias("requested_code"), F.col("payload.meta.scheme_name").alias("returned_name")
@@ -56,15 +34,9 @@ def match_returned_names(fetches: DataFrame, funds: DataFrame) -> DataFrame:
     names = answers.select("plain").where("plain != ''").distinct()
     equal = names.join(schemes, "plain").select("plain", F.col("amfi_code").alias("matched_code"), F.lit(0).alias("distance"))
 
-    others = materialize(names.join(schemes, "plain", "left_anti"), "other_names")
-    held = _grams(schemes).unionByName(_grams(others)).groupBy("gram").agg(F.count(F.lit(1)).alias("n_names"))
-    theirs = _rare_grams(schemes.select("plain"), held).withColumnRenamed("plain", "scheme")
-    pairs = _rare_grams(others, held).join(theirs, "gram").select("plain", "scheme").distinct()
-    most = F.greatest(F.length("plain"), F.length("scheme")) * MOST_DISTANCE_PCT
-    near = pairs.where(F.abs(F.length("plain") - F.length("scheme")) * 100 <= most).withColumn("distance", F.levenshtein("plain", "scheme"))
-    near = near.where(F.col("distance") * 100 <= most).join(schemes.withColumnRenamed("plain", "scheme"), "scheme")
-    best = near.groupBy("plain").agg(F.min(F.struct("distance", "amfi_code")).alias("best"))
-    matched = equal.unionByName(best.select("plain", F.col("best.amfi_code").alias("matched_code"), F.col("best.distance").alias("distance")))
+    others = names.join(schemes, "plain", "left_anti").select(F.col("plain").alias("text"))
+    near = nearest_texts(others, schemes.select(F.col("plain").alias("choice"), F.col("amfi_code").alias("code")), MOST_DISTANCE_PCT)
+    matched = equal.unionByName(near.select(F.col("text").alias("plain"), F.col("code").alias("matched_code"), "distance"))
     return answers.join(matched, "plain", "left").select(
         "fetch_id", "requested_code", "returned_name", "matched_code", "distance",
         F.coalesce(F.col("matched_code") == F.col("requested_code"), F.lit(False)).alias("is_requested"),
