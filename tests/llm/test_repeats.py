@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
-from fundmart.llm import passages, suffixes
+import numpy as np
+
+from fundmart.llm import anchors, passages, suffixes
 from fundmart.llm.anchors import unpack
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -109,3 +112,23 @@ def test_merge_orders_entries_and_reports_shared_prefixes():
 def sorted_texts(seed: int) -> list[bytes]:
     """Different strings of the length of a suffix entry, many of which share long prefixes across seeds."""
     return sorted({(f"{n * 7 % 5}" * (n * (seed + 1) % 90)).encode().ljust(suffixes.ENTRY, b"x") for n in range(30)})
+
+
+def test_long_texts_are_hashed_in_little_memory():
+    units = anchors.byte_hashes(np.random.default_rng(3).integers(0, 256, 4_000_000, dtype=np.uint8))
+    tracemalloc.start()
+    found = anchors.segments(units, np.array([len(units)]), 400, 32)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.count.sum() == len(units) - 399
+    assert peak < units.nbytes
+
+
+def test_segments_do_not_depend_on_how_many_units_are_hashed_at_once(monkeypatch):
+    letters = np.frombuffer("".join(prose(n % 7, 30 + 5 * n) for n in range(40)).encode(), dtype=np.uint8)
+    ends = np.array([0, 300, 1_000, 1_000, 1_399, 1_799, 5_000, len(letters)])
+    whole = anchors.segments(anchors.byte_hashes(letters), ends, 400, 32)
+    for size in (800, 1_000, 1_799, 5_000):
+        monkeypatch.setattr(anchors, "UNITS_AT_ONCE", size)
+        for expected, found in zip(whole, anchors.segments(anchors.byte_hashes(letters), ends, 400, 32), strict=True):
+            assert found.tolist() == expected.tolist()
